@@ -1,0 +1,92 @@
+"""Compare a Spark result with reference SQL run by DuckDB over the same Parquet files."""
+
+from __future__ import annotations
+
+import datetime as dt
+import math
+import os
+
+import duckdb
+import pandas as pd
+
+TABLES = [
+    "universe_snapshots", "price_bars", "price_payloads", "news_articles", "sentiment_lexicon",
+]
+
+
+def duck_frame(data_dir: str, sql: str) -> pd.DataFrame:
+    con = duckdb.connect()
+    con.execute("SET TimeZone = 'UTC'")
+    for t in TABLES:
+        path = os.path.join(data_dir, f"{t}.parquet")
+        con.execute(f"CREATE VIEW {t} AS SELECT * FROM read_parquet('{path}')")
+    return con.execute(sql).fetch_df()
+
+
+def _norm(v):
+    if v is None or v is pd.NA or v is pd.NaT:
+        return None
+    if isinstance(v, float) and math.isnan(v):
+        return None
+    if isinstance(v, pd.Timestamp):
+        v = v.to_pydatetime()
+    if hasattr(v, "tzinfo") and getattr(v, "tzinfo", None) is not None:
+        v = v.replace(tzinfo=None)
+    if hasattr(v, "item") and not isinstance(v, (str, bytes)):
+        try:
+            v = v.item()
+        except (ValueError, AttributeError):
+            pass
+    if isinstance(v, pd.Timestamp):
+        v = v.to_pydatetime()
+    if isinstance(v, dt.datetime) and v.time() == dt.time(0):
+        v = v.date()
+    if isinstance(v, bool):
+        return v
+    if isinstance(v, int) and not isinstance(v, bool):
+        return v
+    return v
+
+
+def _rows(df: pd.DataFrame, cols: list[str]) -> list[tuple]:
+    out = []
+    for rec in df[cols].itertuples(index=False, name=None):
+        out.append(tuple(_norm(v) for v in rec))
+    return out
+
+
+def _key(row):
+    return tuple((0, "") if v is None else (1, round(v, 6) if isinstance(v, float) else str(v)) for v in row)
+
+
+def _close(a, b, tol=1e-7):
+    if a is None or b is None:
+        return a is None and b is None
+    if isinstance(a, float) or isinstance(b, float):
+        try:
+            return abs(float(a) - float(b)) <= tol * max(1.0, abs(float(a)), abs(float(b)))
+        except (TypeError, ValueError):
+            return False
+    if isinstance(a, (int, float)) and isinstance(b, (int, float)):
+        return float(a) == float(b)
+    return a == b
+
+
+def mismatches(spark_pdf: pd.DataFrame, duck_pdf: pd.DataFrame, limit: int = 5) -> list[str]:
+    """Differences between two results compared as multisets of rows."""
+    cols = list(spark_pdf.columns)
+    problems = []
+    if list(duck_pdf.columns) != cols:
+        problems.append(f"columns differ: {cols} vs {list(duck_pdf.columns)}")
+        return problems
+    if len(spark_pdf) != len(duck_pdf):
+        problems.append(f"row count {len(spark_pdf)} vs {len(duck_pdf)}")
+    a = sorted(_rows(spark_pdf, cols), key=_key)
+    b = sorted(_rows(duck_pdf, cols), key=_key)
+    for ra, rb in zip(a, b):
+        bad = [c for c, x, y in zip(cols, ra, rb) if not _close(x, y)]
+        if bad:
+            problems.append(f"row differs in {bad}: {ra} vs {rb}")
+            if len(problems) >= limit:
+                break
+    return problems
