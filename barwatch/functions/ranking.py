@@ -1,9 +1,11 @@
 """Positions over a total order without moving the rows into one partition.
 
 ``row_number()`` over an unpartitioned window sorts every row in a single
-task. Here the rows are range-partitioned on the sort keys instead, numbered
-inside each partition, and shifted by the row counts of the partitions before
-them; only one count per partition reaches a single task.
+task. Here the caller supplies a coarse bucket that never decreases along the
+order (a score band, a month, a symbol prefix). Rows are hash-partitioned by
+bucket once; the same exchange feeds both the per-bucket numbering and the
+per-bucket row counts, whose running total (one row per bucket) shifts each
+bucket's numbers.
 """
 
 from __future__ import annotations
@@ -14,34 +16,54 @@ from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 
-def with_position(df: DataFrame, order: Sequence[Column], name: str = "position") -> DataFrame:
-    """Add ``name``: 1, 2, ... following ``order``, which must be a total order."""
-    ranged = df.repartitionByRange(*order).withColumn("_part", F.spark_partition_id())
-    local = ranged.withColumn(
-        "_local", F.row_number().over(Window.partitionBy("_part").orderBy(*order))
+def with_position(
+    df: DataFrame, order: Sequence[Column], bucket: Column, name: str = "position"
+) -> DataFrame:
+    """Add ``name``: 1, 2, ... following ``order``, which must be a total order.
+
+    ``bucket`` must be non-null and non-decreasing along ``order``.
+    """
+    keyed = df.withColumn("_bucket", bucket).repartition("_bucket")
+    local = keyed.withColumn(
+        "_local", F.row_number().over(Window.partitionBy("_bucket").orderBy(*order))
     )
+    # One row per bucket: the running total runs over the bucket count only.
     offsets = (
-        ranged.groupBy("_part")
+        keyed.groupBy("_bucket")
         .agg(F.count(F.lit(1)).alias("_rows"))
         .withColumn(
             "_offset",
             F.coalesce(
                 F.sum("_rows").over(
-                    Window.orderBy("_part").rowsBetween(Window.unboundedPreceding, -1)
+                    Window.orderBy("_bucket").rowsBetween(Window.unboundedPreceding, -1)
                 ),
                 F.lit(0),
             ),
         )
-        .select("_part", "_offset")
+        .select("_bucket", "_offset")
     )
-    # One row per partition of the range shuffle: bounded by the partition count.
     return (
-        local.join(F.broadcast(offsets), "_part")
+        local.join(F.broadcast(offsets), "_bucket")
         .withColumn(name, (F.col("_local") + F.col("_offset")).cast("int"))
-        .drop("_part", "_local", "_offset")
+        .drop("_bucket", "_local", "_offset")
     )
 
 
+def score_band(score: Column, bands_per_unit: int = 256) -> Column:
+    """A bucket for descending non-negative scores."""
+    return -F.floor(F.coalesce(score, F.lit(0.0)) * F.lit(bands_per_unit)).cast("long")
+
+
+def text_prefix(text: Column, chars: int = 2) -> Column:
+    """A bucket for ascending text: its first characters (binary order is code-point order)."""
+    return F.substring(F.coalesce(text, F.lit("")), 1, chars)
+
+
+def month_band_desc(day: Column) -> Column:
+    """A bucket for descending dates: about a month per bucket."""
+    return -F.floor(F.unix_date(day) / F.lit(32)).cast("long")
+
+
 def with_group_position(
     df: DataFrame, keys: Sequence[str], order: Sequence[Column], name: str = "rank"
 ) -> DataFrame:

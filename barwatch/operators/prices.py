@@ -8,7 +8,7 @@ from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
 from barwatch.errors import EmptyInputError
-from barwatch.functions.ranking import with_position
+from barwatch.functions.ranking import month_band_desc, with_position
 from barwatch.operators.universe import ingestion_day
 from barwatch.sources.schemas import BAR_VALUE_COLUMNS, SILVER_PRICE_COLUMNS
 
@@ -48,7 +48,7 @@ def latest_bar_date(bars: DataFrame) -> dt.date:
 def trading_days(bars: DataFrame) -> DataFrame:
     """Distinct trading days, newest first, numbered from 1."""
     days = bars.select("date").filter(F.col("date").isNotNull()).distinct()
-    return with_position(days, [F.col("date").desc()], "position")
+    return with_position(days, [F.col("date").desc()], month_band_desc(F.col("date")), "position")
 
 
 def history_window(

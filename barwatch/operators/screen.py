@@ -5,17 +5,32 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
-from barwatch.functions.ranking import top_per_group, with_position
+from barwatch.functions.ranking import score_band, top_per_group, with_position
 from barwatch.settings import DEFAULT, Settings
+from barwatch.storage import ensure_checkpoint_dir
 from barwatch.sources.schemas import DISPLAY_COLUMNS, RANKED_SIGNAL_COLUMNS, SIGNAL_COLUMNS
 
-SCORE = F.col("interestingness_score")
-BY_SCORE = [SCORE.desc(), F.col("symbol").asc()]
+SCORE_COLUMN = "interestingness_score"
+
+
+def _score():
+    return F.col(SCORE_COLUMN)
+
+
+def _by_score():
+    """Highest score first, ties by symbol."""
+    return [_score().desc(), F.col("symbol").asc()]
 
 
 def ranked(signals: DataFrame) -> DataFrame:
-    """Signal rows of one date with ``rank``: highest score first, ties by symbol."""
-    return with_position(signals, BY_SCORE, "rank").select(*RANKED_SIGNAL_COLUMNS)
+    """Signal rows of one date with ``rank``: highest score first, ties by symbol.
+
+    The rows of one date (one per symbol) are checkpointed first: numbering
+    reads them twice, and the window plan above them should run once.
+    """
+    ensure_checkpoint_dir(signals.sparkSession)
+    rows = signals.checkpoint(eager=True)
+    return with_position(rows, _by_score(), score_band(_score()), "rank").select(*RANKED_SIGNAL_COLUMNS)
 
 
 def daily_screen(signals: DataFrame, settings: Settings = DEFAULT) -> DataFrame:
@@ -25,20 +40,20 @@ def daily_screen(signals: DataFrame, settings: Settings = DEFAULT) -> DataFrame:
     ``top_n`` rows reach the final task, which then numbers them.
     """
     top = (
-        signals.filter(SCORE >= F.lit(settings.min_score))
-        .orderBy(*BY_SCORE)
+        signals.filter(_score() >= F.lit(settings.min_score))
+        .orderBy(*_by_score())
         .limit(settings.top_n)
     )
     # At most top_n rows, so numbering them in one window is bounded.
-    return top.withColumn("rank", F.row_number().over(Window.orderBy(*BY_SCORE)).cast("int")).select(
+    return top.withColumn("rank", F.row_number().over(Window.orderBy(*_by_score())).cast("int")).select(
         *DISPLAY_COLUMNS
     )
 
 
 def daily_screen_by_date(signals: DataFrame, settings: Settings = DEFAULT) -> DataFrame:
     """The daily screen applied to every run date at once."""
-    passing = signals.filter(SCORE >= F.lit(settings.min_score))
-    return top_per_group(passing, ["run_date"], BY_SCORE, settings.top_n).select(*DISPLAY_COLUMNS)
+    passing = signals.filter(_score() >= F.lit(settings.min_score))
+    return top_per_group(passing, ["run_date"], _by_score(), settings.top_n).select(*DISPLAY_COLUMNS)
 
 
 def screen_overview(ranked_signals: DataFrame, settings: Settings = DEFAULT) -> DataFrame:
@@ -47,18 +62,18 @@ def screen_overview(ranked_signals: DataFrame, settings: Settings = DEFAULT) ->
     Passing rows are a prefix of the rank order, so the shown rows are the
     passing ones with ``rank <= top_n``.
     """
-    passing = SCORE >= F.lit(settings.min_score)
+    passing = _score() >= F.lit(settings.min_score)
     shown = passing & (F.col("rank") <= F.lit(settings.top_n))
     return ranked_signals.agg(
         F.count_if(passing).alias("n_passing"),
-        F.max(F.when(shown, SCORE)).alias("max_score"),
+        F.max(F.when(shown, _score())).alias("max_score"),
         F.avg(F.when(shown, F.abs(F.col("z_ret_1d")))).alias("mean_abs_z"),
     )
 
 
 def backfill_top(signals: DataFrame, settings: Settings = DEFAULT) -> DataFrame:
     """Each date's most interesting rows, no score threshold."""
-    return top_per_group(signals, ["run_date"], BY_SCORE, settings.backfill_top_n).select(
+    return top_per_group(signals, ["run_date"], _by_score(), settings.backfill_top_n).select(
         "run_date", "rank", "symbol", "interestingness_score", "event_flag_count",
         "z_ret_1d", "rvol_60",
     )
@@ -95,7 +110,7 @@ def market_breadth(signals: DataFrame) -> DataFrame:
         F.count_if(F.col("flag_200d_cross_down")).alias("n_cross_down"),
         F.count_if(F.col("flag_large_move")).alias("n_large_move"),
         F.count_if(F.col("flag_high_rvol")).alias("n_high_rvol"),
-        F.avg(SCORE).alias("mean_score"),
+        F.avg(_score()).alias("mean_score"),
     )
 
 
@@ -105,16 +120,16 @@ def sector_summary(signals: DataFrame, universe: DataFrame, settings: Settings =
     return joined.groupBy("sector").agg(
         F.count(F.lit(1)).alias("n_symbols"),
         F.count_if(F.col("event_flag_count") > 0).alias("n_flagged"),
-        F.count_if(SCORE >= F.lit(settings.min_score)).alias("n_passing"),
-        F.avg(SCORE).alias("mean_score"),
-        F.max(SCORE).alias("max_score"),
+        F.count_if(_score() >= F.lit(settings.min_score)).alias("n_passing"),
+        F.avg(_score()).alias("mean_score"),
+        F.max(_score()).alias("max_score"),
     )
 
 
 def sector_top_movers(signals: DataFrame, universe: DataFrame, settings: Settings = DEFAULT) -> DataFrame:
     """The highest-scoring symbols of each sector."""
     joined = signals.join(universe.select("symbol", "sector"), "symbol")
-    return top_per_group(joined, ["sector"], BY_SCORE, settings.sector_top_n).select(
+    return top_per_group(joined, ["sector"], _by_score(), settings.sector_top_n).select(
         "sector", "rank", "symbol", "interestingness_score", "ret_1d"
     )
 

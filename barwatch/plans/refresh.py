@@ -14,7 +14,12 @@ from barwatch.errors import EmptyInputError
 from barwatch.operators import ingest, prices, universe
 from barwatch.plans.inputs import Inputs
 from barwatch.sources.payloads import SHAPE_ENVELOPE, SHAPE_LIST, typed_bars, validated, with_shape
-from barwatch.sources.schemas import SILVER_PRICE_COLUMNS, VENDOR_UNIVERSE_COLUMNS
+from barwatch.sources.schemas import (
+    BRONZE_PRICES as BRONZE_PRICES_SCHEMA,
+    BRONZE_UNIVERSE as BRONZE_UNIVERSE_SCHEMA,
+    SILVER_PRICE_COLUMNS,
+    VENDOR_UNIVERSE_COLUMNS,
+)
 from barwatch.storage import replace_partition, replace_table, table_location
 
 BRONZE_UNIVERSE = "bronze_universe"
@@ -88,8 +93,8 @@ def universe_ingest(spark: SparkSession, data_dir: str) -> DataFrame:
     landed = universe.landed_snapshot(inputs.universe_snapshots, day)
     path = table_location(spark, data_dir, BRONZE_UNIVERSE)
     replace_partition(landed, path, "ingestion_date")
-    stored = spark.read.parquet(path).filter(F.col("ingestion_date") == F.lit(day))
-    return stored.select(*VENDOR_UNIVERSE_COLUMNS, "ingestion_date")
+    stored = spark.read.schema(BRONZE_UNIVERSE_SCHEMA).parquet(path)
+    return stored.filter(F.col("ingestion_date") == F.lit(day))
 
 
 def silver_universe_build(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -126,8 +131,8 @@ def price_ingest(spark: SparkSession, data_dir: str) -> DataFrame:
         table_location(spark, data_dir, PRICE_REJECTS),
         "ingestion_date",
     )
-    stored = spark.read.parquet(path).filter(F.col("ingestion_date") == F.lit(run.day))
-    return stored.select(*SILVER_PRICE_COLUMNS, "ingestion_date")
+    stored = spark.read.schema(BRONZE_PRICES_SCHEMA).parquet(path)
+    return stored.filter(F.col("ingestion_date") == F.lit(run.day))
 
 
 def price_ingest_rejects(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -180,10 +185,8 @@ def full_refresh(spark: SparkSession, data_dir: str) -> DataFrame:
     landed_path = table_location(spark, data_dir, BRONZE_PRICES)
     price_ingest(spark, data_dir)
     silver_universe_build(spark, data_dir)
-    landed = spark.read.parquet(landed_path)
-    every_landing = prices.typed_bronze(inputs.price_bars).unionByName(
-        landed.select(*SILVER_PRICE_COLUMNS, "ingestion_date")
-    )
+    landed = spark.read.schema(BRONZE_PRICES_SCHEMA).parquet(landed_path)
+    every_landing = prices.typed_bronze(inputs.price_bars).unionByName(landed)
     return _store_silver(spark, data_dir, prices.silver_prices(every_landing), SILVER_PRICES).select(
         *SILVER_PRICE_COLUMNS
     )

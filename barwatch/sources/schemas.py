@@ -138,3 +138,13 @@ DISPLAY_COLUMNS = [
     "is_52w_low", "flag_200d_cross_up", "flag_200d_cross_down", "event_flag_count",
     "interestingness_score",
 ]
+
+BRONZE_UNIVERSE = StructType(
+    [f for f in UNIVERSE_SNAPSHOTS.fields if f.name != "ingestion_date"]
+    + [StructField("ingestion_date", DateType(), True)]
+)
+
+BRONZE_PRICES = StructType(
+    [f for f in PRICE_BARS.fields if f.name != "ingestion_date"]
+    + [StructField("ingestion_date", DateType(), True)]
+)

@@ -43,6 +43,12 @@ def checkpoint_root(spark: SparkSession) -> str:
     return root
 
 
+def ensure_checkpoint_dir(spark: SparkSession) -> None:
+    """Make sure ``DataFrame.checkpoint`` has a shared folder to write to."""
+    if spark.sparkContext.getCheckpointDir() is None:
+        spark.sparkContext.setCheckpointDir(checkpoint_root(spark))
+
+
 def replace_table(df: DataFrame, path: str) -> None:
     """Replace a whole table with the rows of ``df``."""
     df.write.mode("overwrite").parquet(path)
