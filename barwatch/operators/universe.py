@@ -44,7 +44,14 @@ def landed_snapshot(universe: DataFrame, day: dt.date | None = None) -> DataFram
 
 
 def member_symbols(universe: DataFrame, day: dt.date | None = None) -> DataFrame:
-    """Distinct symbols of the newest snapshot: the symbols a refresh loads and signals cover."""
+    """Distinct symbols of the newest snapshot: the symbols a refresh loads and signals cover.
+
+    Without ``day`` the newest day is a scalar subquery, planned into the same
+    job instead of a separate action.
+    """
+    if day is None:
+        newest = universe.select(F.max(ingestion_day(universe))).scalar()
+        return universe.filter(ingestion_day(universe) == newest).select("symbol").distinct()
     return newest_snapshot(universe, day).select("symbol").distinct()
 
 

@@ -10,6 +10,7 @@ from barwatch.operators import briefs, news, screen, signals
 from barwatch.plans.inputs import Inputs
 from barwatch.plans.signals import ranked_signals_for
 from barwatch.settings import DEFAULT, Settings
+from barwatch.storage import table_location
 
 
 def article_snippets(spark: SparkSession, data_dir: str, settings: Settings = DEFAULT) -> DataFrame:
@@ -82,3 +83,43 @@ def briefs_backfill(spark: SparkSession, data_dir: str, settings: Settings = DEF
     )
     summary = news.news_summary(articles, inputs.lexicon_terms, settings, keys=("symbol", "run_date"))
     return briefs.briefs(shown, summary, keys=("symbol", "run_date")).select("run_date", "symbol", "brief")
+
+
+def export_bundles(spark: SparkSession, data_dir: str, settings: Settings = DEFAULT) -> DataFrame:
+    """The plain-text export bundle of each symbol on the latest day's screen."""
+    inputs = Inputs(spark, data_dir)
+    shown = screen.daily_screen(ranked_signals_for(inputs, inputs.latest_date, settings), settings)
+    blocks = briefs.article_blocks(news.latest_fetch(inputs.news_articles, settings), settings)
+    return briefs.export_bundles(shown, blocks)
+
+
+def brief_files(spark: SparkSession, data_dir: str, settings: Settings = DEFAULT) -> DataFrame:
+    """Write each screened symbol's brief and bundle as text files by run date and symbol.
+
+    A rerun replaces the files of its own run date and symbols only. Returns the
+    stored files, one row each, read back whole.
+    """
+    inputs = Inputs(spark, data_dir)
+    shown = screen.daily_screen(ranked_signals_for(inputs, inputs.latest_date, settings), settings)
+    latest = news.latest_fetch(inputs.news_articles, settings)
+    summary = news.news_summary(latest, inputs.lexicon_terms, settings)
+    brief_rows = briefs.briefs(shown, summary)
+    bundles = briefs.export_bundles(shown, briefs.article_blocks(latest, settings))
+    text = brief_rows.join(bundles.select("symbol", "bundle"), "symbol").select(
+        "run_date", "symbol", F.concat(F.col("brief"), F.lit("\n\n"), F.col("bundle")).alias("value")
+    )
+    path = table_location(spark, data_dir, "exports/briefs")
+    (
+        text.write.mode("overwrite")
+        .option("partitionOverwriteMode", "dynamic")
+        .partitionBy("run_date", "symbol")
+        .text(path)
+    )
+    stored = spark.read.text(path, wholetext=True)
+    if "run_date" not in stored.columns:
+        # An empty screen writes no partition.
+        return spark.createDataFrame([], "run_date date, symbol string, text string")
+    return stored.select(
+        F.col("run_date").cast("date").alias("run_date"), F.col("symbol").cast("string").alias("symbol"),
+        F.col("value").alias("text"),
+    ).filter(F.col("run_date") == F.lit(inputs.latest_date))

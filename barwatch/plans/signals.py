@@ -18,17 +18,12 @@ from barwatch.storage import replace_partition, table_location
 EXAMPLE_RUN_DATE = dt.date(2025, 10, 15)
 
 
-def _require_bars_on(bars: DataFrame, run_date: dt.date) -> None:
-    if bars.filter(F.col("date") == F.lit(run_date)).isEmpty():
-        raise EmptyInputError(f"no member symbol has a bar on {run_date}")
-
-
 def ranked_signals_for(
     inputs: Inputs, run_date: dt.date, settings: Settings = DEFAULT, legacy_cross: bool = False
 ) -> DataFrame:
-    _require_bars_on(inputs.member_bars, run_date)
+    """Ranked signal rows of one date; no member bar on that date is an error."""
     rows = signals.signals_on_date(inputs.member_bars, run_date, settings, legacy_cross)
-    return screen.ranked(rows)
+    return screen.ranked(rows, require_rows=f"no member symbol has a bar on {run_date}")
 
 
 def signals_latest(spark: SparkSession, data_dir: str, settings: Settings = DEFAULT) -> DataFrame:
@@ -62,9 +57,7 @@ def signals_legacy_universe(spark: SparkSession, data_dir: str, settings: Settin
     repeated = inputs.silver_prices.filter(F.col("date") <= F.lit(run_date)).join(rows, "symbol")
     scored = signals.all_dates_signals(repeated, settings).filter(F.col("run_date") == F.lit(run_date))
     best = signals.best_row_per_symbol_date(scored)
-    if best.isEmpty():
-        raise EmptyInputError(f"no symbol has a bar on {run_date}")
-    return screen.ranked(best)
+    return screen.ranked(best, require_rows=f"no symbol has a bar on {run_date}")
 
 
 def signals_all_dates(spark: SparkSession, data_dir: str, settings: Settings = DEFAULT) -> DataFrame:
