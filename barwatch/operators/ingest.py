@@ -46,15 +46,22 @@ def chosen_responses(payloads: DataFrame, members: DataFrame, run: RefreshRun) -
     return validated(responses.join(last, ["symbol", "requested_at"], "left_semi"))
 
 
+def response_outcomes(chosen: DataFrame) -> DataFrame:
+    """The small per-symbol verdict of the chosen responses: no bodies, no bars."""
+    return chosen.select(
+        "symbol", "requested_at", "accepted", "reason", F.size("bars").alias("n_bars")
+    )
+
+
 def landed_bars(chosen: DataFrame, run: RefreshRun) -> DataFrame:
     """Bronze rows of the accepted responses: one per bar, repeated bars kept."""
     bars = typed_bars(chosen.filter(F.col("accepted")), keep=["symbol"])
     return bars.select("symbol", "date", *BAR_VALUE_COLUMNS, F.lit(run.day).alias("ingestion_date"))
 
 
-def rejected_symbols(members: DataFrame, chosen: DataFrame, run: RefreshRun) -> DataFrame:
+def rejected_symbols(members: DataFrame, outcomes: DataFrame, run: RefreshRun) -> DataFrame:
     """Member symbols the run did not load, with the cause."""
-    outcome = members.join(chosen.select("symbol", "accepted", "reason"), "symbol", "left")
+    outcome = members.join(outcomes.select("symbol", "accepted", "reason"), "symbol", "left")
     return outcome.filter(~F.coalesce(F.col("accepted"), F.lit(False))).select(
         "symbol",
         F.lit(run.day).alias("ingestion_date"),
@@ -62,11 +69,9 @@ def rejected_symbols(members: DataFrame, chosen: DataFrame, run: RefreshRun) ->
     )
 
 
-def refresh_tally(members: DataFrame, chosen: DataFrame, run: RefreshRun) -> DataFrame:
+def refresh_tally(members: DataFrame, outcomes: DataFrame, run: RefreshRun) -> DataFrame:
     """One row: member symbols, loaded and rejected symbols, and bars landed."""
-    outcome = members.join(
-        chosen.select("symbol", "accepted", F.size("bars").alias("n_bars")), "symbol", "left"
-    )
+    outcome = members.join(outcomes.select("symbol", "accepted", "n_bars"), "symbol", "left")
     ok = F.coalesce(F.col("accepted"), F.lit(False))
     return outcome.agg(
         F.count(F.lit(1)).alias("symbols_total"),

@@ -75,9 +75,12 @@ def briefs_backfill(spark: SparkSession, data_dir: str, settings: Settings = DEF
     shown = screen.daily_screen_by_date(all_rows, settings)
     keys = shown.select("symbol", "run_date")
     as_of = fetch_as_of_day(inputs.news_articles, keys)
-    # Several run dates may share one fetch; collapse copies before the join fans out.
+    # Only the chosen fetches are deduplicated; several run dates may share one
+    # fetch, so copies collapse before the join fans the articles out per date.
+    chosen = as_of.select("symbol", "fetch_id").distinct()
     articles = (
         inputs.news_articles.filter(F.col("pos") < F.lit(settings.news_limit))
+        .join(chosen, ["symbol", "fetch_id"], "left_semi")
         .dropDuplicates(["fetch_id", "pos"])
         .join(as_of, ["symbol", "fetch_id"])
     )

@@ -20,7 +20,7 @@ from barwatch.sources.schemas import (
     SILVER_PRICE_COLUMNS,
     VENDOR_UNIVERSE_COLUMNS,
 )
-from barwatch.storage import replace_partition, replace_table, table_location
+from barwatch.storage import ensure_checkpoint_dir, replace_partition, replace_table, table_location
 
 BRONZE_UNIVERSE = "bronze_universe"
 BRONZE_PRICES = "bronze_prices"
@@ -118,16 +118,22 @@ def price_ingest_rows(inputs: Inputs) -> DataFrame:
 
 
 def price_ingest(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Land the newest refresh's accepted bars as that day's bronze partition, and its rejects."""
+    """Land the newest refresh's accepted bars as that day's bronze partition, and its rejects.
+
+    The verdicts (one small row per symbol) are checkpointed, so the bodies are
+    parsed once for them and once more for the bars that land.
+    """
     inputs = Inputs(spark, data_dir)
     run, chosen = _chosen(inputs)
-    if chosen.filter(F.col("accepted")).isEmpty():
+    ensure_checkpoint_dir(spark)
+    outcomes = ingest.response_outcomes(chosen).checkpoint(eager=True)
+    if outcomes.filter(F.col("accepted")).isEmpty():
         raise EmptyInputError(f"no price response of {run.day} was accepted")
     bars = ingest.landed_bars(chosen, run)
     path = table_location(spark, data_dir, BRONZE_PRICES)
     replace_partition(bars, path, "ingestion_date")
     replace_partition(
-        ingest.rejected_symbols(inputs.members, chosen, run),
+        ingest.rejected_symbols(inputs.members, outcomes, run),
         table_location(spark, data_dir, PRICE_REJECTS),
         "ingestion_date",
     )
@@ -139,14 +145,14 @@ def price_ingest_rejects(spark: SparkSession, data_dir: str) -> DataFrame:
     """Newest-universe symbols the newest refresh did not load, with the cause."""
     inputs = Inputs(spark, data_dir)
     run, chosen = _chosen(inputs)
-    return ingest.rejected_symbols(inputs.members, chosen, run)
+    return ingest.rejected_symbols(inputs.members, ingest.response_outcomes(chosen), run)
 
 
 def ingest_tally(spark: SparkSession, data_dir: str) -> DataFrame:
     """Outcome counts of the newest refresh."""
     inputs = Inputs(spark, data_dir)
     run, chosen = _chosen(inputs)
-    return ingest.refresh_tally(inputs.members, chosen, run)
+    return ingest.refresh_tally(inputs.members, ingest.response_outcomes(chosen), run)
 
 
 def universe_payload_mismatch(spark: SparkSession, data_dir: str) -> DataFrame:
