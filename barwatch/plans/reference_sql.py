@@ -300,3 +300,287 @@ BY_QUERY = {
     "symbol_news_tally": SYMBOL_NEWS_TALLY,
     "news_dedup": NEWS_DEDUP,
 }
+
+# ---- news text ---------------------------------------------------------------------
+
+PUBLISHED = "coalesce(nullif(publishedDate, ''), nullif(published_at, ''))"
+
+
+def published_ts(col: str) -> str:
+    """Lenient publication-time parse in DuckDB: ISO date-time, bare ISO date, RFC 1123."""
+    return f"""CASE
+        WHEN regexp_full_match({col}, '\\d{{4}}-\\d{{2}}-\\d{{2}}[ T]\\d{{2}}:\\d{{2}}:\\d{{2}}(\\.\\d+)?(Z|[+-]\\d{{2}}:\\d{{2}})?')
+            THEN CAST(try_cast({col} AS TIMESTAMPTZ) AS TIMESTAMP)
+        WHEN regexp_full_match({col}, '\\d{{4}}-\\d{{2}}-\\d{{2}}') THEN CAST(try_cast({col} AS DATE) AS TIMESTAMP)
+        WHEN regexp_full_match({col}, '[A-Z][a-z]{{2}}, \\d{{1,2}} [A-Z][a-z]{{2}} \\d{{4}} \\d{{2}}:\\d{{2}}:\\d{{2}} (GMT|UTC)')
+            THEN try_strptime(regexp_replace({col}, ' (GMT|UTC)$', ''), '%a, %d %b %Y %H:%M:%S')
+    END"""
+
+
+def sentiment_of(title: str, text: str) -> str:
+    return f"""(SELECT CAST(coalesce(sum(CASE WHEN contains(lower(coalesce({title}, '') || ' ' || coalesce({text}, '')),
+                                   x.phrase) THEN x.polarity ELSE 0 END), 0) AS INTEGER)
+            FROM sentiment_lexicon x)"""
+
+
+PUBLICATION_TIME_PARSE = f"""
+SELECT fetch_id, pos, published, {published_ts('published')} AS published_ts
+FROM (SELECT DISTINCT fetch_id, pos, {PUBLISHED} AS published FROM news_articles) a
+"""
+
+SCORED_LATEST = f"""
+SELECT l.*, {sentiment_of('l.title', 'l.text')} AS sentiment,
+       {published_ts(f"coalesce(nullif(l.publishedDate, ''), nullif(l.published_at, ''))")} AS published_ts
+FROM ({NEWS_LATEST_FETCH}) l
+"""
+
+NOTABLE_HEADLINES = f"""
+SELECT symbol, position, pos, title FROM (
+    SELECT symbol, pos, title, CAST(row_number() OVER (
+        PARTITION BY symbol ORDER BY published_ts DESC NULLS LAST, abs(sentiment) DESC, pos) AS INTEGER) AS position
+    FROM ({SCORED_LATEST}) s
+) t WHERE position <= 3 AND title IS NOT NULL AND title <> ''
+"""
+
+# Trailing white space (Unicode White_Space), dots, hyphens, en and em dashes.
+TRAILING_MARKS = "'[\\s\\p{Z}\\x{85}.\\-\\x{2013}\\x{2014}]+$'"
+
+HEADLINE_THEMES = f"""
+SELECT symbol, string_agg(regexp_replace(title, {TRAILING_MARKS}, ''), '; ' ORDER BY position) AS themes
+FROM ({NOTABLE_HEADLINES}) h GROUP BY symbol
+"""
+
+SCORED_TALLY = f"""
+SELECT symbol, count(*) FILTER (WHERE sentiment > 0) AS n_positive,
+       count(*) FILTER (WHERE sentiment < 0) AS n_negative,
+       count(*) FILTER (WHERE sentiment = 0) AS n_neutral, count(*) AS n_articles
+FROM ({SCORED_LATEST}) s GROUP BY symbol
+"""
+
+SKEW = """CASE WHEN coalesce(t.n_articles, 0) = 0 THEN 'none'
+     WHEN t.n_positive > t.n_negative THEN 'positive'
+     WHEN t.n_negative > t.n_positive THEN 'negative' ELSE 'mixed' END"""
+
+SYMBOL_NEWS_SKEW = f"""
+SELECT m.symbol, {SKEW} AS skew, coalesce(t.n_articles, 0) AS n_articles
+FROM ({MEMBERS}) m LEFT JOIN ({SCORED_TALLY}) t USING (symbol)
+"""
+
+NEWS_SENTENCE = f"""
+SELECT m.symbol,
+       CASE WHEN coalesce(t.n_articles, 0) = 0 THEN 'No recent headlines were available in the last few days.'
+            ELSE 'News flow over the last few days was **' || {SKEW} || '** (' || t.n_positive || ' positive, '
+                 || t.n_negative || ' negative, ' || t.n_neutral || ' neutral headline'
+                 || CASE WHEN t.n_articles = 1 THEN '' ELSE 's' END || ').'
+                 || coalesce(' Notable themes include: ' || h.themes || '.', '')
+       END AS news_sentence
+FROM ({MEMBERS}) m LEFT JOIN ({SCORED_TALLY}) t USING (symbol) LEFT JOIN ({HEADLINE_THEMES}) h USING (symbol)
+"""
+
+DAILY_NEWS_SENTIMENT = f"""
+WITH a AS (
+    SELECT DISTINCT symbol, title, text, url, publishedDate, published_at, site, source FROM news_articles
+),
+s AS (
+    SELECT symbol, {sentiment_of('title', 'text')} AS sentiment,
+           CAST({published_ts(PUBLISHED)} AS DATE) AS pub_date
+    FROM a
+)
+SELECT symbol, pub_date, count(*) AS n_articles, count(*) FILTER (WHERE sentiment > 0) AS n_positive,
+       count(*) FILTER (WHERE sentiment < 0) AS n_negative, CAST(sum(sentiment) AS BIGINT) AS sum_sentiment
+FROM s WHERE pub_date IS NOT NULL GROUP BY symbol, pub_date
+"""
+
+LINE_BREAKS = "'\\r\\n|[\\n\\r\\x0b\\x0c\\x1c\\x1d\\x1e\\x{85}\\x{2028}\\x{2029}]'"
+
+
+def _cut(col: str, n: int) -> str:
+    return f"CASE WHEN length({col}) > {n} THEN substring({col}, 1, {n}) || '…' ELSE {col} END"
+
+
+ARTICLE_SNIPPETS = f"""
+WITH s AS (
+    SELECT symbol, pos, {_cut('text', 400)} AS snippet_400, {_cut('text', 1000)} AS snippet_1000
+    FROM ({NEWS_LATEST_FETCH}) l WHERE text IS NOT NULL AND text <> ''
+),
+parts AS (SELECT *, regexp_split_to_array(snippet_1000, {LINE_BREAKS}) AS p FROM s)
+SELECT symbol, pos, snippet_400, snippet_1000,
+       array_to_string(list_transform(
+           CASE WHEN p[-1] = '' THEN p[1:len(p) - 1] ELSE p END, lambda x: '    ' || x), chr(10)) AS export_snippet
+FROM parts
+"""
+
+# ---- raw price responses --------------------------------------------------------------
+
+SHAPED_PAYLOADS = """
+SELECT *,
+    CASE WHEN body IS NULL OR NOT coalesce(json_valid(body), false) THEN 'invalid'
+         WHEN json_type(body) = 'ARRAY' THEN 'list'
+         WHEN json_type(body) = 'OBJECT'
+              AND (json_type(body, '$.historical') IS NULL OR json_type(body, '$.historical') = 'ARRAY')
+              THEN 'envelope'
+         ELSE 'other' END AS shape
+FROM price_payloads
+"""
+
+PAYLOAD_SHAPE_NORMALIZE = f"""
+SELECT symbol, requested_at, shape,
+       CAST(CASE WHEN shape = 'list' THEN json_array_length(body)
+                 WHEN shape = 'envelope' THEN coalesce(json_array_length(body, '$.historical'), 0) END
+            AS INTEGER) AS n_bars
+FROM ({SHAPED_PAYLOADS}) p
+"""
+
+PAYLOAD_BARS = f"""
+SELECT p.symbol, p.requested_at, p.status, p.shape, b.pos, b.bar
+FROM ({SHAPED_PAYLOADS}) p,
+LATERAL (
+    SELECT CAST(i - 1 AS INTEGER) AS pos,
+           (CASE WHEN p.shape = 'list' THEN p.body::JSON ELSE json_extract(p.body, '$.historical') END)
+               -> ('$[' || (i - 1) || ']') AS bar
+    FROM range(1, CAST(coalesce(CASE WHEN p.shape = 'list' THEN json_array_length(p.body)
+                                WHEN p.shape = 'envelope' THEN json_array_length(p.body, '$.historical') END, 0)
+                       AS BIGINT) + 1) r(i)
+) b
+WHERE p.shape IN ('list', 'envelope')
+"""
+
+ISO_DAY = "'\\d{4}-\\d{2}-\\d{2}([ T]\\d{2}:\\d{2}(:\\d{2}(\\.\\d+)?)?(Z|[+-]\\d{2}:?\\d{2})?)?'"
+
+
+def bar_date(bar: str) -> str:
+    text = f"json_extract_string({bar}, '$.date')"
+    return f"CASE WHEN regexp_full_match({text}, {ISO_DAY}) THEN try_cast(substring({text}, 1, 10) AS DATE) END"
+
+
+BAR_CHECKS = f"""
+SELECT symbol, requested_at, count(*) AS n,
+       bool_and(json_type(bar) = 'OBJECT') AS all_objects,
+       bool_or(json_exists(bar, '$.date')) AS k_date, bool_or(json_exists(bar, '$.open')) AS k_open,
+       bool_or(json_exists(bar, '$.high')) AS k_high, bool_or(json_exists(bar, '$.low')) AS k_low,
+       bool_or(json_exists(bar, '$.close')) AS k_close, bool_or(json_exists(bar, '$.volume')) AS k_volume,
+       bool_or(json_exists(bar, '$.adj_close')) AS k_adj_close, bool_or(json_exists(bar, '$.adjClose')) AS k_adjClose,
+       bool_and({bar_date('bar')} IS NOT NULL) AS all_dates
+FROM ({PAYLOAD_BARS}) b GROUP BY symbol, requested_at
+"""
+
+PAYLOAD_VALIDATION_FLAGS = f"""
+SELECT p.symbol, p.requested_at,
+       p.status = 200 AND p.shape IN ('list', 'envelope') AND coalesce(c.n, 0) >= 1 AND c.all_objects
+       AND c.k_date AND c.k_open AND c.k_high AND c.k_low AND c.k_close AND c.k_volume AND c.all_dates
+           AS accepted
+FROM ({SHAPED_PAYLOADS}) p LEFT JOIN ({BAR_CHECKS}) c USING (symbol, requested_at)
+"""
+
+ADJ_CLOSE_RESOLUTION = f"""
+SELECT p.symbol, p.requested_at,
+       CASE WHEN c.k_adj_close THEN 'adj_close' WHEN c.k_adjClose THEN 'adjClose'
+            WHEN c.k_close THEN 'close' END AS adj_source
+FROM ({SHAPED_PAYLOADS}) p LEFT JOIN ({BAR_CHECKS}) c USING (symbol, requested_at)
+WHERE p.shape IN ('list', 'envelope')
+"""
+
+BY_QUERY.update({
+    "publication_time_parse": PUBLICATION_TIME_PARSE,
+    "notable_headlines": NOTABLE_HEADLINES,
+    "headline_themes": HEADLINE_THEMES,
+    "symbol_news_skew": SYMBOL_NEWS_SKEW,
+    "news_sentence": NEWS_SENTENCE,
+    "daily_news_sentiment": DAILY_NEWS_SENTIMENT,
+    "article_snippets": ARTICLE_SNIPPETS,
+    "payload_shape_normalize": PAYLOAD_SHAPE_NORMALIZE,
+    "adj_close_resolution": ADJ_CLOSE_RESOLUTION,
+})
+
+
+def _num(bar: str, key: str, kind: str = "DOUBLE") -> str:
+    return f"try_cast(json_extract_string({bar}, '$.{key}') AS {kind})"
+
+
+BAR_TYPING = f"""
+SELECT b.symbol, b.requested_at, b.pos, {bar_date('b.bar')} AS date,
+       {_num('b.bar', 'open')} AS open, {_num('b.bar', 'high')} AS high, {_num('b.bar', 'low')} AS low,
+       {_num('b.bar', 'close')} AS close,
+       CASE a.adj_source WHEN 'adj_close' THEN {_num('b.bar', 'adj_close')}
+                         WHEN 'adjClose' THEN {_num('b.bar', 'adjClose')}
+                         WHEN 'close' THEN {_num('b.bar', 'close')} END AS adj_close,
+       {_num('b.bar', 'volume', 'BIGINT')} AS volume
+FROM ({PAYLOAD_BARS}) b JOIN ({ADJ_CLOSE_RESOLUTION}) a USING (symbol, requested_at)
+"""
+
+NEWEST_RUN = """
+SELECT d, max(run_started_at) AS r FROM price_payloads,
+       (SELECT max(CAST(ingestion_date AS DATE)) AS d FROM price_payloads) n
+WHERE CAST(ingestion_date AS DATE) = n.d GROUP BY d
+"""
+
+CHOSEN_RESPONSES = f"""
+SELECT p.symbol, max(p.requested_at) AS requested_at
+FROM price_payloads p JOIN ({NEWEST_RUN}) n
+  ON CAST(p.ingestion_date AS DATE) = n.d AND p.run_started_at = n.r
+WHERE p.symbol IN ({MEMBERS})
+GROUP BY p.symbol
+"""
+
+ACCEPTED_CHOSEN = f"""
+SELECT c.symbol, c.requested_at FROM ({CHOSEN_RESPONSES}) c
+JOIN ({PAYLOAD_VALIDATION_FLAGS}) v USING (symbol, requested_at) WHERE v.accepted
+"""
+
+PRICE_INGEST = f"""
+SELECT t.symbol, t.date, t.open, t.high, t.low, t.close, t.adj_close, t.volume,
+       (SELECT d FROM ({NEWEST_RUN}) n) AS ingestion_date
+FROM ({BAR_TYPING}) t JOIN ({ACCEPTED_CHOSEN}) a USING (symbol, requested_at)
+"""
+
+INGEST_TALLY = f"""
+SELECT (SELECT d FROM ({NEWEST_RUN}) n) AS ingestion_date,
+       (SELECT count(*) FROM ({MEMBERS}) m) AS symbols_total,
+       (SELECT count(*) FROM ({ACCEPTED_CHOSEN}) a) AS symbols_loaded,
+       (SELECT count(*) FROM ({MEMBERS}) m) - (SELECT count(*) FROM ({ACCEPTED_CHOSEN}) a) AS symbols_rejected,
+       (SELECT count(*) FROM ({PRICE_INGEST}) i) AS bars_loaded
+"""
+
+BRONZE_PRICES_ALL_DAYS = f"""
+SELECT symbol, date, open, high, low, close, adj_close, volume, CAST(ingestion_date AS DATE) AS ingestion_date
+FROM price_bars
+UNION ALL
+SELECT * FROM ({PRICE_INGEST}) i
+"""
+
+FULL_REFRESH = f"""
+SELECT symbol, date, open, high, low, close, adj_close, volume FROM (
+    SELECT *, row_number() OVER (
+        PARTITION BY symbol, date
+        ORDER BY ingestion_date DESC, volume DESC NULLS LAST, close DESC NULLS LAST, high DESC NULLS LAST,
+                 low DESC NULLS LAST, open DESC NULLS LAST, adj_close DESC NULLS LAST) AS rn
+    FROM ({BRONZE_PRICES_ALL_DAYS}) b
+) t WHERE rn = 1
+"""
+
+UNIVERSE_PAYLOAD_MISMATCH = f"""
+WITH requested AS (
+    SELECT DISTINCT p.symbol FROM price_payloads p JOIN ({NEWEST_RUN}) n
+      ON CAST(p.ingestion_date AS DATE) = n.d AND p.run_started_at = n.r
+)
+SELECT symbol, 'no_response' AS kind FROM ({MEMBERS}) m WHERE symbol NOT IN (SELECT symbol FROM requested)
+UNION ALL
+SELECT symbol, 'not_in_universe' FROM requested WHERE symbol NOT IN ({MEMBERS})
+"""
+
+UNIVERSE_INGEST = """
+SELECT symbol, name, sector, subSector, headQuarter, dateFirstAdded, cik, founded,
+       CAST(ingestion_date AS DATE) AS ingestion_date
+FROM universe_snapshots
+WHERE CAST(ingestion_date AS DATE) = (SELECT max(CAST(ingestion_date AS DATE)) FROM universe_snapshots)
+"""
+
+BY_QUERY.update({
+    "bar_typing": BAR_TYPING,
+    "price_ingest": PRICE_INGEST,
+    "ingest_tally": INGEST_TALLY,
+    "bronze_prices_all_days": BRONZE_PRICES_ALL_DAYS,
+    "full_refresh": FULL_REFRESH,
+    "universe_payload_mismatch": UNIVERSE_PAYLOAD_MISMATCH,
+    "universe_ingest": UNIVERSE_INGEST,
+})
