@@ -584,3 +584,162 @@ BY_QUERY.update({
     "universe_payload_mismatch": UNIVERSE_PAYLOAD_MISMATCH,
     "universe_ingest": UNIVERSE_INGEST,
 })
+
+
+LEGACY_CROSS_SIGNALS = f"""
+WITH s AS (
+    SELECT * EXCLUDE (above_200_prev, flag_200d_cross_up, flag_200d_cross_down, event_flag_count,
+                      interestingness_score),
+           event_flag_count - CAST(flag_200d_cross_up AS BIGINT) - CAST(flag_200d_cross_down AS BIGINT) AS cnt
+    FROM ({ALL_DATES_SIGNALS}) a WHERE run_date = (SELECT max(date) FROM price_bars)
+),
+scored AS (
+    SELECT symbol, run_date, close_d1, open_d1, high_d1, low_d1, volume_d1, close_d2, volume_d2,
+           sma_50, sma_200, close_60d_mean, close_60d_std, vol_60d_median, high_252d_max, low_252d_min,
+           ret_1d, z_ret_1d, rvol_60, is_52w_high, is_52w_low, CAST(NULL AS BOOLEAN) AS above_200_prev,
+           above_200_curr, false AS flag_200d_cross_up, false AS flag_200d_cross_down, flag_large_move,
+           flag_high_rvol, flag_52w_high, flag_52w_low, cnt AS event_flag_count,
+           0.5 * least(coalesce(abs(z_ret_1d), 0), 4) + 0.3 * least(coalesce(rvol_60, 0), 5) + 0.2 * cnt
+               AS interestingness_score
+    FROM s
+)
+SELECT *, CAST(row_number() OVER (ORDER BY interestingness_score DESC, symbol) AS INTEGER) AS rank FROM scored
+"""
+
+FLAG_LIST = """list_filter([
+    CASE WHEN coalesce(is_52w_high, false) THEN 'reached a new 52-week high' END,
+    CASE WHEN coalesce(is_52w_low, false) THEN 'hit a new 52-week low' END,
+    CASE WHEN coalesce(flag_200d_cross_up, false) THEN 'crossed up through its 200-day moving average' END,
+    CASE WHEN coalesce(flag_200d_cross_down, false) THEN 'crossed down through its 200-day moving average' END
+], lambda x: x IS NOT NULL)"""
+
+
+def _clause(flags: str) -> str:
+    return f"CASE WHEN len({flags}) = 0 THEN '' ELSE ' and ' || array_to_string({flags}, '; ') END"
+
+
+def _bullets(flags: str) -> str:
+    return (f"array_to_string(list_transform({flags}, lambda p: '- ' || upper(p[1]) || p[2:]), chr(10))")
+
+
+FLAG_PHRASES = f"""
+SELECT symbol, flags, {_clause('flags')} AS flags_clause, {_bullets('flags')} AS bullets
+FROM (SELECT symbol, {FLAG_LIST} AS flags FROM ({LATEST_SIGNALS}) s) f
+"""
+
+
+def half_up(x: str, digits: int) -> str:
+    """x to ``digits`` decimals, half up on its shortest decimal text, the sign kept."""
+    rounded = f"CAST(round(CAST(CAST({x} AS VARCHAR) AS DECIMAL(38, 18)), {digits}) AS DECIMAL(38, {digits}))"
+    text = f"CAST({rounded} AS VARCHAR)"
+    return f"(CASE WHEN {x} < 0 AND NOT starts_with({text}, '-') THEN '-' || {text} ELSE {text} END)"
+
+
+def _pct(x: str) -> str:
+    v = f"({x} * 100.0)"
+    return (f"CASE WHEN {x} IS NULL THEN 'n/a' ELSE "
+            f"(CASE WHEN starts_with({half_up(v, 2)}, '-') THEN '' ELSE '+' END) || {half_up(v, 2)} || '%' END")
+
+
+def _fixed(x: str, digits: int) -> str:
+    return f"CASE WHEN {x} IS NULL THEN 'n/a' ELSE {half_up(x, digits)} END"
+
+
+SIGNAL_TEXT_FORMATS = f"""
+SELECT symbol, {_pct('ret_1d')} AS ret_text, {_fixed('z_ret_1d', 2)} AS z_text, {_fixed('rvol_60', 1)} AS rvol_text
+FROM ({LATEST_SIGNALS}) s
+"""
+
+SYMBOL_SUMMARY_BRIEFS = f"""
+WITH d AS (SELECT s.*, {FLAG_LIST} AS flags FROM ({LATEST_SIGNALS}) s WHERE interestingness_score >= 2.0 AND rank <= 50)
+SELECT d.symbol, d.run_date,
+       'On **' || CAST(d.run_date AS VARCHAR) || '**, **' || d.symbol || '** moved **' || {_pct('d.ret_1d')}
+       || ' (' || {_fixed('d.z_ret_1d', 2)} || 'σ)** on **' || {_fixed('d.rvol_60', 1)}
+       || '×** its 60-day median volume' || {_clause('d.flags')} || '.'
+       || chr(10) || chr(10) || n.news_sentence
+       || CASE WHEN len(d.flags) = 0 THEN ''
+               ELSE chr(10) || chr(10) || '**Key technical context:**' || chr(10) || {_bullets('d.flags')} END
+           AS brief
+FROM d JOIN ({NEWS_SENTENCE}) n USING (symbol)
+"""
+
+ARTICLE_CARDS = f"""
+WITH a AS (
+    SELECT symbol, pos, CASE WHEN title IS NULL OR title = '' THEN 'Untitled' ELSE title END AS t, url, text,
+           {PUBLISHED} AS published, coalesce(nullif(site, ''), nullif(source, '')) AS publisher
+    FROM ({NEWS_LATEST_FETCH}) l
+)
+SELECT symbol, pos,
+       CASE WHEN url IS NULL OR url = '' THEN '**' || t || '**' ELSE '**[' || t || '](' || url || ')**' END AS title_md,
+       concat_ws(' · ', published, publisher) AS meta,
+       CASE WHEN text IS NULL OR text = '' THEN '' ELSE {_cut('text', 400)} END AS snippet
+FROM a
+"""
+
+BY_QUERY.update({
+    "signals_legacy_cross": LEGACY_CROSS_SIGNALS,
+    "signals_daily_append": LATEST_SIGNALS,
+    "flag_phrases": FLAG_PHRASES,
+    "signal_text_formats": SIGNAL_TEXT_FORMATS,
+    "symbol_summary_briefs": SYMBOL_SUMMARY_BRIEFS,
+    "article_cards": ARTICLE_CARDS,
+})
+
+
+BRIEFS_BACKFILL = f"""
+WITH shown AS (
+    SELECT *, {FLAG_LIST} AS flags FROM (
+        SELECT *, row_number() OVER (PARTITION BY run_date ORDER BY interestingness_score DESC, symbol) AS rk
+        FROM ({ALL_DATES_SIGNALS}) s WHERE interestingness_score >= 2.0
+    ) t WHERE rk <= 50
+),
+fetches AS (SELECT DISTINCT symbol, fetch_id, fetched_at FROM news_articles),
+chosen AS (
+    SELECT s.symbol, s.run_date, arg_max(f.fetch_id, (f.fetched_at, f.fetch_id)) AS fetch_id
+    FROM shown s JOIN fetches f
+      ON f.symbol = s.symbol AND f.fetched_at < CAST(s.run_date + INTERVAL 1 DAY AS TIMESTAMPTZ)
+    GROUP BY s.symbol, s.run_date
+),
+arts AS (
+    SELECT DISTINCT c.symbol, c.run_date, n.pos, n.title, n.text, n.publishedDate, n.published_at
+    FROM chosen c JOIN news_articles n ON n.fetch_id = c.fetch_id AND n.symbol = c.symbol
+    WHERE n.pos < 50
+),
+scored AS (
+    SELECT *, {sentiment_of('title', 'text')} AS sentiment, {published_ts(PUBLISHED)} AS ts FROM arts
+),
+tally AS (
+    SELECT symbol, run_date, count(*) FILTER (WHERE sentiment > 0) AS n_positive,
+           count(*) FILTER (WHERE sentiment < 0) AS n_negative,
+           count(*) FILTER (WHERE sentiment = 0) AS n_neutral, count(*) AS n_articles
+    FROM scored GROUP BY symbol, run_date
+),
+heads AS (
+    SELECT * FROM (
+        SELECT symbol, run_date, title, row_number() OVER (
+            PARTITION BY symbol, run_date ORDER BY ts DESC NULLS LAST, abs(sentiment) DESC, pos) AS position
+        FROM scored
+    ) h WHERE position <= 3 AND title IS NOT NULL AND title <> ''
+),
+themes AS (
+    SELECT symbol, run_date, string_agg(regexp_replace(title, {TRAILING_MARKS}, ''), '; ' ORDER BY position) AS themes
+    FROM heads GROUP BY symbol, run_date
+)
+SELECT s.run_date, s.symbol,
+       'On **' || CAST(s.run_date AS VARCHAR) || '**, **' || s.symbol || '** moved **' || {_pct('s.ret_1d')}
+       || ' (' || {_fixed('s.z_ret_1d', 2)} || 'σ)** on **' || {_fixed('s.rvol_60', 1)}
+       || '×** its 60-day median volume' || {_clause('s.flags')} || '.' || chr(10) || chr(10)
+       || CASE WHEN coalesce(t.n_articles, 0) = 0 THEN 'No recent headlines were available in the last few days.'
+               ELSE 'News flow over the last few days was **' || {SKEW} || '** (' || t.n_positive || ' positive, '
+                    || t.n_negative || ' negative, ' || t.n_neutral || ' neutral headline'
+                    || CASE WHEN t.n_articles = 1 THEN '' ELSE 's' END || ').'
+                    || coalesce(' Notable themes include: ' || h.themes || '.', '') END
+       || CASE WHEN len(s.flags) = 0 THEN ''
+               ELSE chr(10) || chr(10) || '**Key technical context:**' || chr(10) || {_bullets('s.flags')} END
+           AS brief
+FROM shown s
+LEFT JOIN tally t ON t.symbol = s.symbol AND t.run_date = s.run_date
+LEFT JOIN themes h ON h.symbol = s.symbol AND h.run_date = s.run_date
+"""
+
+BY_QUERY["briefs_backfill"] = BRIEFS_BACKFILL

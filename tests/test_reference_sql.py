@@ -5,7 +5,7 @@ from __future__ import annotations
 import pytest
 from oracle import duck_frame, mismatches
 
-from barwatch.plans import news, prices, refresh, screens, signals
+from barwatch.plans import briefs, news, prices, refresh, screens, signals
 from barwatch.plans.reference_sql import BY_QUERY
 
 JOBS = {
@@ -40,6 +40,29 @@ JOBS = {
     "article_sentiment": news.article_sentiment,
     "symbol_news_tally": news.symbol_news_tally,
     "news_dedup": news.news_dedup,
+    "publication_time_parse": news.publication_time_parse,
+    "notable_headlines": news.notable_headlines,
+    "headline_themes": news.headline_themes,
+    "symbol_news_skew": news.symbol_news_skew,
+    "news_sentence": news.news_sentence,
+    "daily_news_sentiment": news.daily_news_sentiment,
+    "article_snippets": briefs.article_snippets,
+    "article_cards": briefs.article_cards,
+    "payload_shape_normalize": refresh.payload_shape_normalize,
+    "adj_close_resolution": refresh.adj_close_resolution,
+    "bar_typing": refresh.bar_typing,
+    "price_ingest": lambda s, d: refresh.price_ingest_rows(refresh.Inputs(s, d)),
+    "ingest_tally": refresh.ingest_tally,
+    "bronze_prices_all_days": refresh.bronze_prices_all_days,
+    "full_refresh": refresh.full_refresh,
+    "universe_payload_mismatch": refresh.universe_payload_mismatch,
+    "universe_ingest": lambda s, d: refresh.universe.landed_snapshot(refresh.Inputs(s, d).universe_snapshots),
+    "signals_legacy_cross": signals.signals_legacy_cross,
+    "signals_daily_append": signals.signals_latest,
+    "flag_phrases": screens.flag_phrases,
+    "signal_text_formats": screens.signal_text_formats,
+    "symbol_summary_briefs": briefs.symbol_summary_briefs,
+    "briefs_backfill": briefs.briefs_backfill,
 }
 
 
@@ -55,7 +78,9 @@ def test_matches_reference_sql(spark, sf001, name):
 
 
 ODD_ROWS = ["silver_price_build", "signals_latest", "signals_all_dates", "news_latest_fetch",
-            "article_sentiment", "silver_universe_build", "restatement_audit", "universe_changes"]
+            "article_sentiment", "silver_universe_build", "restatement_audit", "universe_changes",
+            "news_sentence", "article_snippets", "daily_news_sentiment", "bar_typing", "price_ingest",
+            "briefs_backfill"]
 
 
 @pytest.mark.parametrize("name", ODD_ROWS)
