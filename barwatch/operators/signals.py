@@ -113,11 +113,13 @@ def all_dates_signals(
         F.percentile("volume", 0.5).over(prior_ret).alias("vol_60d_median"),
         F.max("high").over(prior_price).alias("high_252d_max"),
         F.min("low").over(prior_price).alias("low_252d_min"),
+        # The previous bar's 200-bar average covers the 200 bars before this one; taking it
+        # in the same pass keeps one sort and pairs rows consistently even when dates tie.
+        F.avg("close").over(w.rowsBetween(-SMA_LONG, -1)).alias("_prev_sma_200"),
     )
-    w2 = Window.partitionBy("symbol").orderBy("run_date")
     feats = feats.withColumn(
-        "above_200_prev", F.lag(F.col("close_d1") > F.col("sma_200")).over(w2)
-    )
+        "above_200_prev", F.col("close_d2") > F.col("_prev_sma_200")
+    ).drop("_prev_sma_200")
     return _finish(feats, settings, legacy_cross)
 
 
