@@ -1,16 +1,21 @@
 """All-dates signals kept current while bronze bars arrive as a stream.
 
 Each micro-batch is first landed as its own (bucket, batch) partitions, so a
-replayed batch overwrites instead of duplicating. The buckets it touched are
-then rebuilt from every landed bar: silver bars, member filter and the signal
-windows, written back as whole bucket partitions. A late or corrected bar
-therefore changes its own row and every later row its frames reach. No
-watermark is used, so nothing late is dropped.
+replayed batch overwrites instead of duplicating. Signal rows are stored by
+(symbol bucket, year). For every bucket the batch touched, rows are rebuilt
+from January 1 of the year of the earliest bar the batch brought: the windows
+see that stretch plus each symbol's last 251 clean bars before it (the widest
+frame), kept per symbol with a group limit. Earlier years stay as stored, since
+later bars never change earlier rows; a late or corrected bar changes its own
+row and every later row its frames reach. No watermark is used, so nothing
+late is dropped.
 """
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame, SparkSession
+import datetime as dt
+
+from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
 from barwatch.operators import prices, signals, universe
@@ -19,52 +24,83 @@ from barwatch.sources import schemas, tables
 from barwatch.storage import table_location
 from barwatch.streaming.common import (
     file_stream,
-    replace_buckets,
     run_available,
     stream_checkpoint,
     symbol_bucket,
     table_exists,
-    touched_buckets,
 )
 
 LANDED = "stream_bars/landed"
 SIGNALS = "stream_bars/signals"
 
-SIGNALS_WITH_BUCKET = schemas.StructType(
-    schemas.SIGNALS.fields + [schemas.StructField("bucket", schemas.IntegerType(), True)]
+# Bars before a rebuilt stretch that its frames can reach.
+PRIOR_BARS = signals.PRICE_LOOKBACK - 1
+
+LANDED_SCHEMA = schemas.StructType(
+    schemas.PRICE_BARS.fields
+    + [schemas.StructField("bucket", schemas.IntegerType(), True),
+       schemas.StructField("batch", schemas.LongType(), True)]
+)
+STORED_SCHEMA = schemas.StructType(
+    schemas.SIGNALS.fields
+    + [schemas.StructField("bucket", schemas.IntegerType(), True),
+       schemas.StructField("year", schemas.IntegerType(), True)]
 )
 
 
-def refresh_buckets(
+def rebuild_from(
     spark: SparkSession, landed_path: str, out_path: str, members: DataFrame,
-    buckets: list[int], settings: Settings,
+    starts: dict[int, dt.date], settings: Settings,
 ) -> None:
-    """Recompute the signal rows of every symbol in ``buckets`` from all landed bars."""
-    if not buckets:
+    """Recompute the signal rows of each bucket from its start date on, and store them."""
+    if not starts:
         return
-    landed = spark.read.schema(_LANDED_SCHEMA).parquet(landed_path).filter(F.col("bucket").isin(buckets))
-    bars = prices.member_bars(prices.silver_prices(landed), members)
-    rows = signals.all_dates_signals(bars, settings).withColumn(
+    # One row per touched bucket: at most the bucket count.
+    cuts = spark.createDataFrame(sorted(starts.items()), "bucket int, start date")
+    landed = spark.read.schema(LANDED_SCHEMA).parquet(landed_path).filter(
+        F.col("bucket").isin(list(starts))
+    )
+    bars = prices.member_bars(prices.silver_prices(landed), members).withColumn(
         "bucket", symbol_bucket(F.col("symbol"), settings.symbol_buckets)
+    ).join(F.broadcast(cuts), "bucket")
+    recent = bars.filter(F.col("date") >= F.col("start"))
+    w = Window.partitionBy("symbol").orderBy(F.col("date").desc())
+    prior = (
+        bars.filter(F.col("date") < F.col("start"))
+        .withColumn("_rn", F.row_number().over(w))
+        .filter(F.col("_rn") <= PRIOR_BARS)
+        .drop("_rn")
+    )
+    rows = (
+        signals.all_dates_signals(recent.unionByName(prior), settings)
+        .withColumn("bucket", symbol_bucket(F.col("symbol"), settings.symbol_buckets))
+        .join(F.broadcast(cuts), "bucket")
+        .filter(F.col("run_date") >= F.col("start"))
+        .drop("start")
+        .withColumn("year", F.year("run_date"))
+    )
+    (
+        rows.write.mode("overwrite")
+        .option("partitionOverwriteMode", "dynamic")
+        .partitionBy("bucket", "year")
+        .parquet(out_path)
     )
-    # Members are fixed for the run and landed bars are never removed, so a
-    # bucket that held signal rows before still holds some: no stale bucket stays.
-    replace_buckets(rows, out_path)
 
 
-_LANDED_SCHEMA = schemas.StructType(
-    schemas.PRICE_BARS.fields
-    + [schemas.StructField("bucket", schemas.IntegerType(), True),
-       schemas.StructField("batch", schemas.LongType(), True)]
-)
+def batch_starts(rows: DataFrame) -> dict[int, dt.date]:
+    """Per touched bucket, January 1 of the year of its earliest landed bar."""
+    firsts = rows.groupBy("bucket").agg(F.min("date").alias("first")).collect()
+    # At most one row per bucket.
+    return {
+        r["bucket"]: dt.date(r["first"].year, 1, 1) for r in firsts if r["first"] is not None
+    }
 
 
 def signals_stream(spark: SparkSession, data_dir: str, settings: Settings = DEFAULT) -> DataFrame:
     """Read bronze bars as a stream and keep the all-dates signal table current."""
     landed_path = table_location(spark, data_dir, LANDED)
     out_path = table_location(spark, data_dir, SIGNALS)
-    snapshots = tables.universe_snapshots(spark, data_dir)
-    members = universe.member_symbols(snapshots)
+    members = universe.member_symbols(tables.universe_snapshots(spark, data_dir))
 
     def apply_batch(batch: DataFrame, batch_id: int) -> None:
         rows = batch.withColumns(
@@ -79,13 +115,14 @@ def signals_stream(spark: SparkSession, data_dir: str, settings: Settings = DEFA
             .partitionBy("bucket", "batch")
             .parquet(landed_path)
         )
-        refresh_buckets(spark, landed_path, out_path, members, touched_buckets(rows), settings)
+        landed = spark.read.schema(LANDED_SCHEMA).parquet(landed_path).filter(F.col("batch") == batch_id)
+        rebuild_from(spark, landed_path, out_path, members, batch_starts(landed), settings)
 
     stream = file_stream(spark, tables.table_path(data_dir, "price_bars"), schemas.PRICE_BARS)
     run_available(
         stream.writeStream.foreachBatch(apply_batch),
-        stream_checkpoint(spark, data_dir, "signals_stream"),
+        stream_checkpoint(spark, data_dir, "signals_stream_by_year"),
     )
     if not table_exists(spark, out_path):
         return spark.createDataFrame([], schemas.SIGNALS)
-    return spark.read.schema(SIGNALS_WITH_BUCKET).parquet(out_path).select(*schemas.SIGNAL_COLUMNS)
+    return spark.read.schema(STORED_SCHEMA).parquet(out_path).select(*schemas.SIGNAL_COLUMNS)
