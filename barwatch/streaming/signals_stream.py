@@ -31,7 +31,7 @@ from barwatch.streaming.common import (
 )
 
 LANDED = "stream_bars/landed"
-SIGNALS = "stream_bars/signals"
+SIGNALS = "stream_bars/signals_by_year"
 
 # Bars before a rebuilt stretch that its frames can reach.
 PRIOR_BARS = signals.PRICE_LOOKBACK - 1
