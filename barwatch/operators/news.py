@@ -187,11 +187,31 @@ def news_summary(
     latest: DataFrame, terms: Sequence[tuple[str, int]], settings: Settings = DEFAULT,
     keys: Sequence[str] = ("symbol",),
 ) -> DataFrame:
-    """Per key with articles: tally, skew, themes and the news sentence."""
+    """Per key with articles: tally, skew, themes and the news sentence.
+
+    One window pass over each key's articles (a single response, so at most
+    ``news_limit`` rows) orders the headlines; one aggregate on the same
+    partitioning then counts sentiment signs and keeps the first headlines.
+    """
     scored = with_published_ts(with_sentiment(latest, terms))
-    tally = sentiment_tally(scored, keys)
-    themes = headline_themes(notable_headlines(scored, settings, keys), keys)
-    out = tally.join(themes, list(keys), "left")
+    w = Window.partitionBy(*keys).orderBy(
+        F.col("published_ts").desc_nulls_last(), F.abs(F.col("sentiment")).desc(), F.col("pos").asc()
+    )
+    ranked = scored.withColumn("position", F.row_number().over(w))
+    s = F.col("sentiment")
+    notable = (F.col("position") <= settings.headline_count) & ~is_blank(F.col("title"))
+    out = ranked.groupBy(*keys).agg(
+        F.count_if(s > 0).alias("n_positive"),
+        F.count_if(s < 0).alias("n_negative"),
+        F.count_if(s == 0).alias("n_neutral"),
+        F.count(F.lit(1)).alias("n_articles"),
+        F.array_sort(F.collect_list(F.when(notable, F.struct("position", "title")))).alias("_heads"),
+    )
+    themes = F.when(
+        F.size("_heads") > 0,
+        F.array_join(F.transform(F.col("_heads"), lambda x: strip_trailing_marks(x["title"])), "; "),
+    )
+    out = out.withColumn("themes", themes).drop("_heads")
     return out.withColumn(
         "news_sentence",
         news_sentence_text(

@@ -10,7 +10,7 @@ from barwatch.operators import briefs, news, screen, signals
 from barwatch.plans.inputs import Inputs
 from barwatch.plans.signals import ranked_signals_for
 from barwatch.settings import DEFAULT, Settings
-from barwatch.storage import table_location
+from barwatch.storage import ensure_checkpoint_dir, table_location
 
 
 def article_snippets(spark: SparkSession, data_dir: str, settings: Settings = DEFAULT) -> DataFrame:
@@ -72,7 +72,9 @@ def briefs_backfill(spark: SparkSession, data_dir: str, settings: Settings = DEF
     """Markdown briefs of every past day's screen, with the news known by the end of that day."""
     inputs = Inputs(spark, data_dir)
     all_rows = signals.all_dates_signals(inputs.member_bars, settings)
-    shown = screen.daily_screen_by_date(all_rows, settings)
+    # At most top_n rows per day, read twice below: checkpointed so the windows run once.
+    ensure_checkpoint_dir(spark)
+    shown = screen.daily_screen_by_date(all_rows, settings).checkpoint(eager=True)
     keys = shown.select("symbol", "run_date")
     as_of = fetch_as_of_day(inputs.news_articles, keys)
     # Only the chosen fetches are deduplicated; several run dates may share one
