@@ -18,7 +18,6 @@ from barwatch.sources.schemas import (
     BRONZE_PRICES as BRONZE_PRICES_SCHEMA,
     BRONZE_UNIVERSE as BRONZE_UNIVERSE_SCHEMA,
     SILVER_PRICE_COLUMNS,
-    VENDOR_UNIVERSE_COLUMNS,
 )
 from barwatch.storage import ensure_checkpoint_dir, replace_partition, replace_table, table_location
 

@@ -7,7 +7,6 @@ import datetime as dt
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from barwatch.errors import EmptyInputError
 from barwatch.operators import prices, screen, signals, universe
 from barwatch.plans.inputs import Inputs
 from barwatch.settings import DEFAULT, Settings

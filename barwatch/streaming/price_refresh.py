@@ -31,7 +31,7 @@ from barwatch.streaming.common import (
     table_exists,
 )
 
-ROOT = "stream_payloads"
+ROOT = "stream_payloads_v2"
 LOG = f"{ROOT}/responses"
 STATIC = f"{ROOT}/static_bronze"
 SILVER = f"{ROOT}/silver"
@@ -154,7 +154,7 @@ def apply_responses(
     (
         landed.write.mode("overwrite")
         .option("partitionOverwriteMode", "dynamic")
-        .partitionBy("ingestion_date", "batch")
+        .partitionBy("ingestion_date", "bucket", "batch")
         .parquet(store.log)
     )
     # Bodies are not read here: the winner choice needs the small columns only.
