@@ -57,7 +57,8 @@ class Inputs:
 
     @cached_property
     def member_bars(self) -> DataFrame:
-        return prices.member_bars(self.silver_prices, self.members)
+        """Clean bars of member symbols; the member filter runs before the dedup shuffle."""
+        return prices.silver_prices(prices.member_bars(self.price_bars, self.members))
 
     @cached_property
     def latest_date(self) -> dt.date:
