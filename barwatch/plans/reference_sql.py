@@ -743,3 +743,10 @@ LEFT JOIN themes h ON h.symbol = s.symbol AND h.run_date = s.run_date
 """
 
 BY_QUERY["briefs_backfill"] = BRIEFS_BACKFILL
+
+SCAN_TOP10 = f"""
+SELECT rank, symbol, run_date, interestingness_score, event_flag_count, z_ret_1d, rvol_60, ret_1d
+FROM ({LATEST_SIGNALS}) s WHERE rank <= 10
+"""
+
+BY_QUERY["scan_top10"] = SCAN_TOP10

@@ -99,3 +99,12 @@ def screened_histories(spark: SparkSession, data_dir: str, settings: Settings =
     shown = screen.daily_screen(_latest(inputs, settings), settings).select("symbol")
     window = prices.history_window(inputs.silver_prices, run_date, settings.history_days)
     return window.join(F.broadcast(shown), "symbol", "left_semi").select("symbol", "date", "close", "volume")
+
+
+def scan_top10(spark: SparkSession, data_dir: str, settings: Settings = DEFAULT) -> DataFrame:
+    """The latest day's ten most interesting member symbols, no score threshold: the console scan."""
+    rows = _latest(Inputs(spark, data_dir), settings)
+    return rows.filter(F.col("rank") <= settings.backfill_top_n).select(
+        "rank", "symbol", "run_date", "interestingness_score", "event_flag_count", "z_ret_1d", "rvol_60",
+        "ret_1d",
+    )

@@ -63,6 +63,7 @@ JOBS = {
     "signal_text_formats": screens.signal_text_formats,
     "symbol_summary_briefs": briefs.symbol_summary_briefs,
     "briefs_backfill": briefs.briefs_backfill,
+    "scan_top10": screens.scan_top10,
 }
 
 
