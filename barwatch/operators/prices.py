@@ -56,7 +56,7 @@ def history_window(
 ) -> DataFrame:
     """Bars from ``days`` before ``run_date`` through it, both ends included.
 
-    With ``open_ended`` the upper bound is dropped, as the literal chart query did.
+    With ``open_ended`` the upper bound is dropped (the compatibility form of the chart).
     Both bounds are literals, so they reach the Parquet scan as pushed filters.
     """
     start = run_date - dt.timedelta(days=days)

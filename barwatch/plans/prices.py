@@ -47,7 +47,7 @@ def price_history_open_ended(
     run_date: dt.date = EXAMPLE_RUN_DATE,
     settings: Settings = DEFAULT,
 ) -> DataFrame:
-    """As ``price_history`` without the upper bound: the literal chart query."""
+    """As ``price_history`` without the upper bound: the compatibility form of the chart query."""
     bars = Inputs(spark, data_dir).price_bars.filter(F.col("symbol") == F.lit(symbol))
     return prices.history_window(
         prices.silver_prices(bars), run_date, settings.history_days, open_ended=True

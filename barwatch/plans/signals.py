@@ -1,4 +1,4 @@
-"""Signal jobs: the daily anomaly scan, one past day, all history and the literal variants."""
+"""Signal jobs: the daily anomaly scan, one past day, all history and the compatibility forms."""
 
 from __future__ import annotations
 

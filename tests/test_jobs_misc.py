@@ -7,7 +7,7 @@ import math
 import os
 
 import pytest
-from oracle import duck_frame
+from sql_compare import duck_frame
 
 from barwatch.plans import briefs, refresh, screens, signals
 from barwatch.plans.reference_sql import PAYLOAD_VALIDATION_FLAGS

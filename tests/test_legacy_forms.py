@@ -6,7 +6,7 @@ import datetime as dt
 import os
 
 from builders import closes
-from oracle import mismatches
+from sql_compare import mismatches
 from pyspark.sql import functions as F
 
 from barwatch.operators import signals, universe

@@ -3,7 +3,7 @@
 from __future__ import annotations
 
 import pytest
-from oracle import duck_frame, mismatches
+from sql_compare import duck_frame, mismatches
 
 from barwatch.plans import briefs, news, prices, refresh, screens, signals
 from barwatch.plans.reference_sql import BY_QUERY

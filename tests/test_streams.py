@@ -5,7 +5,7 @@ from __future__ import annotations
 import os
 
 import pytest
-from oracle import mismatches
+from sql_compare import mismatches
 from pyspark.sql import functions as F
 
 from barwatch.plans import refresh, signals
