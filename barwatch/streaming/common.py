@@ -3,6 +3,7 @@
 from __future__ import annotations
 
 import os
+import uuid
 
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
@@ -26,8 +27,19 @@ def symbol_bucket(symbol: Column, buckets: int) -> Column:
 
 
 def stream_checkpoint(spark: SparkSession, data_dir: str, name: str) -> str:
-    key = store_root(spark, data_dir).rstrip("/").rsplit("/", 1)[-1]
-    return f"{checkpoint_root(spark)}/barwatch/{key}/{name}"
+    """Progress folder of one stream, tied to the store that holds its tables.
+
+    The store keeps a generation id for the stream; progress lives under that id
+    in the checkpoint folder, so a new or emptied store never resumes progress
+    that belongs to tables it no longer has.
+    """
+    marker = f"{store_root(spark, data_dir)}/_streams/{name}"
+    if not table_exists(spark, marker):
+        spark.createDataFrame([(uuid.uuid4().hex,)], "generation string").coalesce(1).write.mode(
+            "overwrite"
+        ).parquet(marker)
+    generation = spark.read.parquet(marker).first()["generation"]
+    return f"{checkpoint_root(spark)}/barwatch/{name}/{generation}"
 
 
 def table_exists(spark: SparkSession, path: str) -> bool:

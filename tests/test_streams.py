@@ -65,3 +65,14 @@ def test_price_refresh_stream_lets_a_later_run_supersede(spark, sf001, store):
     got = price_refresh.price_refresh_stream(spark, data).toPandas()
     want = refresh.full_refresh(spark, data).toPandas()
     assert mismatches(got, want) == []
+
+
+def test_a_fresh_store_never_resumes_old_progress(spark, sf0001, scratch_dir):
+    batch = signals.signals_all_dates(spark, sf0001).toPandas()
+    for store_name in ("first", "second"):
+        spark.conf.set("barwatch.store.dir", os.path.join(scratch_dir, store_name))
+        try:
+            got = signals_stream.signals_stream(spark, sf0001).toPandas()
+        finally:
+            spark.conf.unset("barwatch.store.dir")
+        assert mismatches(got, batch) == []
