@@ -17,7 +17,15 @@ def _load(name: str) -> str:
 
 
 SILVER_PRICES = _load("silver_prices")
-ALL_DATES_SIGNALS = _load("all_dates_signals")
+_SIGNALS_TEMPLATE = _load("all_dates_signals")
+
+
+def signals_over(bars_sql: str) -> str:
+    """All-dates signal rows over a bar set selected from the ``silver`` and ``members`` CTEs."""
+    return _SIGNALS_TEMPLATE.replace("{bars}", bars_sql)
+
+
+ALL_DATES_SIGNALS = signals_over("SELECT * FROM silver WHERE symbol IN (SELECT symbol FROM members)")
 
 MEMBERS = """
 SELECT DISTINCT symbol FROM universe_snapshots
@@ -750,3 +758,53 @@ FROM ({LATEST_SIGNALS}) s WHERE rank <= 10
 """
 
 BY_QUERY["scan_top10"] = SCAN_TOP10
+
+
+LEGACY_UNIVERSE_SIGNALS = f"""
+WITH s AS ({signals_over("SELECT s.* FROM silver s JOIN universe_snapshots u USING (symbol)")}),
+latest AS (SELECT * FROM s WHERE run_date = (SELECT max(date) FROM price_bars)),
+best AS (
+    SELECT * EXCLUDE (rn) FROM (
+        SELECT *, row_number() OVER (
+            PARTITION BY symbol, run_date
+            ORDER BY interestingness_score DESC, close_d1 NULLS FIRST, open_d1 NULLS FIRST, high_d1 NULLS FIRST,
+                     low_d1 NULLS FIRST, volume_d1 NULLS FIRST, close_d2 NULLS FIRST, volume_d2 NULLS FIRST,
+                     sma_50 NULLS FIRST, sma_200 NULLS FIRST, close_60d_mean NULLS FIRST,
+                     close_60d_std NULLS FIRST, vol_60d_median NULLS FIRST, high_252d_max NULLS FIRST,
+                     low_252d_min NULLS FIRST, ret_1d NULLS FIRST, z_ret_1d NULLS FIRST, rvol_60 NULLS FIRST) AS rn
+        FROM latest
+    ) t WHERE rn = 1
+)
+SELECT *, CAST(row_number() OVER (ORDER BY interestingness_score DESC, symbol) AS INTEGER) AS rank FROM best
+"""
+
+ARTICLE_BLOCKS = f"""
+WITH a AS (
+    SELECT l.symbol, l.pos,
+           CASE WHEN l.title IS NULL OR l.title = '' THEN 'Untitled' ELSE l.title END AS t,
+           coalesce(nullif(l.publishedDate, ''), nullif(l.published_at, '')) AS published,
+           coalesce(nullif(l.site, ''), nullif(l.source, '')) AS publisher, l.url, l.text, s.export_snippet
+    FROM ({NEWS_LATEST_FETCH}) l LEFT JOIN ({ARTICLE_SNIPPETS}) s USING (symbol, pos)
+),
+b AS (
+    SELECT symbol, pos, concat_ws(chr(10),
+        '  Title    : ' || t,
+        CASE WHEN publisher IS NOT NULL THEN '  Source   : ' || publisher END,
+        CASE WHEN published IS NOT NULL THEN '  Published: ' || published END,
+        CASE WHEN url IS NOT NULL AND url <> '' THEN '  URL      : ' || url END,
+        CASE WHEN text IS NOT NULL AND text <> '' THEN '  Snippet  :' || chr(10) || export_snippet END,
+        '') AS body,
+        row_number() OVER (PARTITION BY symbol ORDER BY pos) AS i
+    FROM a
+)
+SELECT symbol, CAST(count(*) AS INTEGER) AS n_articles,
+       string_agg('Article ' || i || ':' || chr(10) || body, chr(10) ORDER BY pos) AS blocks
+FROM b GROUP BY symbol
+"""
+
+BY_QUERY.update({
+    "signals_legacy_universe": LEGACY_UNIVERSE_SIGNALS,
+    "article_blocks": ARTICLE_BLOCKS,
+    "signals_stream": ALL_DATES_SIGNALS,
+    "price_refresh_stream": FULL_REFRESH,
+})
