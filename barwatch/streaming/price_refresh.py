@@ -126,7 +126,13 @@ def _rebuild(
     silver = prices.silver_prices(static.unionByName(landed)).withColumn(
         "bucket", symbol_bucket(F.col("symbol"), settings.symbol_buckets)
     )
-    replace_buckets(silver, store.silver)
+    # One marker row (null symbol) per rebuilt bucket, so that a bucket whose bars all
+    # came from a superseded response is still replaced, by an empty set of bars.
+    markers = spark.createDataFrame([(b,) for b in buckets], "bucket int").select(
+        *[F.lit(None).cast(f.dataType).alias(f.name) for f in SILVER_SCHEMA.fields if f.name != "bucket"],
+        "bucket",
+    )
+    replace_buckets(silver.unionByName(markers), store.silver)
 
 
 def _rejects(members: DataFrame, winners: DataFrame, day) -> DataFrame:
@@ -194,4 +200,5 @@ def price_refresh_stream(spark: SparkSession, data_dir: str, settings: Settings
         ),
         stream_checkpoint(spark, data_dir, "price_refresh_stream"),
     )
-    return spark.read.schema(SILVER_SCHEMA).parquet(store.silver).select(*schemas.SILVER_PRICE_COLUMNS)
+    stored = spark.read.schema(SILVER_SCHEMA).parquet(store.silver)
+    return stored.filter(F.col("symbol").isNotNull()).select(*schemas.SILVER_PRICE_COLUMNS)

@@ -76,3 +76,32 @@ def test_a_fresh_store_never_resumes_old_progress(spark, sf0001, scratch_dir):
         finally:
             spark.conf.unset("barwatch.store.dir")
         assert mismatches(got, batch) == []
+
+
+def test_superseded_response_bars_leave_the_silver_table(spark, scratch_dir):
+    import datetime as dt
+    import json
+
+    from barwatch.sources import schemas
+
+    spark.conf.set("barwatch.store.dir", os.path.join(scratch_dir, "store"))
+    try:
+        data = os.path.join(scratch_dir, "data")
+        spark.createDataFrame(
+            [("NEW", "New Co", "Tech", "Software", None, None, None, None, "2025-01-10")],
+            schemas.UNIVERSE_SNAPSHOTS,
+        ).write.parquet(tables.table_path(data, "universe_snapshots"))
+        spark.createDataFrame([], schemas.PRICE_BARS).write.parquet(tables.table_path(data, "price_bars"))
+        bar = {"date": "2025-01-09", "open": 1, "high": 2, "low": 0.5, "close": 1.5, "volume": 10}
+        path = tables.table_path(data, "price_payloads")
+        first = dt.datetime(2025, 1, 10, 6)
+        second = dt.datetime(2025, 1, 10, 9)
+        _append(spark.createDataFrame([("NEW", "2025-01-10", first, first, 200, json.dumps([bar]))],
+                                      schemas.PRICE_PAYLOADS), path)
+        assert price_refresh.price_refresh_stream(spark, data).count() == 1
+        # The later run's failed response supersedes the earlier accepted one.
+        _append(spark.createDataFrame([("NEW", "2025-01-10", second, second, 500, None)],
+                                      schemas.PRICE_PAYLOADS), path)
+        assert price_refresh.price_refresh_stream(spark, data).count() == 0
+    finally:
+        spark.conf.unset("barwatch.store.dir")
