@@ -84,6 +84,12 @@ def _finish(features: DataFrame, settings: Settings, legacy_cross: bool) -> Data
     return df.withColumn("interestingness_score", score).select(*SIGNAL_COLUMNS)
 
 
+def window_partitions(spark) -> int:
+    """Partitions for the window stage: the session's shuffle partition count."""
+    value = spark.conf.get("spark.sql.shuffle.partitions", "200")
+    return int(value) if str(value).isdigit() else 200
+
+
 def all_dates_signals(
     bars: DataFrame, settings: Settings = DEFAULT, legacy_cross: bool = False
 ) -> DataFrame:
@@ -92,6 +98,10 @@ def all_dates_signals(
     ``bars`` needs symbol, date, open, high, low, close and volume. All windows
     share one partitioning and order, so the plan has a single exchange and sort.
     """
+    # Window cost grows with rows times frame width, not with bytes: keep the stage at
+    # the configured shuffle width instead of letting byte-based coalescing shrink it.
+    # This is the one exchange the windows need.
+    bars = bars.repartition(window_partitions(bars.sparkSession), "symbol")
     w = Window.partitionBy("symbol").orderBy("date")
     prior_ret = w.rowsBetween(-(RET_LOOKBACK - 1), -1)
     prior_price = w.rowsBetween(-(PRICE_LOOKBACK - 1), -1)
