@@ -7,7 +7,7 @@ from pathlib import Path
 
 from pyspark.sql import DataFrame, SparkSession
 
-from barwatch.llm import near_copies, packing
+from barwatch.llm import near_copies, packing, passages
 
 
 def _table(spark: SparkSession, data_dir: str, name: str) -> DataFrame:
@@ -27,3 +27,8 @@ def packed_sequences(spark: SparkSession, data_dir: str) -> DataFrame:
 def near_copies_of_documents(spark: SparkSession, data_dir: str) -> DataFrame:
     """Every document with the class of near copies it belongs to."""
     return near_copies.near_copy_classes(_table(spark, data_dir, "documents"))
+
+
+def repeated_passages_of_documents(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Every passage of 50 words or more that an earlier document has too."""
+    return passages.repeated_passages(_table(spark, data_dir, "documents"))
