@@ -19,6 +19,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from barwatch.llm.classes import linked_classes
+from barwatch.llm.frequencies import bucket_of, document_weights
 from barwatch.llm.words import mix, shingles_of, slices, words_of
 from barwatch.storage import ensure_checkpoint_dir
 
@@ -41,27 +42,7 @@ def text_key() -> F.Column:
 
 
 def _buckets(shingles: np.ndarray) -> np.ndarray:
-    return (shingles >> np.uint64(46)).astype(np.int64)
-
-
-def document_frequencies(docs: DataFrame) -> np.ndarray:
-    """Inverse document frequency of each shingle bucket, over all documents."""
-
-    def count(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        found = np.zeros(BUCKETS, np.int64)
-        for batch in slices(batches):
-            shingles, first = shingles_of(words_of(batch.column(0)), SHINGLE_WORDS)
-            owner = np.repeat(np.arange(len(first) - 1), np.diff(first))
-            seen = np.unique(owner * BUCKETS + _buckets(shingles))
-            found += np.bincount(seen % BUCKETS, minlength=BUCKETS)
-        some = np.flatnonzero(found)
-        yield pa.RecordBatch.from_arrays([pa.array(some), pa.array(found[some])], ["bucket", "documents"])
-
-    counted = docs.select("text").mapInArrow(count, "bucket long, documents long")
-    table = counted.groupBy("bucket").agg(F.sum("documents").alias("documents")).toArrow()
-    frequency = np.zeros(BUCKETS)
-    frequency[table["bucket"].to_numpy()] = table["documents"].to_numpy()
-    return np.log1p((docs.count() + 1) / (frequency + 1)).astype(np.float32)
+    return bucket_of(shingles, BUCKETS)
 
 
 def weighted_shingles(texts: pa.Array, idf: np.ndarray) -> tuple[np.ndarray, np.ndarray, np.ndarray]:
@@ -141,7 +122,7 @@ def near_links(docs: DataFrame) -> DataFrame:
     """
     spark = docs.sparkSession
     ensure_checkpoint_dir(spark)
-    idf = spark.sparkContext.broadcast(document_frequencies(docs))
+    idf = spark.sparkContext.broadcast(document_weights(docs, SHINGLE_WORDS, BUCKETS))
     bands = _banded(docs, idf).checkpoint()
     shared = bands.groupBy("band").agg(F.count("*").alias("texts")).filter("texts > 1")
     open_ = bands.join(shared, "band")

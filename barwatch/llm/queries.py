@@ -5,15 +5,21 @@ from __future__ import annotations
 import os
 from pathlib import Path
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession
+from pyspark.sql import functions as F
 
-from barwatch.llm import near_copies, packing, passages
+from barwatch.llm import languages, near_copies, packing, passages
 
 
 def _table(spark: SparkSession, data_dir: str, name: str) -> DataFrame:
     return spark.read.parquet(f"{data_dir}/{name}.parquet")
 
 
+def _fold(folds: int) -> Column:
+    """The fold of a document, from its id as text."""
+    return F.crc32(F.col("doc_id").cast("string")) % folds
+
+
 def tokenizer_json() -> str:
     """The byte-level BPE vocabulary in the folder that ``TOKENIZER_DIR`` names."""
     return Path(os.environ["TOKENIZER_DIR"], "byte_bpe_50k.json").read_text(encoding="utf-8")
@@ -32,3 +38,11 @@ def near_copies_of_documents(spark: SparkSession, data_dir: str) -> DataFrame:
 def repeated_passages_of_documents(spark: SparkSession, data_dir: str) -> DataFrame:
     """Every passage of 50 words or more that an earlier document has too."""
     return passages.repeated_passages(_table(spark, data_dir, "documents"))
+
+
+def languages_of_documents(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Every document's language, learned from two of three folds."""
+    docs = _table(spark, data_dir, "documents")
+    model = languages.learn(docs.filter(_fold(3) != 1))
+    found = docs.select("doc_id", (_fold(3) == 1).alias("held_out"), languages.predictor(model, docs).alias("found"))
+    return found.select("doc_id", "held_out", F.col("found.lang").alias("lang_pred"), F.col("found.share").alias("score"))

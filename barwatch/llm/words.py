@@ -134,15 +134,24 @@ def shingles_of(words: Words, size: int) -> tuple[np.ndarray, np.ndarray]:
     return mix(total), first
 
 
+def _cuts(texts: pa.Array) -> Iterator[tuple[int, int]]:
+    bounds = text_bytes(texts)[1]
+    at = 0
+    while at < len(texts):
+        end = int(np.searchsorted(bounds, bounds[at] + SLICE_BYTES, side="right")) - 1
+        end = min(max(end, at + 1), len(texts))
+        yield at, end - at
+        at = end
+
+
 def slices(batches: Iterator[pa.RecordBatch], column: str = "text") -> Iterator[pa.RecordBatch]:
     """Cut record batches so that the texts of one slice hold about ``SLICE_BYTES`` (one text at least)."""
     for batch in batches:
-        if not batch.num_rows:
-            continue
-        bounds = text_bytes(batch.column(batch.schema.get_field_index(column)))[1]
-        at = 0
-        while at < batch.num_rows:
-            end = int(np.searchsorted(bounds, bounds[at] + SLICE_BYTES, side="right")) - 1
-            end = min(max(end, at + 1), batch.num_rows)
-            yield batch.slice(at, end - at)
-            at = end
+        for at, length in _cuts(batch.column(batch.schema.get_field_index(column))):
+            yield batch.slice(at, length)
+
+
+def text_slices(texts: pa.Array) -> Iterator[pa.Array]:
+    """``slices`` for a column alone."""
+    for at, length in _cuts(texts):
+        yield texts.slice(at, length)
