@@ -21,7 +21,7 @@ from barwatch.llm.words import IS_WORD, Words, slices, text_bytes, text_slices,
 #: Labelled documents of each language that the tables are counted from, about this many at most.
 DOCUMENTS_PER_LANGUAGE = 2000
 GRAMS = 1 << 16
-STEPS = 10
+STEPS = 8
 #: What another language must add to the log-likelihood, times the logarithm of the words.
 PENALTY = 2.0
 UNKNOWN = "und"
@@ -32,7 +32,7 @@ _LETTERS = np.where(IS_WORD, np.where((_BYTES >= 65) & (_BYTES <= 90), _BYTES +
 
 
 class LanguageModel(NamedTuple):
-    """``names`` of the languages and, for every trigram bucket, its log-likelihood in each."""
+    """``names`` of the languages and, a row for each, the log-likelihood of every trigram bucket."""
 
     names: list[str]
     table: np.ndarray
@@ -55,7 +55,7 @@ def learn(labelled: DataFrame, per_language: int = DOCUMENTS_PER_LANGUAGE) -> La
     sizes = {r["lang"]: r["count"] for r in known.groupBy("lang").count().collect()}
     names = sorted(sizes)
     if not names:
-        return LanguageModel([], np.zeros((GRAMS, 0), np.float32))
+        return LanguageModel([], np.zeros((0, GRAMS), np.float32))
     share = F.create_map(*(F.lit(x) for n in names for x in (n, min(1.0, per_language / sizes[n]))))
     drawn = F.pmod(F.xxhash64("doc_id", F.lit("language")), F.lit(1_000_000)) < share[F.col("lang")] * 1_000_000
 
@@ -74,28 +74,31 @@ def learn(labelled: DataFrame, per_language: int = DOCUMENTS_PER_LANGUAGE) -> La
     times = np.full(len(names) * GRAMS, 0.1)
     times[rows["place"].to_numpy()] += rows["times"].to_numpy()
     times = times.reshape(len(names), GRAMS)
-    return LanguageModel(names, np.log(times / times.sum(axis=1, keepdims=True)).T.astype(np.float32).copy())
+    return LanguageModel(names, np.log(times / times.sum(axis=1, keepdims=True)).astype(np.float32))
 
 
 def _word_likelihoods(data: np.ndarray, words: Words, table: np.ndarray) -> np.ndarray:
-    """The log-likelihood of each word, with the byte behind it, in each language."""
-    scores = np.vstack([table[_grams(data)], np.zeros((2, table.shape[1]), np.float32)])
+    """A row for each language: the log-likelihood of each word with the byte behind it."""
+    grams = np.concatenate([_grams(data), np.zeros(2, np.uint32)])
     bounds = np.column_stack([words.starts, words.ends + 1]).ravel()
     joined = np.flatnonzero(bounds[2::2] < bounds[1:-1:2])  # texts that meet within a run of word bytes
     bounds[2 * joined + 1] = bounds[2 * joined + 2]
-    return np.add.reduceat(scores, bounds, axis=0)[::2]
+    return np.stack([np.add.reduceat(language[grams], bounds)[::2] for language in table])
 
 
 def _mixture(
     likely: np.ndarray, first: np.ndarray, size: np.ndarray, allowed: np.ndarray
 ) -> tuple[np.ndarray, np.ndarray]:
-    """Proportions of the allowed languages in each text, and the log-likelihood they reach."""
-    shares = allowed / allowed.sum(axis=1, keepdims=True)
+    """Proportions of the allowed languages in each text, and the log-likelihood they reach.
+
+    All arrays have a row for each language.
+    """
+    shares = (allowed / allowed.sum(axis=0)).astype(np.float32)
     for _ in range(STEPS):
-        parts = likely * np.repeat(shares, size, axis=0)
-        parts /= parts.sum(axis=1, keepdims=True)
-        shares = np.add.reduceat(parts, first, axis=0) / size[:, None]
-    total = (likely * np.repeat(shares, size, axis=0)).sum(axis=1)
+        parts = likely * np.repeat(shares, size, axis=1)
+        parts /= parts.sum(axis=0)
+        shares = (np.add.reduceat(parts, first, axis=1) / size).astype(np.float32)
+    total = (likely * np.repeat(shares, size, axis=1)).sum(axis=0)
     return shares, np.add.reduceat(np.log(total), first)
 
 
@@ -109,24 +112,30 @@ def proportions(texts: pa.Array, model: LanguageModel) -> np.ndarray:
     if not len(open_) or not model.names:
         return out
     scores = _word_likelihoods(data, words, model.table)
-    highest = scores.max(axis=1, keepdims=True)
-    likely = np.exp(np.maximum(scores - highest, -60)).astype(np.float32)
-    first, size = words.first[:-1][open_], size[open_]
-    shares, _ = _mixture(likely, first, size, np.ones((len(open_), len(model.names)), np.float32))
-    rank = np.argsort(np.argsort(-shares, axis=1, kind="stable"), axis=1)
-    single = np.add.reduceat(scores - highest, first, axis=0)
-    best = single.argmax(axis=1)
-    out[open_, best] = 1.0
-    reached = single.max(axis=1)
+    scores -= scores.max(axis=0)
+    single = np.add.reduceat(scores, words.first[:-1][open_], axis=1)
+    out[open_, single.argmax(axis=0)] = 1.0
+    reached = single.max(axis=0)
+    likely = np.exp(np.maximum(scores, -60))
+    owner = words.owner()
+    rank = np.zeros((0, 0))
     for languages in range(2, len(model.names) + 1):
-        taken = np.concatenate([np.arange(f, f + n) for f, n in zip(first, size, strict=True)])
-        begins = np.concatenate([[0], np.cumsum(size)[:-1]])
-        shares, total = _mixture(likely[taken], begins, size, (rank < languages).astype(np.float32))
-        better = total - reached > PENALTY * np.log(size + 1)
-        out[open_[better]] = shares[better]
-        open_, first, size, rank, reached = (x[better] for x in (open_, first, size, rank, total))
+        penalty = PENALTY * np.log(size[open_] + 1)
+        wanting = -reached > penalty  # no mixture has a likelihood above the best language's for every word
+        open_, reached, penalty, rank = open_[wanting], reached[wanting], penalty[wanting], rank[:, wanting[: rank.shape[1]]]
         if not len(open_):
             break
+        taken = np.zeros(len(size), bool)
+        taken[open_] = True
+        own = likely[:, taken[owner]]
+        begins = np.cumsum(size[open_]) - size[open_]
+        if languages == 2:
+            shares, _ = _mixture(own, begins, size[open_], np.ones((len(model.names), len(open_))))
+            rank = np.argsort(np.argsort(-shares, axis=0, kind="stable"), axis=0)
+        shares, total = _mixture(own, begins, size[open_], rank < languages)
+        better = total - reached > penalty
+        out[open_[better]] = shares.T[better]
+        open_, reached, rank = open_[better], total[better], rank[:, better]
     return out
 
 

@@ -8,7 +8,7 @@ from pathlib import Path
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from barwatch.llm import languages, near_copies, packing, passages
+from barwatch.llm import languages, leaks, near_copies, packing, passages
 
 
 def _table(spark: SparkSession, data_dir: str, name: str) -> DataFrame:
@@ -46,3 +46,8 @@ def languages_of_documents(spark: SparkSession, data_dir: str) -> DataFrame:
     model = languages.learn(docs.filter(_fold(3) != 1))
     found = docs.select("doc_id", (_fold(3) == 1).alias("held_out"), languages.predictor(model, docs).alias("found"))
     return found.select("doc_id", "held_out", F.col("found.lang").alias("lang_pred"), F.col("found.share").alias("score"))
+
+
+def benchmark_leaks(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Every document that holds a benchmark item, with the item."""
+    return leaks.leaked_items(_table(spark, data_dir, "documents"), _table(spark, data_dir, "benchmark"))
