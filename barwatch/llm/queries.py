@@ -8,7 +8,7 @@ from pathlib import Path
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from barwatch.llm import languages, leaks, near_copies, packing, passages
+from barwatch.llm import languages, leaks, near_copies, packing, paragraph_trees, passages, shards
 
 
 def _table(spark: SparkSession, data_dir: str, name: str) -> DataFrame:
@@ -51,3 +51,14 @@ def languages_of_documents(spark: SparkSession, data_dir: str) -> DataFrame:
 def benchmark_leaks(spark: SparkSession, data_dir: str) -> DataFrame:
     """Every document that holds a benchmark item, with the item."""
     return leaks.leaked_items(_table(spark, data_dir, "documents"), _table(spark, data_dir, "benchmark"))
+
+
+def equal_shards(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Every document's place in 40 shards of near equal bytes."""
+    dealt = shards.deal(_table(spark, data_dir, "documents"), 40)
+    return dealt.withColumns({"law": F.lit("bytes"), "grown_shard": F.lit(None).cast("int")})
+
+
+def fingerprints_of_documents(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Every document's fingerprint, against that of an edited text and of the next document."""
+    return paragraph_trees.edited_by_next(_table(spark, data_dir, "documents"))
