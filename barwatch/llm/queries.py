@@ -8,7 +8,7 @@ from pathlib import Path
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from barwatch.llm import languages, leaks, near_copies, packing, paragraph_trees, passages, shards
+from barwatch.llm import languages, leaks, licenses, near_copies, packing, paragraph_trees, passages, shards, toxicity
 
 
 def _table(spark: SparkSession, data_dir: str, name: str) -> DataFrame:
@@ -62,3 +62,16 @@ def equal_shards(spark: SparkSession, data_dir: str) -> DataFrame:
 def fingerprints_of_documents(spark: SparkSession, data_dir: str) -> DataFrame:
     """Every document's fingerprint, against that of an edited text and of the next document."""
     return paragraph_trees.edited_by_next(_table(spark, data_dir, "documents"))
+
+
+def toxicity_of_documents(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Every document's toxicity, learned from three of four folds of the labels."""
+    docs, labels = _table(spark, data_dir, "documents"), _table(spark, data_dir, "labels")
+    model = toxicity.learn(toxicity.training_rows(docs, labels.filter(_fold(4) != 2)))
+    scored = docs.select("doc_id", (_fold(4) == 2).alias("held_out"), toxicity.score(docs, model).alias("score"))
+    return scored.withColumn("predicted", (F.col("score") >= 0.3).cast("int"))
+
+
+def licenses_of_documents(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Every document's licence names and notices."""
+    return licenses.scan(_table(spark, data_dir, "documents"))
