@@ -9,6 +9,16 @@ from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from barwatch.llm import languages, leaks, licenses, near_copies, packing, paragraph_trees, passages, shards, toxicity
+from barwatch.llm.url_templates import Rule, judge
+
+
+URL_RULES = [
+    Rule.of("allow", "com/"),
+    Rule.of("block", "example.com/en/"),
+    Rule.of("allow", "www.example.com/en/"),
+    Rule.of("block", "net/es/"),
+    Rule.of("block", "net/fr/"),
+]
 
 
 def _table(spark: SparkSession, data_dir: str, name: str) -> DataFrame:
@@ -75,3 +85,8 @@ def toxicity_of_documents(spark: SparkSession, data_dir: str) -> DataFrame:
 def licenses_of_documents(spark: SparkSession, data_dir: str) -> DataFrame:
     """Every document's licence names and notices."""
     return licenses.scan(_table(spark, data_dir, "documents"))
+
+
+def judged_urls(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Every page's verdict, by ``URL_RULES`` or by its path's template."""
+    return judge(_table(spark, data_dir, "pages"), URL_RULES)
