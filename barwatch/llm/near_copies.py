@@ -15,7 +15,7 @@ from collections.abc import Iterator
 
 import numpy as np
 import pyarrow as pa
-from pyspark.sql import DataFrame
+from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
 from barwatch.llm.classes import linked_classes
@@ -117,8 +117,9 @@ def near_links(docs: DataFrame) -> DataFrame:
     """Links (``a``, ``b``) between distinct texts whose similarity is at least ``SIMILARITY``.
 
     In every band a text is compared with the one that shares most bands with others: the
-    original, where copies vary it. Those unlike it are compared among themselves in the
-    same way, until none is left, so the work grows with a band's texts, not its pairs.
+    original, where copies vary it. Those unlike it go on among themselves, each time with four
+    times as many to compare with, until none is left: all texts that share a band are linked,
+    or were compared with each other, and a large group of copies costs one comparison each.
     """
     spark = docs.sparkSession
     ensure_checkpoint_dir(spark)
@@ -141,28 +142,29 @@ def near_links(docs: DataFrame) -> DataFrame:
                 [batch.column(0), batch.column(1), pa.array(alike, pa.float64())], ["a", "b", "similarity"]
             )
 
-    found = []
-    while True:
-        lead = open_.groupBy("band").agg(F.max(F.struct("reach", "key")).alias("lead"), F.count("*").alias("texts"))
-        led = open_.join(lead.filter("texts > 1").select("band", F.col("lead.key").alias("b")), "band").filter("key != b")
-        pairs = led.select(F.col("key").alias("a"), "b").distinct()
+    links = None
+    leaders = 1
+    while not open_.isEmpty():
+        order = Window.partitionBy("band").orderBy(F.desc("reach"), "key")
+        lead = open_.withColumn("rank", F.row_number().over(order)).filter(F.col("rank") <= leaders)
+        lead = lead.select("band", F.col("key").alias("b"), "rank").checkpoint()
+        own = lead.select("band", F.col("b").alias("key"), F.col("rank").alias("own"))
+        led = open_.join(lead, "band").join(own, ["band", "key"], "left").filter("own is null or rank < own")
         compared = (
-            pairs.join(texts.toDF("a", "text_a"), "a")
+            led.select(F.col("key").alias("a"), "b").distinct()
+            .join(texts.toDF("a", "text_a"), "a")
             .join(texts.toDF("b", "text_b"), "b")
             .select("a", "b", "text_a", "text_b")
             .mapInArrow(compare, "a string, b string, similarity double")
+            .filter(F.col("similarity") >= SIMILARITY)
             .checkpoint()
-        )
-        links = compared.filter(F.col("similarity") >= SIMILARITY)
-        found.append(links)
-        unlike = compared.filter(F.col("similarity") < SIMILARITY).select(F.col("a").alias("key"), "b")
-        open_ = led.join(unlike, ["key", "b"], "left_semi").select("band", "key", "reach").checkpoint()
-        if open_.isEmpty():
-            break
-    all_links = found[0]
-    for more in found[1:]:
-        all_links = all_links.union(more)
-    return all_links
+        )
+        links = compared if links is None else links.union(compared)
+        met = led.join(compared.select(F.col("a").alias("key"), "b"), ["key", "b"], "left_semi").select("band", "key")
+        done = met.union(own.select("band", "key"))
+        open_ = open_.join(done, ["band", "key"], "left_anti").checkpoint()
+        leaders *= 4
+    return links if links is not None else spark.createDataFrame([], "a string, b string, similarity double")
 
 
 def near_copy_classes(docs: DataFrame) -> DataFrame:
