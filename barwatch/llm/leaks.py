@@ -23,7 +23,7 @@ from barwatch.llm.words import Words, shingles_of, slices, text_slices, words_of
 BUCKETS = 1 << 16
 RANK = 128
 STRETCH_WORDS = 64
-COSINE = 0.5
+COSINE = 0.2
 #: The share of an item's words, in order, that a copy has; and that a paraphrase with the answer has.
 COPY, PARAPHRASE = 0.8, 0.6
 ANSWER_WORDS = 5
@@ -37,7 +37,7 @@ def _terms(words: Words) -> np.ndarray:
     return bucket_of(shingles_of(words, 1)[0], BUCKETS)
 
 
-def latent_basis(passages: DataFrame, idf: np.ndarray, rank: int = RANK) -> np.ndarray:
+def latent_basis(passages: DataFrame, weights: np.ndarray, rank: int = RANK) -> np.ndarray:
     """For every word bucket its weighted place in the ``rank`` leading directions of the passages.
 
     A range finder with one power step: each task multiplies its rows of the TF-IDF matrix
@@ -56,7 +56,7 @@ def latent_basis(passages: DataFrame, idf: np.ndarray, rank: int = RANK) -> np.n
                 terms = _terms(words)
                 for a, b in zip(words.first[:-1], words.first[1:], strict=True):
                     own, times = np.unique(terms[a:b], return_counts=True)
-                    weight = (times * idf[own]).astype(np.float32)
+                    weight = (times * weights[own]).astype(np.float32)
                     weight /= np.linalg.norm(weight) or 1
                     total[own] += np.outer(weight, weight @ sent.value[own])
             some = np.flatnonzero(total.any(axis=1))
@@ -84,16 +84,20 @@ def latent_basis(passages: DataFrame, idf: np.ndarray, rank: int = RANK) -> np.n
     values, turn = np.linalg.eigh((gram + gram.T) / 2)
     kept = values[::-1][:rank] > 1e-6 * max(values[-1], 1e-12)
     basis = basis @ turn[:, ::-1][:, :rank][:, kept]
-    return (basis * idf[:, None]).astype(np.float32)
+    return (basis * weights[:, None]).astype(np.float32)
 
 
 class Items(NamedTuple):
-    """Benchmark items: ids, word hashes, and unit vectors in the latent space of ``basis``."""
+    """Benchmark items: ids, word hashes, and unit vectors in the latent space of ``basis``.
+
+    ``weights`` are those of the word buckets, which ``basis`` includes.
+    """
 
     ids: list[int]
     words: list[np.ndarray]
     vectors: np.ndarray
     basis: np.ndarray
+    weights: np.ndarray
 
 
 def _unit(vectors: np.ndarray) -> np.ndarray:
@@ -114,13 +118,13 @@ def common_subsequence(item: np.ndarray, words: np.ndarray) -> int:
     return len(item) - row.bit_count()
 
 
-def _index(benchmark: pa.Table, basis: np.ndarray) -> Items:
+def _index(benchmark: pa.Table, basis: np.ndarray, weights: np.ndarray) -> Items:
     texts = benchmark["text"].combine_chunks()
     words = words_of(texts)
     terms = _terms(words)
     lists = [words.hashes[a:b] for a, b in zip(words.first[:-1], words.first[1:], strict=True)]
     vectors = [basis[terms[a:b]].sum(axis=0) for a, b in zip(words.first[:-1], words.first[1:], strict=True)]
-    return Items(benchmark["item_id"].to_pylist(), lists, _unit(np.array(vectors)), basis)
+    return Items(benchmark["item_id"].to_pylist(), lists, _unit(np.array(vectors)), basis, weights)
 
 
 def _densest(words: np.ndarray, item: np.ndarray, at: int) -> tuple[int, int]:
@@ -148,11 +152,16 @@ def leaks_in(texts: pa.Array, items: Items) -> list[tuple[int, int, int, int, fl
         b = min(a + 256, len(begins))
         end = begins[b] if b < len(begins) else len(terms)
         parts[a:b] = np.add.reduceat(items.basis[terms[begins[a] : end]], begins[a:b] - begins[a], axis=0)
+    squares = np.add.reduceat(items.weights[terms].astype(np.float64) ** 2, begins)
     follows = np.append(owner[1:] == owner[:-1], False)
-    parts[follows] += parts[np.flatnonzero(follows) + 1]
+    behind = np.flatnonzero(follows) + 1
+    parts[follows] += parts[behind]
+    squares[follows] += squares[behind]
+    # The length is that of the whole stretch, so words outside the benchmark lower the cosine.
+    parts /= np.sqrt(squares)[:, None]
     best: dict[tuple[int, int], tuple[int, int, int, int, float, float]] = {}
     for a in range(0, len(parts), 4096):
-        cosines = _unit(parts[a : a + 4096]) @ items.vectors.T
+        cosines = parts[a : a + 4096] @ items.vectors.T
         for row, k in zip(*np.nonzero(cosines >= COSINE), strict=True):
             text = int(owner[a + row])
             start, end = int(words.first[text]), int(words.first[text + 1])
@@ -176,10 +185,11 @@ def _passes(docs: DataFrame, benchmark: DataFrame) -> Iterator[Items]:
     named = benchmark.filter("item_id is not null and text is not null").select(F.col("item_id").cast("long"), "text")
     passes = -(-named.count() // ITEMS_PER_PASS)
     if passes:
-        idf = document_weights(docs, 1, BUCKETS)
-        basis = latent_basis(named, idf)
+        # Squared, so that the words any two texts share say little.
+        weights = document_weights(docs, 1, BUCKETS) ** 2
+        basis = latent_basis(named, weights)
     for k in range(passes):
-        yield _index(named.filter(F.pmod(F.xxhash64("item_id", "text"), F.lit(passes)) == k).toArrow(), basis)
+        yield _index(named.filter(F.pmod(F.xxhash64("item_id", "text"), F.lit(passes)) == k).toArrow(), basis, weights)
 
 
 def leaked_items(docs: DataFrame, benchmark: DataFrame) -> DataFrame:

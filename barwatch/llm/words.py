@@ -14,7 +14,7 @@ import numpy as np
 import pyarrow as pa
 
 #: Texts are handled in slices of about this many bytes, which bounds the temporary arrays.
-SLICE_BYTES = 2 << 20
+SLICE_BYTES = 1 << 19
 _SEGMENT = 1 << 15
 
 _BYTES = np.arange(256)
