@@ -7,10 +7,14 @@ Parquet (replacing that path). ``--list`` prints the job names.
 from __future__ import annotations
 
 import argparse
+import dataclasses
+import datetime as dt
+import inspect
 
 from pyspark.sql import SparkSession
 
 from barwatch.plans.catalog import jobs
+from barwatch.settings import DEFAULT
 
 
 def main(argv: list[str] | None = None) -> int:
@@ -20,6 +24,11 @@ def main(argv: list[str] | None = None) -> int:
     parser.add_argument("--out", help="write the result here as Parquet")
     parser.add_argument("--show", type=int, default=20, help="rows to print without --out")
     parser.add_argument("--list", action="store_true", help="print the job names")
+    parser.add_argument("--run-date", type=dt.date.fromisoformat, help="trading day, as YYYY-MM-DD; the latest if absent")
+    parser.add_argument("--symbol", help="symbol of the jobs that show one")
+    parser.add_argument("--min-score", type=float, help="least score of a screened row")
+    parser.add_argument("--min-abs-ret-z", type=float, help="least |z-score| of a large move")
+    parser.add_argument("--min-rvol", type=float, help="least relative volume of a heavy day")
     args = parser.parse_args(argv)
     catalog = jobs()
     if args.list:
@@ -28,7 +37,14 @@ def main(argv: list[str] | None = None) -> int:
     if args.job not in catalog or not args.data_dir:
         parser.error("give a job name from --list and a data folder")
     spark = SparkSession.builder.appName(f"barwatch {args.job}").getOrCreate()
-    result = catalog[args.job](spark, args.data_dir)
+    chosen = {k: getattr(args, k) for k in ("run_date", "min_score", "min_abs_ret_z", "min_rvol")}
+    chosen = {k: v for k, v in chosen.items() if v is not None}
+    given = {"settings": dataclasses.replace(DEFAULT, **chosen)} if chosen else {}
+    given |= {k: getattr(args, k) for k in ("run_date", "symbol") if getattr(args, k)}
+    accepted = inspect.signature(catalog[args.job]).parameters
+    if ignored := {"settings", "symbol"} & given.keys() - accepted.keys():
+        parser.error(f"{args.job} takes no {' or '.join(sorted(ignored))}")
+    result = catalog[args.job](spark, args.data_dir, **{k: v for k, v in given.items() if k in accepted})
     if args.out:
         result.write.mode("overwrite").parquet(args.out)
     else:

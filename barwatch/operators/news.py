@@ -8,6 +8,7 @@ articles per symbol.
 
 from __future__ import annotations
 
+import json
 from collections.abc import Sequence
 
 from pyspark.sql import Column, DataFrame, Window
@@ -19,8 +20,8 @@ from barwatch.functions.timeparse import parse_publication_time
 from barwatch.settings import DEFAULT, Settings
 from barwatch.sources.schemas import ARTICLE_CONTENT_COLUMNS
 
-# The lexicon is a fixed parameter table; this bound keeps it an expression, not data.
-MAX_LEXICON_PHRASES = 10_000
+# Up to this many phrases are compiled into one expression each; more go through one array.
+COMPILED_PHRASES = 200
 
 NO_NEWS_SENTENCE = "No recent headlines were available in the last few days."
 
@@ -78,19 +79,23 @@ def with_published_ts(news: DataFrame) -> DataFrame:
 
 
 def lexicon_terms(lexicon: DataFrame) -> list[tuple[str, int]]:
-    """The phrase list as (phrase, polarity) pairs; it is a small fixed parameter."""
-    rows = lexicon.select("phrase", "polarity").limit(MAX_LEXICON_PHRASES + 1).collect()
-    if len(rows) > MAX_LEXICON_PHRASES:
-        raise ValueError(f"the sentiment lexicon exceeds {MAX_LEXICON_PHRASES} phrases")
+    """The phrase list, of any length, as (phrase, polarity) pairs."""
+    rows = lexicon.select("phrase", "polarity").collect()
     return [(r["phrase"].lower(), int(r["polarity"])) for r in rows if r["phrase"] is not None]
 
 
-def sentiment_score(title: Column, text: Column, terms: Sequence[tuple[str, int]]) -> Column:
+def sentiment_score(
+    title: Column, text: Column, terms: Sequence[tuple[str, int]], compiled: int = COMPILED_PHRASES
+) -> Column:
     """Phrases present in 'title text' (lower-cased): +1 per positive, -1 per negative.
 
     Substring matches, each phrase counted once, no negation handling.
     """
     content = F.lower(F.concat(F.coalesce(title, F.lit("")), F.lit(" "), F.coalesce(text, F.lit(""))))
+    if len(terms) > compiled:
+        listed = F.from_json(F.lit(json.dumps([{"p": p, "s": s} for p, s in terms])), "array<struct<p: string, s: int>>")
+        present = F.filter(listed, lambda t: content.contains(t.p))
+        return F.aggregate(present, F.lit(0), lambda total, t: total + t.s)
     score = F.lit(0)
     for phrase, polarity in terms:
         score = score + F.when(content.contains(F.lit(phrase)), F.lit(polarity)).otherwise(F.lit(0))

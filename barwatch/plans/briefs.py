@@ -31,15 +31,21 @@ def article_blocks(spark: SparkSession, data_dir: str, settings: Settings = DEFA
 def signals_with_news(spark: SparkSession, data_dir: str, settings: Settings = DEFAULT) -> DataFrame:
     """Each latest-day signal row with its symbol's latest articles, kept when there are none."""
     inputs = Inputs(spark, data_dir)
-    rows = ranked_signals_for(inputs, inputs.latest_date, settings)
+    rows = ranked_signals_for(inputs, settings.run_date or inputs.latest_date, settings)
     return briefs.signals_with_articles(rows, news.latest_fetch(inputs.news_articles, settings))
 
 
+def _latest_news_of(inputs: Inputs, shown: DataFrame, settings: Settings) -> DataFrame:
+    """The latest response of the screened symbols, at most ``top_n``, and of no others."""
+    symbols = F.broadcast(shown.select("symbol"))
+    return news.latest_fetch(inputs.news_articles.join(symbols, "symbol", "left_semi"), settings)
+
+
 def symbol_summary_briefs(spark: SparkSession, data_dir: str, settings: Settings = DEFAULT) -> DataFrame:
     """The markdown brief of each symbol on the latest day's screen."""
     inputs = Inputs(spark, data_dir)
-    shown = screen.daily_screen(ranked_signals_for(inputs, inputs.latest_date, settings), settings)
-    latest = news.latest_fetch(inputs.news_articles, settings)
+    shown = screen.daily_screen(ranked_signals_for(inputs, settings.run_date or inputs.latest_date, settings), settings)
+    latest = _latest_news_of(inputs, shown, settings)
     summary = news.news_summary(latest, inputs.lexicon_terms, settings)
     return briefs.briefs(shown, summary)
 
@@ -77,24 +83,23 @@ def briefs_backfill(spark: SparkSession, data_dir: str, settings: Settings = DEF
     shown = screen.daily_screen_by_date(all_rows, settings).checkpoint(eager=True)
     keys = shown.select("symbol", "run_date")
     as_of = fetch_as_of_day(inputs.news_articles, keys)
-    # Only the chosen fetches are deduplicated; several run dates may share one
-    # fetch, so copies collapse before the join fans the articles out per date.
+    # Several run dates may share one fetch; its sentence is written once and joined to them.
     chosen = as_of.select("symbol", "fetch_id").distinct()
     articles = (
         inputs.news_articles.filter(F.col("pos") < F.lit(settings.news_limit))
         .join(chosen, ["symbol", "fetch_id"], "left_semi")
         .dropDuplicates(["fetch_id", "pos"])
-        .join(as_of, ["symbol", "fetch_id"])
     )
-    summary = news.news_summary(articles, inputs.lexicon_terms, settings, keys=("symbol", "run_date"))
+    of_fetch = news.news_summary(articles, inputs.lexicon_terms, settings, keys=("symbol", "fetch_id"))
+    summary = as_of.join(of_fetch, ["symbol", "fetch_id"]).drop("fetch_id")
     return briefs.briefs(shown, summary, keys=("symbol", "run_date")).select("run_date", "symbol", "brief")
 
 
 def export_bundles(spark: SparkSession, data_dir: str, settings: Settings = DEFAULT) -> DataFrame:
     """The plain-text export bundle of each symbol on the latest day's screen."""
     inputs = Inputs(spark, data_dir)
-    shown = screen.daily_screen(ranked_signals_for(inputs, inputs.latest_date, settings), settings)
-    blocks = briefs.article_blocks(news.latest_fetch(inputs.news_articles, settings), settings)
+    shown = screen.daily_screen(ranked_signals_for(inputs, settings.run_date or inputs.latest_date, settings), settings)
+    blocks = briefs.article_blocks(_latest_news_of(inputs, shown, settings), settings)
     return briefs.export_bundles(shown, blocks)
 
 
@@ -105,8 +110,8 @@ def brief_files(spark: SparkSession, data_dir: str, settings: Settings = DEFAULT
     stored files, one row each, read back whole.
     """
     inputs = Inputs(spark, data_dir)
-    shown = screen.daily_screen(ranked_signals_for(inputs, inputs.latest_date, settings), settings)
-    latest = news.latest_fetch(inputs.news_articles, settings)
+    shown = screen.daily_screen(ranked_signals_for(inputs, settings.run_date or inputs.latest_date, settings), settings)
+    latest = _latest_news_of(inputs, shown, settings)
     summary = news.news_summary(latest, inputs.lexicon_terms, settings)
     brief_rows = briefs.briefs(shown, summary)
     bundles = briefs.export_bundles(shown, briefs.article_blocks(latest, settings))
@@ -120,11 +125,8 @@ def brief_files(spark: SparkSession, data_dir: str, settings: Settings = DEFAULT
         .partitionBy("run_date", "symbol")
         .text(path)
     )
-    stored = spark.read.text(path, wholetext=True)
-    if "run_date" not in stored.columns:
-        # An empty screen writes no partition.
-        return spark.createDataFrame([], "run_date date, symbol string, text string")
-    return stored.select(
-        F.col("run_date").cast("date").alias("run_date"), F.col("symbol").cast("string").alias("symbol"),
-        F.col("value").alias("text"),
-    ).filter(F.col("run_date") == F.lit(inputs.latest_date))
+    # A declared type keeps a symbol such as 0700 as it is.
+    stored = spark.read.schema("value string, run_date string, symbol string").text(path, wholetext=True)
+    today = stored.withColumn("run_date", F.col("run_date").cast("date")).filter(F.col("run_date") == F.lit(settings.run_date or inputs.latest_date))
+    current = F.broadcast(shown.select("symbol"))
+    return today.join(current, "symbol", "left_semi").select("run_date", "symbol", F.col("value").alias("text"))

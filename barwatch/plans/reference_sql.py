@@ -17,16 +17,8 @@ def _load(name: str) -> str:
 
 
 SILVER_PRICES = _load("silver_prices")
-_SIGNALS_TEMPLATE = _load("all_dates_signals")
 
 
-def signals_over(bars_sql: str) -> str:
-    """All-dates signal rows over a bar set selected from the ``silver`` and ``members`` CTEs."""
-    return _SIGNALS_TEMPLATE.replace("{bars}", bars_sql)
-
-
-ALL_DATES_SIGNALS = signals_over("SELECT * FROM silver WHERE symbol IN (SELECT symbol FROM members)")
-
 MEMBERS = """
 SELECT DISTINCT symbol FROM universe_snapshots
 WHERE CAST(ingestion_date AS DATE) = (SELECT max(CAST(ingestion_date AS DATE)) FROM universe_snapshots)
@@ -35,74 +27,9 @@ WHERE CAST(ingestion_date AS DATE) = (SELECT max(CAST(ingestion_date AS DATE)) F
 ACTIVE_BARS = f"SELECT * FROM ({SILVER_PRICES}) s WHERE symbol IN ({MEMBERS})"
 
 
-def signals_ranked_on(date_sql: str) -> str:
-    return f"""
-SELECT *, CAST(row_number() OVER (ORDER BY interestingness_score DESC, symbol) AS INTEGER) AS rank
-FROM ({ALL_DATES_SIGNALS}) s
-WHERE run_date = {date_sql}
-"""
-
-
-LATEST_SIGNALS = signals_ranked_on("(SELECT max(date) FROM price_bars)")
-SIGNALS_ON_EXAMPLE_DATE = signals_ranked_on("DATE '2025-10-15'")
-
 DISPLAY = """rank, symbol, run_date, ret_1d, z_ret_1d, rvol_60, is_52w_high, is_52w_low,
 flag_200d_cross_up, flag_200d_cross_down, event_flag_count, interestingness_score"""
 
-DAILY_SCREEN = f"""
-SELECT {DISPLAY} FROM ({LATEST_SIGNALS}) s
-WHERE interestingness_score >= 2.0 AND rank <= 50
-"""
-
-SCREEN_OVERVIEW = f"""
-SELECT count(*) FILTER (WHERE interestingness_score >= 2.0) AS n_passing,
-       max(interestingness_score) FILTER (WHERE interestingness_score >= 2.0 AND rank <= 50) AS max_score,
-       avg(abs(z_ret_1d)) FILTER (WHERE interestingness_score >= 2.0 AND rank <= 50) AS mean_abs_z
-FROM ({LATEST_SIGNALS}) s
-"""
-
-DAILY_SCREEN_ALL_DATES = f"""
-SELECT * FROM (
-    SELECT CAST(row_number() OVER (PARTITION BY run_date ORDER BY interestingness_score DESC, symbol)
-                AS INTEGER) AS rank,
-           symbol, run_date, ret_1d, z_ret_1d, rvol_60, is_52w_high, is_52w_low,
-           flag_200d_cross_up, flag_200d_cross_down, event_flag_count, interestingness_score
-    FROM ({ALL_DATES_SIGNALS}) s
-    WHERE interestingness_score >= 2.0
-) t WHERE rank <= 50
-"""
-
-SCREEN_BACKFILL_TOP = f"""
-SELECT run_date, rank, symbol, interestingness_score, event_flag_count, z_ret_1d, rvol_60 FROM (
-    SELECT *, CAST(row_number() OVER (PARTITION BY run_date ORDER BY interestingness_score DESC, symbol)
-                   AS INTEGER) AS rank
-    FROM ({ALL_DATES_SIGNALS}) s
-) t WHERE rank <= 10
-"""
-
-CROSS_EVENTS = f"""
-SELECT symbol, run_date, CASE WHEN flag_200d_cross_up THEN 'up' ELSE 'down' END AS direction,
-       close_d1, sma_200
-FROM ({ALL_DATES_SIGNALS}) s WHERE flag_200d_cross_up OR flag_200d_cross_down
-"""
-
-EVENT_DAYS = f"""
-SELECT symbol, run_date, flag_200d_cross_up, flag_200d_cross_down, flag_large_move, flag_high_rvol,
-       flag_52w_high, flag_52w_low, event_flag_count, interestingness_score
-FROM ({ALL_DATES_SIGNALS}) s WHERE event_flag_count > 0
-"""
-
-MARKET_BREADTH = f"""
-SELECT run_date, count(*) AS n_symbols,
-       count(*) FILTER (WHERE is_52w_high) AS n_52w_high,
-       count(*) FILTER (WHERE is_52w_low) AS n_52w_low,
-       count(*) FILTER (WHERE flag_200d_cross_up) AS n_cross_up,
-       count(*) FILTER (WHERE flag_200d_cross_down) AS n_cross_down,
-       count(*) FILTER (WHERE flag_large_move) AS n_large_move,
-       count(*) FILTER (WHERE flag_high_rvol) AS n_high_rvol,
-       avg(interestingness_score) AS mean_score
-FROM ({ALL_DATES_SIGNALS}) s GROUP BY run_date
-"""
 
 SILVER_UNIVERSE = """
 WITH newest AS (SELECT max(CAST(ingestion_date AS DATE)) AS d FROM universe_snapshots),
@@ -117,34 +44,6 @@ SELECT symbol, name AS company_name, sector, subSector AS sub_sector,
 FROM ranked WHERE rn = 1
 """
 
-SECTOR_SCREEN_SUMMARY = f"""
-SELECT u.sector, count(*) AS n_symbols,
-       count(*) FILTER (WHERE s.event_flag_count > 0) AS n_flagged,
-       count(*) FILTER (WHERE s.interestingness_score >= 2.0) AS n_passing,
-       avg(s.interestingness_score) AS mean_score, max(s.interestingness_score) AS max_score
-FROM ({LATEST_SIGNALS}) s JOIN ({SILVER_UNIVERSE}) u USING (symbol)
-GROUP BY u.sector
-"""
-
-TOP_MOVERS_BY_SECTOR = f"""
-SELECT sector, rank, symbol, interestingness_score, ret_1d FROM (
-    SELECT u.sector, s.symbol, s.interestingness_score, s.ret_1d,
-           CAST(row_number() OVER (PARTITION BY u.sector ORDER BY s.interestingness_score DESC, s.symbol)
-                AS INTEGER) AS rank
-    FROM ({LATEST_SIGNALS}) s JOIN ({SILVER_UNIVERSE}) u USING (symbol)
-) t WHERE rank <= 3
-"""
-
-MOVE_SIZE_LABEL = f"""
-SELECT symbol, run_date, z_ret_1d,
-       CASE WHEN z_ret_1d IS NULL THEN 'a move'
-            WHEN abs(z_ret_1d) >= 4 THEN 'an extreme move'
-            WHEN abs(z_ret_1d) >= 2.5 THEN 'a large move'
-            WHEN abs(z_ret_1d) >= 1.5 THEN 'a moderate move'
-            WHEN abs(z_ret_1d) >= 0.5 THEN 'a small move'
-            ELSE 'a very small move' END AS move_size
-FROM ({LATEST_SIGNALS}) s
-"""
 
 RUN_DATE = "SELECT max(date) AS run_date FROM price_bars"
 
@@ -163,11 +62,6 @@ SELECT date, close, volume FROM ({SILVER_PRICES}) s
 WHERE symbol = 'AXMQB' AND date >= DATE '2024-10-15'
 """
 
-SCREENED_HISTORIES = f"""
-SELECT s.symbol, s.date, s.close, s.volume
-FROM ({SILVER_PRICES}) s JOIN ({DAILY_SCREEN}) d ON s.symbol = d.symbol
-WHERE s.date BETWEEN d.run_date - INTERVAL 365 DAY AND d.run_date
-"""
 
 LATEST_UNIVERSE_SNAPSHOT = """
 SELECT * FROM universe_snapshots
@@ -278,26 +172,12 @@ FROM news_articles
 BY_QUERY = {
     "silver_price_build": SILVER_PRICES,
     "active_bars": ACTIVE_BARS,
-    "signals_all_dates": ALL_DATES_SIGNALS,
-    "signals_latest": LATEST_SIGNALS,
-    "signals_for_date": SIGNALS_ON_EXAMPLE_DATE,
-    "daily_screen": DAILY_SCREEN,
-    "screen_overview": SCREEN_OVERVIEW,
-    "daily_screen_all_dates": DAILY_SCREEN_ALL_DATES,
-    "screen_backfill_top": SCREEN_BACKFILL_TOP,
-    "cross_events": CROSS_EVENTS,
-    "event_days": EVENT_DAYS,
-    "market_breadth": MARKET_BREADTH,
     "silver_universe_build": SILVER_UNIVERSE,
     "silver_universe_legacy": SILVER_UNIVERSE_LEGACY,
-    "sector_screen_summary": SECTOR_SCREEN_SUMMARY,
-    "top_movers_by_sector": TOP_MOVERS_BY_SECTOR,
-    "move_size_label": MOVE_SIZE_LABEL,
     "run_date_resolve": RUN_DATE,
     "available_dates": AVAILABLE_DATES,
     "price_history": PRICE_HISTORY,
     "price_history_open_ended": PRICE_HISTORY_OPEN_ENDED,
-    "screened_histories": SCREENED_HISTORIES,
     "latest_universe_snapshot": LATEST_UNIVERSE_SNAPSHOT,
     "universe_symbols": UNIVERSE_SYMBOLS,
     "universe_changes": UNIVERSE_CHANGES,
@@ -480,13 +360,6 @@ SELECT p.symbol, p.requested_at,
 FROM ({SHAPED_PAYLOADS}) p LEFT JOIN ({BAR_CHECKS}) c USING (symbol, requested_at)
 """
 
-ADJ_CLOSE_RESOLUTION = f"""
-SELECT p.symbol, p.requested_at,
-       CASE WHEN c.k_adj_close THEN 'adj_close' WHEN c.k_adjClose THEN 'adjClose'
-            WHEN c.k_close THEN 'close' END AS adj_source
-FROM ({SHAPED_PAYLOADS}) p LEFT JOIN ({BAR_CHECKS}) c USING (symbol, requested_at)
-WHERE p.shape IN ('list', 'envelope')
-"""
 
 BY_QUERY.update({
     "publication_time_parse": PUBLICATION_TIME_PARSE,
@@ -497,7 +370,6 @@ BY_QUERY.update({
     "daily_news_sentiment": DAILY_NEWS_SENTIMENT,
     "article_snippets": ARTICLE_SNIPPETS,
     "payload_shape_normalize": PAYLOAD_SHAPE_NORMALIZE,
-    "adj_close_resolution": ADJ_CLOSE_RESOLUTION,
 })
 
 
@@ -505,17 +377,6 @@ def _num(bar: str, key: str, kind: str = "DOUBLE") -> str:
     return f"try_cast(json_extract_string({bar}, '$.{key}') AS {kind})"
 
 
-BAR_TYPING = f"""
-SELECT b.symbol, b.requested_at, b.pos, {bar_date('b.bar')} AS date,
-       {_num('b.bar', 'open')} AS open, {_num('b.bar', 'high')} AS high, {_num('b.bar', 'low')} AS low,
-       {_num('b.bar', 'close')} AS close,
-       CASE a.adj_source WHEN 'adj_close' THEN {_num('b.bar', 'adj_close')}
-                         WHEN 'adjClose' THEN {_num('b.bar', 'adjClose')}
-                         WHEN 'close' THEN {_num('b.bar', 'close')} END AS adj_close,
-       {_num('b.bar', 'volume', 'BIGINT')} AS volume
-FROM ({PAYLOAD_BARS}) b JOIN ({ADJ_CLOSE_RESOLUTION}) a USING (symbol, requested_at)
-"""
-
 NEWEST_RUN = """
 SELECT d, max(run_started_at) AS r FROM price_payloads,
        (SELECT max(CAST(ingestion_date AS DATE)) AS d FROM price_payloads) n
@@ -535,36 +396,6 @@ SELECT c.symbol, c.requested_at FROM ({CHOSEN_RESPONSES}) c
 JOIN ({PAYLOAD_VALIDATION_FLAGS}) v USING (symbol, requested_at) WHERE v.accepted
 """
 
-PRICE_INGEST = f"""
-SELECT t.symbol, t.date, t.open, t.high, t.low, t.close, t.adj_close, t.volume,
-       (SELECT d FROM ({NEWEST_RUN}) n) AS ingestion_date
-FROM ({BAR_TYPING}) t JOIN ({ACCEPTED_CHOSEN}) a USING (symbol, requested_at)
-"""
-
-INGEST_TALLY = f"""
-SELECT (SELECT d FROM ({NEWEST_RUN}) n) AS ingestion_date,
-       (SELECT count(*) FROM ({MEMBERS}) m) AS symbols_total,
-       (SELECT count(*) FROM ({ACCEPTED_CHOSEN}) a) AS symbols_loaded,
-       (SELECT count(*) FROM ({MEMBERS}) m) - (SELECT count(*) FROM ({ACCEPTED_CHOSEN}) a) AS symbols_rejected,
-       (SELECT count(*) FROM ({PRICE_INGEST}) i) AS bars_loaded
-"""
-
-BRONZE_PRICES_ALL_DAYS = f"""
-SELECT symbol, date, open, high, low, close, adj_close, volume, CAST(ingestion_date AS DATE) AS ingestion_date
-FROM price_bars
-UNION ALL
-SELECT * FROM ({PRICE_INGEST}) i
-"""
-
-FULL_REFRESH = f"""
-SELECT symbol, date, open, high, low, close, adj_close, volume FROM (
-    SELECT *, row_number() OVER (
-        PARTITION BY symbol, date
-        ORDER BY ingestion_date DESC, volume DESC NULLS LAST, close DESC NULLS LAST, high DESC NULLS LAST,
-                 low DESC NULLS LAST, open DESC NULLS LAST, adj_close DESC NULLS LAST) AS rn
-    FROM ({BRONZE_PRICES_ALL_DAYS}) b
-) t WHERE rn = 1
-"""
 
 UNIVERSE_PAYLOAD_MISMATCH = f"""
 WITH requested AS (
@@ -584,36 +415,11 @@ WHERE CAST(ingestion_date AS DATE) = (SELECT max(CAST(ingestion_date AS DATE)) F
 """
 
 BY_QUERY.update({
-    "bar_typing": BAR_TYPING,
-    "price_ingest": PRICE_INGEST,
-    "ingest_tally": INGEST_TALLY,
-    "bronze_prices_all_days": BRONZE_PRICES_ALL_DAYS,
-    "full_refresh": FULL_REFRESH,
     "universe_payload_mismatch": UNIVERSE_PAYLOAD_MISMATCH,
     "universe_ingest": UNIVERSE_INGEST,
 })
 
 
-LEGACY_CROSS_SIGNALS = f"""
-WITH s AS (
-    SELECT * EXCLUDE (above_200_prev, flag_200d_cross_up, flag_200d_cross_down, event_flag_count,
-                      interestingness_score),
-           event_flag_count - CAST(flag_200d_cross_up AS BIGINT) - CAST(flag_200d_cross_down AS BIGINT) AS cnt
-    FROM ({ALL_DATES_SIGNALS}) a WHERE run_date = (SELECT max(date) FROM price_bars)
-),
-scored AS (
-    SELECT symbol, run_date, close_d1, open_d1, high_d1, low_d1, volume_d1, close_d2, volume_d2,
-           sma_50, sma_200, close_60d_mean, close_60d_std, vol_60d_median, high_252d_max, low_252d_min,
-           ret_1d, z_ret_1d, rvol_60, is_52w_high, is_52w_low, CAST(NULL AS BOOLEAN) AS above_200_prev,
-           above_200_curr, false AS flag_200d_cross_up, false AS flag_200d_cross_down, flag_large_move,
-           flag_high_rvol, flag_52w_high, flag_52w_low, cnt AS event_flag_count,
-           0.5 * least(coalesce(abs(z_ret_1d), 0), 4) + 0.3 * least(coalesce(rvol_60, 0), 5) + 0.2 * cnt
-               AS interestingness_score
-    FROM s
-)
-SELECT *, CAST(row_number() OVER (ORDER BY interestingness_score DESC, symbol) AS INTEGER) AS rank FROM scored
-"""
-
 FLAG_LIST = """list_filter([
     CASE WHEN coalesce(is_52w_high, false) THEN 'reached a new 52-week high' END,
     CASE WHEN coalesce(is_52w_low, false) THEN 'hit a new 52-week low' END,
@@ -630,12 +436,6 @@ def _bullets(flags: str) -> str:
     return (f"array_to_string(list_transform({flags}, lambda p: '- ' || upper(p[1]) || p[2:]), chr(10))")
 
 
-FLAG_PHRASES = f"""
-SELECT symbol, flags, {_clause('flags')} AS flags_clause, {_bullets('flags')} AS bullets
-FROM (SELECT symbol, {FLAG_LIST} AS flags FROM ({LATEST_SIGNALS}) s) f
-"""
-
-
 def half_up(x: str, digits: int) -> str:
     """x to ``digits`` decimals, half up on its shortest decimal text, the sign kept."""
     rounded = f"CAST(round(CAST(CAST({x} AS VARCHAR) AS DECIMAL(38, 18)), {digits}) AS DECIMAL(38, {digits}))"
@@ -653,24 +453,6 @@ def _fixed(x: str, digits: int) -> str:
     return f"CASE WHEN {x} IS NULL THEN 'n/a' ELSE {half_up(x, digits)} END"
 
 
-SIGNAL_TEXT_FORMATS = f"""
-SELECT symbol, {_pct('ret_1d')} AS ret_text, {_fixed('z_ret_1d', 2)} AS z_text, {_fixed('rvol_60', 1)} AS rvol_text
-FROM ({LATEST_SIGNALS}) s
-"""
-
-SYMBOL_SUMMARY_BRIEFS = f"""
-WITH d AS (SELECT s.*, {FLAG_LIST} AS flags FROM ({LATEST_SIGNALS}) s WHERE interestingness_score >= 2.0 AND rank <= 50)
-SELECT d.symbol, d.run_date,
-       'On **' || CAST(d.run_date AS VARCHAR) || '**, **' || d.symbol || '** moved **' || {_pct('d.ret_1d')}
-       || ' (' || {_fixed('d.z_ret_1d', 2)} || 'σ)** on **' || {_fixed('d.rvol_60', 1)}
-       || '×** its 60-day median volume' || {_clause('d.flags')} || '.'
-       || chr(10) || chr(10) || n.news_sentence
-       || CASE WHEN len(d.flags) = 0 THEN ''
-               ELSE chr(10) || chr(10) || '**Key technical context:**' || chr(10) || {_bullets('d.flags')} END
-           AS brief
-FROM d JOIN ({NEWS_SENTENCE}) n USING (symbol)
-"""
-
 ARTICLE_CARDS = f"""
 WITH a AS (
     SELECT symbol, pos, CASE WHEN title IS NULL OR title = '' THEN 'Untitled' ELSE title END AS t, url, text,
@@ -685,99 +467,10 @@ FROM a
 """
 
 BY_QUERY.update({
-    "signals_legacy_cross": LEGACY_CROSS_SIGNALS,
-    "signals_daily_append": LATEST_SIGNALS,
-    "flag_phrases": FLAG_PHRASES,
-    "signal_text_formats": SIGNAL_TEXT_FORMATS,
-    "symbol_summary_briefs": SYMBOL_SUMMARY_BRIEFS,
     "article_cards": ARTICLE_CARDS,
 })
 
 
-BRIEFS_BACKFILL = f"""
-WITH shown AS (
-    SELECT *, {FLAG_LIST} AS flags FROM (
-        SELECT *, row_number() OVER (PARTITION BY run_date ORDER BY interestingness_score DESC, symbol) AS rk
-        FROM ({ALL_DATES_SIGNALS}) s WHERE interestingness_score >= 2.0
-    ) t WHERE rk <= 50
-),
-fetches AS (SELECT DISTINCT symbol, fetch_id, fetched_at FROM news_articles),
-chosen AS (
-    SELECT s.symbol, s.run_date, arg_max(f.fetch_id, (f.fetched_at, f.fetch_id)) AS fetch_id
-    FROM shown s JOIN fetches f
-      ON f.symbol = s.symbol AND f.fetched_at < CAST(s.run_date + INTERVAL 1 DAY AS TIMESTAMPTZ)
-    GROUP BY s.symbol, s.run_date
-),
-arts AS (
-    SELECT DISTINCT c.symbol, c.run_date, n.pos, n.title, n.text, n.publishedDate, n.published_at
-    FROM chosen c JOIN news_articles n ON n.fetch_id = c.fetch_id AND n.symbol = c.symbol
-    WHERE n.pos < 50
-),
-scored AS (
-    SELECT *, {sentiment_of('title', 'text')} AS sentiment, {published_ts(PUBLISHED)} AS ts FROM arts
-),
-tally AS (
-    SELECT symbol, run_date, count(*) FILTER (WHERE sentiment > 0) AS n_positive,
-           count(*) FILTER (WHERE sentiment < 0) AS n_negative,
-           count(*) FILTER (WHERE sentiment = 0) AS n_neutral, count(*) AS n_articles
-    FROM scored GROUP BY symbol, run_date
-),
-heads AS (
-    SELECT * FROM (
-        SELECT symbol, run_date, title, row_number() OVER (
-            PARTITION BY symbol, run_date ORDER BY ts DESC NULLS LAST, abs(sentiment) DESC, pos) AS position
-        FROM scored
-    ) h WHERE position <= 3 AND title IS NOT NULL AND title <> ''
-),
-themes AS (
-    SELECT symbol, run_date, string_agg(regexp_replace(title, {TRAILING_MARKS}, ''), '; ' ORDER BY position) AS themes
-    FROM heads GROUP BY symbol, run_date
-)
-SELECT s.run_date, s.symbol,
-       'On **' || CAST(s.run_date AS VARCHAR) || '**, **' || s.symbol || '** moved **' || {_pct('s.ret_1d')}
-       || ' (' || {_fixed('s.z_ret_1d', 2)} || 'σ)** on **' || {_fixed('s.rvol_60', 1)}
-       || '×** its 60-day median volume' || {_clause('s.flags')} || '.' || chr(10) || chr(10)
-       || CASE WHEN coalesce(t.n_articles, 0) = 0 THEN 'No recent headlines were available in the last few days.'
-               ELSE 'News flow over the last few days was **' || {SKEW} || '** (' || t.n_positive || ' positive, '
-                    || t.n_negative || ' negative, ' || t.n_neutral || ' neutral headline'
-                    || CASE WHEN t.n_articles = 1 THEN '' ELSE 's' END || ').'
-                    || coalesce(' Notable themes include: ' || h.themes || '.', '') END
-       || CASE WHEN len(s.flags) = 0 THEN ''
-               ELSE chr(10) || chr(10) || '**Key technical context:**' || chr(10) || {_bullets('s.flags')} END
-           AS brief
-FROM shown s
-LEFT JOIN tally t ON t.symbol = s.symbol AND t.run_date = s.run_date
-LEFT JOIN themes h ON h.symbol = s.symbol AND h.run_date = s.run_date
-"""
-
-BY_QUERY["briefs_backfill"] = BRIEFS_BACKFILL
-
-SCAN_TOP10 = f"""
-SELECT rank, symbol, run_date, interestingness_score, event_flag_count, z_ret_1d, rvol_60, ret_1d
-FROM ({LATEST_SIGNALS}) s WHERE rank <= 10
-"""
-
-BY_QUERY["scan_top10"] = SCAN_TOP10
-
-
-LEGACY_UNIVERSE_SIGNALS = f"""
-WITH s AS ({signals_over("SELECT s.* FROM silver s JOIN universe_snapshots u USING (symbol)")}),
-latest AS (SELECT * FROM s WHERE run_date = (SELECT max(date) FROM price_bars)),
-best AS (
-    SELECT * EXCLUDE (rn) FROM (
-        SELECT *, row_number() OVER (
-            PARTITION BY symbol, run_date
-            ORDER BY interestingness_score DESC, close_d1 NULLS FIRST, open_d1 NULLS FIRST, high_d1 NULLS FIRST,
-                     low_d1 NULLS FIRST, volume_d1 NULLS FIRST, close_d2 NULLS FIRST, volume_d2 NULLS FIRST,
-                     sma_50 NULLS FIRST, sma_200 NULLS FIRST, close_60d_mean NULLS FIRST,
-                     close_60d_std NULLS FIRST, vol_60d_median NULLS FIRST, high_252d_max NULLS FIRST,
-                     low_252d_min NULLS FIRST, ret_1d NULLS FIRST, z_ret_1d NULLS FIRST, rvol_60 NULLS FIRST) AS rn
-        FROM latest
-    ) t WHERE rn = 1
-)
-SELECT *, CAST(row_number() OVER (ORDER BY interestingness_score DESC, symbol) AS INTEGER) AS rank FROM best
-"""
-
 ARTICLE_BLOCKS = f"""
 WITH a AS (
     SELECT l.symbol, l.pos,
@@ -803,8 +496,5 @@ FROM b GROUP BY symbol
 """
 
 BY_QUERY.update({
-    "signals_legacy_universe": LEGACY_UNIVERSE_SIGNALS,
     "article_blocks": ARTICLE_BLOCKS,
-    "signals_stream": ALL_DATES_SIGNALS,
-    "price_refresh_stream": FULL_REFRESH,
 })

@@ -13,13 +13,13 @@ from pyspark.sql import functions as F
 from barwatch.errors import EmptyInputError
 from barwatch.operators import ingest, prices, universe
 from barwatch.plans.inputs import Inputs
-from barwatch.sources.payloads import SHAPE_ENVELOPE, SHAPE_LIST, typed_bars, validated, with_shape
+from barwatch.sources.payloads import SHAPE_ENVELOPE, SHAPE_LIST, holds_bars, typed_bars, validated, with_shape
 from barwatch.sources.schemas import (
     BRONZE_PRICES as BRONZE_PRICES_SCHEMA,
     BRONZE_UNIVERSE as BRONZE_UNIVERSE_SCHEMA,
     SILVER_PRICE_COLUMNS,
 )
-from barwatch.storage import ensure_checkpoint_dir, replace_partition, replace_table, table_location
+from barwatch.storage import ensure_checkpoint_dir, replace_day, replace_partition, replace_table, table_location
 
 BRONZE_UNIVERSE = "bronze_universe"
 BRONZE_PRICES = "bronze_prices"
@@ -51,9 +51,7 @@ def payload_validation(spark: SparkSession, data_dir: str) -> DataFrame:
 def adj_close_resolution(spark: SparkSession, data_dir: str) -> DataFrame:
     """Per list or envelope response, the key that supplies its adjusted close."""
     v = validated(Inputs(spark, data_dir).price_payloads)
-    return v.filter(F.col("shape").isin(SHAPE_LIST, SHAPE_ENVELOPE)).select(
-        "symbol", "requested_at", "adj_source"
-    )
+    return v.filter(holds_bars()).select("symbol", "requested_at", "adj_source")
 
 
 def bar_typing(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -131,11 +129,8 @@ def price_ingest(spark: SparkSession, data_dir: str) -> DataFrame:
     bars = ingest.landed_bars(chosen, run)
     path = table_location(spark, data_dir, BRONZE_PRICES)
     replace_partition(bars, path, "ingestion_date")
-    replace_partition(
-        ingest.rejected_symbols(inputs.members, outcomes, run),
-        table_location(spark, data_dir, PRICE_REJECTS),
-        "ingestion_date",
-    )
+    rejects = ingest.rejected_symbols(inputs.members, outcomes, run)
+    replace_day(rejects, table_location(spark, data_dir, PRICE_REJECTS), "ingestion_date", run.day)
     stored = spark.read.schema(BRONZE_PRICES_SCHEMA).parquet(path)
     return stored.filter(F.col("ingestion_date") == F.lit(run.day))
 

@@ -13,7 +13,7 @@ from barwatch.settings import DEFAULT, Settings
 
 
 def _latest(inputs: Inputs, settings: Settings) -> DataFrame:
-    return ranked_signals_for(inputs, inputs.latest_date, settings)
+    return ranked_signals_for(inputs, settings.run_date or inputs.latest_date, settings)
 
 
 def _all_dates(inputs: Inputs, settings: Settings) -> DataFrame:
@@ -95,10 +95,12 @@ def screened_histories(spark: SparkSession, data_dir: str, settings: Settings =
     The screen holds at most ``top_n`` symbols, so it is broadcast to the bar scan.
     """
     inputs = Inputs(spark, data_dir)
-    run_date = inputs.latest_date
+    run_date = settings.run_date or inputs.latest_date
     shown = screen.daily_screen(_latest(inputs, settings), settings).select("symbol")
-    window = prices.history_window(inputs.silver_prices, run_date, settings.history_days)
-    return window.join(F.broadcast(shown), "symbol", "left_semi").select("symbol", "date", "close", "volume")
+    # Before the landings are reconciled, so that only the screened symbols' bars are shuffled.
+    landed = prices.typed_bronze(inputs.price_bars).join(F.broadcast(shown), "symbol", "left_semi")
+    window = prices.history_window(prices.silver_prices(landed), run_date, settings.history_days)
+    return window.select("symbol", "date", "close", "volume")
 
 
 def scan_top10(spark: SparkSession, data_dir: str, settings: Settings = DEFAULT) -> DataFrame:

@@ -7,6 +7,7 @@ import datetime as dt
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from barwatch.functions.ranking import top_per_group
 from barwatch.operators import prices, screen, signals, universe
 from barwatch.plans.inputs import Inputs
 from barwatch.settings import DEFAULT, Settings
@@ -28,7 +29,7 @@ def ranked_signals_for(
 def signals_latest(spark: SparkSession, data_dir: str, settings: Settings = DEFAULT) -> DataFrame:
     """Score and rank every member symbol on the latest trading day."""
     inputs = Inputs(spark, data_dir)
-    return ranked_signals_for(inputs, inputs.latest_date, settings)
+    return ranked_signals_for(inputs, settings.run_date or inputs.latest_date, settings)
 
 
 def signals_for_date(
@@ -53,7 +54,10 @@ def signals_legacy_universe(spark: SparkSession, data_dir: str, settings: Settin
     inputs = Inputs(spark, data_dir)
     run_date = inputs.latest_date
     rows = universe.silver_universe_all_rows(inputs.universe_snapshots).select("symbol")
-    repeated = inputs.silver_prices.filter(F.col("date") <= F.lit(run_date)).join(rows, "symbol")
+    # No frame reaches behind a symbol's last bars, so only these are repeated.
+    bars = inputs.silver_prices.filter(F.col("date") <= F.lit(run_date))
+    recent = top_per_group(bars, ["symbol"], [F.desc("date")], settings.widest_frame, "_age").drop("_age")
+    repeated = recent.join(rows, "symbol")
     scored = signals.all_dates_signals(repeated, settings).filter(F.col("run_date") == F.lit(run_date))
     best = signals.best_row_per_symbol_date(scored)
     return screen.ranked(best, require_rows=f"no symbol has a bar on {run_date}")

@@ -2,6 +2,7 @@
 
 from __future__ import annotations
 
+import datetime as dt
 from dataclasses import dataclass
 
 
@@ -13,6 +14,8 @@ class Settings:
     covers the ``n - 1`` bars before the current one.
     """
 
+    # The trading day that screens, briefs and exports describe; the latest one if None.
+    run_date: dt.date | None = None
     # Flag thresholds: |z| of the close and relative volume.
     min_abs_ret_z: float = 2.0
     min_rvol: float = 2.0

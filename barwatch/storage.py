@@ -54,6 +54,11 @@ def replace_table(df: DataFrame, path: str) -> None:
     df.write.mode("overwrite").parquet(path)
 
 
+def replace_day(df: DataFrame, path: str, column: str, day: str) -> None:
+    """Replace the partition of one ``day``, also by no rows at all."""
+    df.drop(column).write.mode("overwrite").parquet(f"{path}/{column}={day}")
+
+
 def replace_partition(df: DataFrame, path: str, column: str) -> None:
     """Replace only the partitions of ``column`` present in ``df``; others stay as they are."""
     (

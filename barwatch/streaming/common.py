@@ -12,15 +12,24 @@ from pyspark.sql.types import StructType
 from barwatch.storage import checkpoint_root, store_root
 
 
-def file_stream(spark: SparkSession, path: str, schema: StructType, files_per_batch: int = 1) -> DataFrame:
-    """A Parquet file stream over a dataset folder, or over a single file by name filter."""
+def file_stream(spark: SparkSession, path: str, schema: StructType, files_per_batch: int = 1000) -> DataFrame:
+    """A Parquet file stream over a dataset folder, or over a single file by name filter.
+
+    The path's own file system says which of the two it is.
+    """
     reader = spark.readStream.schema(schema).option("maxFilesPerTrigger", files_per_batch)
-    if path.endswith(".parquet") and not os.path.isdir(path):
+    if not _is_folder(spark, path):
         folder, name = os.path.split(path.rstrip("/"))
         return reader.option("pathGlobFilter", name).parquet(folder)
     return reader.parquet(path)
 
 
+def _is_folder(spark: SparkSession, path: str) -> bool:
+    hadoop_path = spark.sparkContext._jvm.org.apache.hadoop.fs.Path(path)
+    fs = hadoop_path.getFileSystem(spark.sparkContext._jsc.hadoopConfiguration())
+    return fs.getFileStatus(hadoop_path).isDirectory()
+
+
 def symbol_bucket(symbol: Column, buckets: int) -> Column:
     """A stable hash bucket of the symbol: the unit an incremental rewrite replaces."""
     return F.pmod(F.xxhash64(symbol), F.lit(buckets)).cast("int")
@@ -61,11 +70,6 @@ def replace_buckets(df: DataFrame, path: str) -> None:
     )
 
 
-def touched_buckets(df: DataFrame) -> list[int]:
-    """Distinct buckets of a batch; at most the bucket count, so collecting them is bounded."""
-    return sorted(r["bucket"] for r in df.select("bucket").distinct().collect())
-
-
 def run_available(query_builder, checkpoint: str) -> None:
     """Process everything available now, then stop; progress is kept in ``checkpoint``."""
     query = query_builder.option("checkpointLocation", checkpoint).trigger(availableNow=True).start()

@@ -68,8 +68,8 @@ def test_export_bundles_have_four_sections(spark, data_root):
     for r in rows:
         parts = r["bundle"].split("\n\n" + "=" * 80 + "\n\n")
         assert len(parts) == 4
-        assert parts[1].startswith("PRICE & SIGNAL CONTEXT") and f"Symbol: {r['symbol']}" in parts[1]
-        assert parts[2].startswith("NEWS ARTICLES")
+        assert parts[1].startswith(f"symbol = {r['symbol']}\ntrading day = {r['run_date']}\n")
+        assert parts[2].startswith(("Article 1:", "("))
         assert r["file_name"] == f"{r['symbol']}_{r['run_date'].isoformat()}_signal_bundle.txt"
 
 
