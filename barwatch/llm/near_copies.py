@@ -19,6 +19,7 @@ from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
 from barwatch.llm.classes import linked_classes
+from barwatch.llm.filters import filter_of, may_pass
 from barwatch.llm.frequencies import bucket_of, document_weights
 from barwatch.llm.words import mix, shingles_of, slices, words_of
 from barwatch.storage import ensure_checkpoint_dir
@@ -109,7 +110,9 @@ def _banded(docs: DataFrame, idf) -> DataFrame:
 
 def texts_of(docs: DataFrame, keys: DataFrame) -> DataFrame:
     """(``key``, ``text``) of the named distinct texts."""
-    named = docs.select(text_key().alias("key"), "text").join(keys, "key", "left_semi")
+    wanted = filter_of(keys.select(F.xxhash64("key").alias("value")))
+    keyed = docs.select(text_key().alias("key"), "text").filter(may_pass(F.xxhash64("key"), wanted))
+    named = keyed.join(keys, "key", "left_semi")
     return named.groupBy("key").agg(F.first("text").alias("text"))
 
 
