@@ -78,11 +78,11 @@ def test_publication_times_are_strict_about_names(spark):
 
 def test_brief_files_are_those_of_the_current_screen(spark, data_root, store):
     data = os.path.join(data_root, "sf0.1")
-    first = briefs.brief_files(spark, data)
-    day = first.first()["run_date"]
+    first = briefs.brief_files(spark, data).collect()
+    day = first[0]["run_date"]
     path = table_location(spark, data, "exports/briefs")
     stale = spark.createDataFrame([("old", day, "0700")], "value string, run_date date, symbol string")
     stale.write.mode("append").partitionBy("run_date", "symbol").text(path)
     again = briefs.brief_files(spark, data)
-    assert sorted(r["symbol"] for r in again.collect()) == sorted(r["symbol"] for r in first.collect())
+    assert sorted(r["symbol"] for r in again.collect()) == sorted(r["symbol"] for r in first)
     assert dict(again.dtypes)["symbol"] == "string"
