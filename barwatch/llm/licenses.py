@@ -39,7 +39,7 @@ NOTICES = [
      "provided that the following conditions are met", ["redistribution and use in source and binary forms"]),
     ("mpl-2", "subject to the terms of the mozilla public license v 2 0", ["mozilla public license"]),
     ("cc-by-sa", "licensed under cc by sa 4 0", ["cc by sa"]),
-]
+]
 
 TERMS = 1 << 16
 #: How many of a file's rarest licence words are looked up for each place they suggest.
@@ -161,7 +161,7 @@ def scan(docs: DataFrame) -> DataFrame:
                 rows.append(
                     (end - start, len(base), min(at, default=None), max(at, default=None), ",".join(sorted(labels)),
                      ",".join(sorted(labels | set(found))), 1.0 if base else max(found.values(), default=0.0))
-                )
+                )
             kinds = [types[c.split()[1]] for c in FOUND.split(", ")][1:]
             made = [pa.array(c, t) for c, t in zip(zip(*rows, strict=True), kinds, strict=True)]
             yield pa.RecordBatch.from_arrays([batch.column(0), *made], columns)

@@ -4,7 +4,7 @@ A text is its set of five-word shingles, each weighted by how often it occurs th
 its inverse document frequency over all documents. Improved consistent weighted sampling
 draws a shingle and a quantised weight so that two texts draw the same with a probability
 equal to their weighted Jaccard similarity. Draws are banded; texts that share a band are
-compared exactly with the best connected text of that band.
+compared exactly with the best connected text of that band, and those unlike it with each other.
 
 Equal texts are one item from the start, so a group of copies costs one row.
 """
@@ -15,7 +15,7 @@ from collections.abc import Iterator
 
 import numpy as np
 import pyarrow as pa
-from pyspark.sql import DataFrame, Window
+from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from barwatch.llm.classes import linked_classes
@@ -30,6 +30,9 @@ BANDS = 8
 DRAWS_PER_BAND = 3
 #: Shingles are counted by hash, so the frequency table keeps its size on any corpus.
 BUCKETS = 1 << 18
+#: Texts of a band are compared in blocks of about so many texts or shingles, whichever is less.
+BLOCK_TEXTS = 64
+BLOCK_SHINGLES = 1 << 19
 
 _random = np.random.Generator(np.random.PCG64(5))
 _SHAPE = _random.gamma(2.0, 1.0, 1 << 16).astype(np.float32)
@@ -88,8 +91,27 @@ def similarity(a: tuple[np.ndarray, np.ndarray], b: tuple[np.ndarray, np.ndarray
     return both / total if total else 0.0
 
 
+def similarities(
+    shingles: np.ndarray, weights: np.ndarray, first: np.ndarray
+) -> Iterator[tuple[int, np.ndarray]]:
+    """For each text its number and its ``similarity`` to every text; all have shingles."""
+    distinct, number = np.unique(shingles, return_inverse=True)
+    weights = weights.astype(np.float64)
+    total = np.add.reduceat(weights, first[:-1])
+    own = np.zeros(len(distinct))
+    for at in range(len(total)):
+        mine = slice(first[at], first[at + 1])
+        own[number[mine]] = weights[mine]
+        both = np.add.reduceat(np.minimum(own[number], weights), first[:-1])
+        own[number[mine]] = 0
+        yield at, both / (total[at] + total - both)
+
+
 def _banded(docs: DataFrame, idf) -> DataFrame:
-    """(``key``, ``band``): a row for each band of each distinct text that has words."""
+    """(``key``, ``size``, ``band``): a row for each band of each distinct text that has words.
+
+    ``size`` is the number of the text's distinct shingles.
+    """
 
     def sign(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in slices(batches):
@@ -102,10 +124,12 @@ def _banded(docs: DataFrame, idf) -> DataFrame:
                     bands = mix(bands * _FACTORS[k] + drawn[:, :, k])
                 values = pa.array(bands.astype(np.int64).ravel())
                 lists = pa.ListArray.from_arrays(np.arange(0, len(values) + 1, BANDS, dtype=np.int32), values)
-                yield pa.RecordBatch.from_arrays([batch.column(0).take(pa.array(some)), lists], ["key", "bands"])
+                keys, sizes = batch.column(0).take(pa.array(some)), pa.array(np.diff(first)[some].astype(np.int64))
+                yield pa.RecordBatch.from_arrays([keys, sizes, lists], ["key", "size", "bands"])
 
-    signed = docs.select(text_key().alias("key"), "text").mapInArrow(sign, "key string, bands array<long>")
-    return signed.groupBy("key").agg(F.first("bands").alias("bands")).select("key", F.explode("bands").alias("band"))
+    signed = docs.select(text_key().alias("key"), "text").mapInArrow(sign, "key string, size long, bands array<long>")
+    once = signed.groupBy("key").agg(F.first("size").alias("size"), F.first("bands").alias("bands"))
+    return once.select("key", "size", F.explode("bands").alias("band"))
 
 
 def texts_of(docs: DataFrame, keys: DataFrame) -> DataFrame:
@@ -120,9 +144,8 @@ def near_links(docs: DataFrame) -> DataFrame:
     """Links (``a``, ``b``) between distinct texts whose similarity is at least ``SIMILARITY``.
 
     In every band a text is compared with the one that shares most bands with others: the
-    original, where copies vary it. Those unlike it go on among themselves, each time with four
-    times as many to compare with, until none is left: all texts that share a band are linked,
-    or were compared with each other, and a large group of copies costs one comparison each.
+    original, where copies vary it. A large group of copies so costs one comparison each. All
+    texts of the band that are unlike it are compared with each other, in blocks.
     """
     spark = docs.sparkSession
     ensure_checkpoint_dir(spark)
@@ -131,7 +154,7 @@ def near_links(docs: DataFrame) -> DataFrame:
     shared = bands.groupBy("band").agg(F.count("*").alias("texts")).filter("texts > 1")
     open_ = bands.join(shared, "band")
     reach = open_.groupBy("key").agg(F.sum("texts").alias("reach"))
-    open_ = open_.select("band", "key").join(reach, "key").checkpoint()
+    open_ = open_.select("band", "key", "size").join(reach, "key").checkpoint()
     texts = texts_of(docs, reach.select("key")).checkpoint()
 
     def compare(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
@@ -145,29 +168,52 @@ def near_links(docs: DataFrame) -> DataFrame:
                 [batch.column(0), batch.column(1), pa.array(alike, pa.float64())], ["a", "b", "similarity"]
             )
 
-    links = None
-    leaders = 1
-    while not open_.isEmpty():
-        order = Window.partitionBy("band").orderBy(F.desc("reach"), "key")
-        lead = open_.withColumn("rank", F.row_number().over(order)).filter(F.col("rank") <= leaders)
-        lead = lead.select("band", F.col("key").alias("b"), "rank").checkpoint()
-        own = lead.select("band", F.col("b").alias("key"), F.col("rank").alias("own"))
-        led = open_.join(lead, "band").join(own, ["band", "key"], "left").filter("own is null or rank < own")
-        compared = (
-            led.select(F.col("key").alias("a"), "b").distinct()
-            .join(texts.toDF("a", "text_a"), "a")
-            .join(texts.toDF("b", "text_b"), "b")
-            .select("a", "b", "text_a", "text_b")
-            .mapInArrow(compare, "a string, b string, similarity double")
-            .filter(F.col("similarity") >= SIMILARITY)
-            .checkpoint()
-        )
-        links = compared if links is None else links.union(compared)
-        met = led.join(compared.select(F.col("a").alias("key"), "b"), ["key", "b"], "left_semi").select("band", "key")
-        done = met.union(own.select("band", "key"))
-        open_ = open_.join(done, ["band", "key"], "left_anti").checkpoint()
-        leaders *= 4
-    return links if links is not None else spark.createDataFrame([], "a string, b string, similarity double")
+    lead = open_.groupBy("band").agg(F.expr("max_by(key, struct(reach, key))").alias("b"))
+    led = open_.join(lead, "band").filter("key != b")
+    to_leaders = (
+        led.select(F.col("key").alias("a"), "b").distinct()
+        .join(texts.toDF("a", "text_a"), "a")
+        .join(texts.toDF("b", "text_b"), "b")
+        .select("a", "b", "text_a", "text_b")
+        .mapInArrow(compare, "a string, b string, similarity double")
+        .filter(F.col("similarity") >= SIMILARITY)
+        .checkpoint()
+    )
+    unlike = led.join(to_leaders.select(F.col("a").alias("key"), "b"), ["key", "b"], "left_anti")
+    return to_leaders.union(_links_within(unlike.select("band", "key", "size").checkpoint(), texts, idf)).distinct()
+
+
+def _links_within(open_: DataFrame, texts: DataFrame, idf) -> DataFrame:
+    """Links between all texts that share a band in ``open_`` (``band``, ``key``, ``size``).
+
+    A band's texts are dealt into blocks, and every two blocks meet in one group of bounded
+    size. A text so travels once for each block of its band, not for each partner.
+    """
+
+    def compare(table: pa.Table) -> pa.Table:
+        table = table.combine_chunks()
+        shingles, weights, first = weighted_shingles(table["text"].combine_chunks(), idf.value)
+        block, keys = table["block"].to_numpy(), table["key"].to_numpy()
+        one_block = table["low"][0] == table["high"][0]
+        a, b, alike = [], [], []
+        for at, others in similarities(shingles, weights, first):
+            partner = np.arange(len(keys)) > at if one_block else block > block[at]
+            near = np.flatnonzero(partner & (others >= SIMILARITY))
+            a.extend([keys[at]] * len(near))
+            b.extend(keys[near])
+            alike.extend(others[near])
+        columns = [pa.array(a, pa.string()), pa.array(b, pa.string()), pa.array(alike, pa.float64())]
+        return pa.Table.from_arrays(columns, ["a", "b", "similarity"])
+
+    share = F.greatest(F.count("*") / BLOCK_TEXTS, F.sum("size") / BLOCK_SHINGLES)
+    blocks = open_.groupBy("band").agg(F.count("*").alias("texts"), F.ceil(share).alias("blocks")).filter("texts > 1")
+    dealt = open_.join(blocks, "band").withColumn("block", F.expr("pmod(xxhash64(key), blocks)"))
+    meeting = dealt.select("band", "key", "block", F.explode(F.expr("sequence(0L, blocks - 1)")).alias("other"))
+    cells = meeting.select(
+        "band", "key", "block", F.least("block", "other").alias("low"), F.greatest("block", "other").alias("high")
+    )
+    met = cells.join(texts, "key").groupBy("band", "low", "high")
+    return met.applyInArrow(compare, "a string, b string, similarity double").checkpoint()
 
 
 def near_copy_classes(docs: DataFrame) -> DataFrame:

@@ -128,7 +128,7 @@ def pack(
                 rows.append(
                     (documents[p.doc][0], p.start, len(p.ids), zlib.crc32(p.ids), totals[p.doc],
                      group * _SEQUENCES_PER_GROUP + number, offset)
-                )
+                )
                 offset += len(p.ids)
         columns = [pa.array(c, pa.int64()) for c in zip(*rows, strict=True)]
         names = [c.split()[0] for c in PIECES.split(", ")]

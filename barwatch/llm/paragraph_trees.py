@@ -100,7 +100,7 @@ def edited_by_next(docs: DataFrame) -> DataFrame:
         .join(F.broadcast(lent), F.col("doc_id").eqNullSafe(F.col("head")), "left")
         .withColumn("at", F.expr("if(also is null, array(struct(bucket, false as lent)), array(struct(bucket, false as lent), struct(also as bucket, true as lent)))"))
         .select("doc_id", "text", F.inline("at"))
-    )
+    )
     ordered = rows.repartition("bucket").sortWithinPartitions(
         "bucket", "lent", F.desc_nulls_last("doc_id"), "text"
     )

@@ -64,7 +64,7 @@ def _templates(places: DataFrame) -> DataFrame:
     wide = (
         steps.select("host", "above", "segment").distinct().groupBy("host", "above").count()
         .filter(F.col("count") > MOST_BRANCHES).select("host", "above", F.lit(True).alias("wide"))
-    )
+    )
     shown = F.when(F.col("wide"), "*").otherwise(F.col("segment"))
     return (
         steps.join(wide, ["host", "above"], "left")
