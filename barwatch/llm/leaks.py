@@ -2,8 +2,10 @@
 
 The TF-IDF vectors of the benchmark's passages, with frequencies counted over all documents,
 are reduced by a distributed randomised SVD. Every stretch of every document is projected
-into that space, where its cosine with each item selects candidates. The longest common
-subsequence of words and the item's closing words, which hold the answer, then decide.
+into that space, where its cosine with each item selects candidates. The space holds few of
+many items whole, so an item's rare words select candidates too: a stretch that lacks them
+cannot have enough of the item. The longest common subsequence of words and the item's
+closing words, which hold the answer, then decide.
 """
 
 from __future__ import annotations
@@ -18,7 +20,7 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from barwatch.llm.frequencies import bucket_of, document_weights
-from barwatch.llm.words import Words, shingles_of, slices, text_slices, words_of
+from barwatch.llm.words import Words, mix, shingles_of, slices, text_slices, words_of
 
 BUCKETS = 1 << 16
 RANK = 128
@@ -27,6 +29,8 @@ COSINE = 0.2
 #: The share of an item's words, in order, that a copy has; and that a paraphrase with the answer has.
 COPY, PARAPHRASE = 0.8, 0.6
 ANSWER_WORDS = 5
+#: How many of an item's rare words have to stand together before its words are compared.
+ANCHORS = 3
 #: Benchmark items that are searched for in one pass over the documents.
 ITEMS_PER_PASS = 20_000
 
@@ -87,6 +91,19 @@ def latent_basis(passages: DataFrame, weights: np.ndarray, rank: int = RANK) ->
     return (basis * weights[:, None]).astype(np.float32)
 
 
+class Anchors(NamedTuple):
+    """Sets of words of which every stretch that has an item holds at least ``need``.
+
+    ``words`` is sorted and belongs to ``sets``; set 2k is that of a copy of item k, set
+    2k + 1 that of a paraphrase with its answer. ``hint``: the buckets of ``words``.
+    """
+
+    words: np.ndarray
+    sets: np.ndarray
+    need: np.ndarray
+    hint: np.ndarray
+
+
 class Items(NamedTuple):
     """Benchmark items: ids, word hashes, and unit vectors in the latent space of ``basis``.
 
@@ -98,6 +115,7 @@ class Items(NamedTuple):
     vectors: np.ndarray
     basis: np.ndarray
     weights: np.ndarray
+    anchors: Anchors
 
 
 def _unit(vectors: np.ndarray) -> np.ndarray:
@@ -118,21 +136,62 @@ def common_subsequence(item: np.ndarray, words: np.ndarray) -> int:
     return len(item) - row.bit_count()
 
 
+def _anchors(lists: list[np.ndarray], weights: np.ndarray) -> Anchors:
+    """A copy may lack some words, so its set has as many more than it needs.
+
+    An answer lacks none, so its rarest word suffices; the others are often frequent.
+    """
+    words, sets, need = [np.zeros(0, np.uint64)], [np.zeros(0, np.int64)], []
+    for item in lists:
+        answer = item[-ANSWER_WORDS:]
+        for part, lacking, most in ((item, int((1 - COPY) * len(item) + 1e-9), ANCHORS), (answer, 0, 1)):
+            need.append(min(most, len(part) - lacking))
+            rarest = np.argsort(-weights[bucket_of(mix(part), BUCKETS)], kind="stable")[: lacking + need[-1]]
+            words.append(np.unique(part[rarest]))
+            sets.append(np.full(len(words[-1]), len(need) - 1))
+    joined = np.concatenate(words)
+    order = np.argsort(joined, kind="stable")
+    hint = np.zeros(BUCKETS, bool)
+    hint[bucket_of(mix(joined), BUCKETS)] = True
+    return Anchors(joined[order], np.concatenate(sets)[order], np.array(need, np.int64), hint)
+
+
+def _anchored(words: Words, terms: np.ndarray, items: Items) -> tuple[np.ndarray, np.ndarray]:
+    """(word number, item number) where enough of an item's anchors stand within twice its length."""
+    anchors = items.anchors
+    seen = np.flatnonzero(anchors.hint[terms])
+    low = np.searchsorted(anchors.words, words.hashes[seen])
+    count = np.searchsorted(anchors.words, words.hashes[seen], side="right") - low
+    posting = np.arange(count.sum()) + np.repeat(low - (np.cumsum(count) - count), count)
+    hits = np.sort(anchors.sets[posting] * len(terms) + np.repeat(seen, count))
+    group, at = hits // len(terms), hits % len(terms)
+    last = np.arange(len(hits)) + anchors.need[group] - 1
+    inside = np.flatnonzero(last < len(hits))
+    last = last[inside]
+    length = np.array([len(item) for item in items.words])[group[inside] // 2]
+    together = (group[last] == group[inside]) & (at[last] - at[inside] < 2 * length)
+    together &= np.searchsorted(words.first, at[last], "right") == np.searchsorted(words.first, at[inside], "right")
+    return at[(inside + last)[together] // 2], group[inside][together] // 2
+
+
 def _index(benchmark: pa.Table, basis: np.ndarray, weights: np.ndarray) -> Items:
     texts = benchmark["text"].combine_chunks()
     words = words_of(texts)
     terms = _terms(words)
     lists = [words.hashes[a:b] for a, b in zip(words.first[:-1], words.first[1:], strict=True)]
     vectors = [basis[terms[a:b]].sum(axis=0) for a, b in zip(words.first[:-1], words.first[1:], strict=True)]
-    return Items(benchmark["item_id"].to_pylist(), lists, _unit(np.array(vectors)), basis, weights)
+    return Items(
+        benchmark["item_id"].to_pylist(), lists, _unit(np.array(vectors)), basis, weights, _anchors(lists, weights)
+    )
 
 
-def _densest(words: np.ndarray, item: np.ndarray, at: int) -> tuple[int, int]:
-    """Where the run of twice the item's length stands that has most of its words."""
+def _densest(words: np.ndarray, item: np.ndarray, at: int) -> tuple[int, int, int]:
+    """Where the run of twice the item's length stands that has most of its words, and how many."""
     length = min(len(words), 2 * len(item))
     within = np.concatenate([[0], np.cumsum(np.isin(words, item))])
-    start = at + int(np.argmax(within[length:] - within[: len(within) - length]))
-    return start, start + length
+    held = within[length:] - within[: len(within) - length]
+    start = int(np.argmax(held))
+    return at + start, at + start + length, int(held[start])
 
 
 def leaks_in(texts: pa.Array, items: Items) -> list[tuple[int, int, int, int, float, float]]:
@@ -159,22 +218,32 @@ def leaks_in(texts: pa.Array, items: Items) -> list[tuple[int, int, int, int, fl
     squares[follows] += squares[behind]
     # The length is that of the whole stretch, so words outside the benchmark lower the cosine.
     parts /= np.sqrt(squares)[:, None]
+    places, anchored = _anchored(words, terms, items)
+    text = np.searchsorted(words.first, places, side="right") - 1
+    rows = (np.cumsum(count) - count)[text] + (places - words.first[text]) // half
     best: dict[tuple[int, int], tuple[int, int, int, int, float, float]] = {}
     for a in range(0, len(parts), 4096):
         cosines = parts[a : a + 4096] @ items.vectors.T
-        for row, k in zip(*np.nonzero(cosines >= COSINE), strict=True):
+        chosen = cosines >= COSINE
+        here = (rows >= a) & (rows < a + 4096)
+        chosen[rows[here] - a, anchored[here]] = True
+        for row, k in zip(*np.nonzero(chosen), strict=True):
             text = int(owner[a + row])
+            known = best.get((text, int(k)))
+            if known is not None and known[5] == 1:
+                continue
             start, end = int(words.first[text]), int(words.first[text + 1])
             item = items.words[k]
             reach = half + len(item)
             low = max(start, int(begins[a + row]) - reach)
             high = min(end, int(begins[a + row]) + STRETCH_WORDS + reach)
-            low, high = _densest(words.hashes[low:high], item, low)
+            low, high, held = _densest(words.hashes[low:high], item, low)
+            if held < PARAPHRASE * len(item):
+                continue
             near = words.hashes[low:high]
             shared = common_subsequence(item, near) / len(item)
             answer = item[-ANSWER_WORDS:]
             answered = shared >= PARAPHRASE and common_subsequence(answer, near) == len(answer)
-            known = best.get((text, int(k)))
             if (shared >= COPY or answered) and (known is None or known[5] < shared):
                 found = (text, items.ids[k], low - start, high - start - 1, float(cosines[row, k]), shared)
                 best[text, int(k)] = found

@@ -3,6 +3,7 @@
 from __future__ import annotations
 
 import datetime as dt
+import random
 
 import pytest
 from pyspark.sql import functions as F
@@ -115,3 +116,14 @@ def test_leaks(spark, docs):
     assert sorted(r["doc_id"] for r in leaks.without_leaks(asked, benchmark).collect()) == [2, 3, 4]
     assert leaks.leaked_items(docs, benchmark.limit(0)).count() == 0
     assert leaks.leaked_items(docs, benchmark).count() == 0
+
+
+def test_no_item_of_a_large_benchmark_is_lost(spark):
+    """Made-up items, far more than the latent space has directions, each planted word for word."""
+    pick = random.Random(4)
+    vocabulary = [f"word{k}" for k in range(3000)]
+    items = [(k, " ".join(pick.choices(vocabulary, k=pick.randint(15, 59)))) for k in range(2000)]
+    texts = [(k, " ".join([*pick.choices(vocabulary, k=90), item, *pick.choices(vocabulary, k=90)])) for k, item in items]
+    docs, benchmark = spark.createDataFrame(texts, "doc_id long, text string"), spark.createDataFrame(items, "item_id long, text string")
+    found = {(r["doc_id"], r["item_id"]) for r in leaks.leaked_items(docs, benchmark).collect()}
+    assert found == {(k, k) for k, _ in items}
