@@ -1,7 +1,7 @@
 """Licence notices in documents, by a positional index of licence words.
 
-The index lists where each word stands in each licence's notice. A file's rarest licence
-words are looked up first. A notice that stands in the file at some place has its words
+The index lists where each word stands in each licence's notice. All rare licence words of
+a file are looked up. A notice that stands in the file at some place has its words
 there in the same relative positions, so postings that agree on the place vote for it.
 The licence is reported if enough of the notice, weighted by rarity, stands there and one
 of its mandatory phrases does too.
@@ -42,8 +42,6 @@ NOTICES = [
 ]
 
 TERMS = 1 << 16
-#: How many of a file's rarest licence words are looked up for each place they suggest.
-LOOKED_UP = 8
 #: Words that a notice may have gained or lost before a place where they still agree.
 SLACK = 2
 COVERED = 0.7
@@ -97,13 +95,9 @@ def _phrase(words: np.ndarray, phrase: np.ndarray) -> np.ndarray:
 def notices_in(words: np.ndarray, seen: np.ndarray, index: Index) -> dict[str, float]:
     """The covered share of each licence's notice in one text; ``seen``: where rare licence words stand."""
     votes: dict[tuple[int, int], float] = defaultdict(float)
-    near: dict[int, list[int]] = defaultdict(list)
-    for at in seen.tolist():
-        near[at // 64].append(at)
-    for block in near.values():
-        for at in sorted(block, key=lambda a: -index.weight[int(words[a])])[:LOOKED_UP]:
-            for notice, position in index.postings[int(words[at])]:
-                votes[notice, at - position] += index.weight[int(words[at])]
+    for at, word in zip(seen.tolist(), words[seen].tolist(), strict=True):
+        for notice, position in index.postings[word]:
+            votes[notice, at - position] += index.weight[word]
     found: dict[str, float] = {}
     for (number, start), vote in votes.items():
         notice = index.notices[number]

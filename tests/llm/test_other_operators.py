@@ -106,6 +106,16 @@ def test_licences(spark, docs):
     assert licenses.scan(docs).count() == docs.count() and licenses.scan(docs.limit(0)).count() == 0
 
 
+def test_neighbouring_notices_are_all_found(spark):
+    """A long notice beside a short one does not hide it."""
+    gpl = "This work is licensed under the GNU General Public License, version 3."
+    others = {n[0]: n[1] for n in licenses.NOTICES if n[0] in ("mit", "bsd-3")}
+    filler = [(k, " ".join(f"word{k * n % 97}" for n in range(60)) + " the work is under this license") for k in range(10, 300)]
+    asked = spark.createDataFrame([*enumerate(f"{gpl} {o}" for o in others.values()), *filler], "doc_id long, text string")
+    got = {r["doc_id"]: r["labels"] for r in licenses.scan(asked).filter("doc_id < 10").collect()}
+    assert got == {k: ",".join(sorted(["gpl-3", label])) for k, label in enumerate(others)}
+
+
 def test_leaks(spark, docs):
     item = "which river runs through the old town of velden before it meets the northern sea the answer is marn"
     filler = " ".join(f"word{k}" for k in range(150))
