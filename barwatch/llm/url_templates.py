@@ -3,8 +3,9 @@
 Each host has a tree of path segments. Segments that vary, by their digits or because a
 place has very many of them, become wildcards. The pages that rules judge label the tree.
 Walking down from the host, a branch whose labels are statistically like those above it is
-merged with them; one that differs has a purity of its own, smoothed by what is above. A
-template whose purity of blocked pages is high is rejected, with all pages that share it.
+merged with them; one that differs has a purity of its own, smoothed by what is above. One
+without labels says nothing, whatever its siblings are. A template whose purity of blocked
+pages is high is rejected, with all pages that share it.
 """
 
 from __future__ import annotations
@@ -22,6 +23,8 @@ SMOOTHING = 4.0
 #: Standard errors by which a branch's labels differ from those above it.
 DIFFERENCE = 2.0
 REJECTED = 0.8
+#: The purity of a branch that no labelled page belongs to.
+NEUTRAL = 0.5
 
 
 class Rule(NamedTuple):
@@ -84,7 +87,7 @@ def _purities(labelled: DataFrame) -> DataFrame:
     walk = F.aggregate(
         F.array_sort("counts"),
         F.lit(overall),
-        lambda p, c: F.when(
+        lambda p, c: F.when(c.n == 0, F.lit(NEUTRAL)).when(
             F.abs(c.b - c.n * p) > DIFFERENCE * F.sqrt(c.n * p * (1 - p)) + 0.5, (c.b + SMOOTHING * p) / (c.n + SMOOTHING)
         ).otherwise(p),
     )
@@ -100,7 +103,8 @@ def judge(pages: DataFrame, rules: Sequence[Rule]) -> DataFrame:
     """Every page's ``host``, ``path``, the ``rule`` that fits it best and the ``verdict``.
 
     Of rules that fit, the longest wins. Without one the page is blocked if its template's
-    ``purity`` is at least ``REJECTED``, else allowed; ``purity`` is null under a rule.
+    ``purity`` is at least ``REJECTED``, else allowed, as are all pages of a template without
+    any labelled page; ``purity`` is null under a rule.
     Repeated rows are judged each; other columns are ignored.
     """
     host, path = host_and_path(F.col("url"))

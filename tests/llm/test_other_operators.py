@@ -10,7 +10,7 @@ from pyspark.sql import functions as F
 
 from barwatch.llm import languages, leaks, licenses, paragraph_trees, shards, toxicity
 from barwatch.llm.queries import URL_RULES
-from barwatch.llm.url_templates import judge
+from barwatch.llm.url_templates import Rule, judge
 
 LONG = "alpha beta gamma delta. " * 5000
 
@@ -78,11 +78,19 @@ def test_urls_follow_rules_then_templates(spark):
     }
     rows = [(k, u, "x") for k, u in enumerate(urls)]
     rows += [(100 + k, f"http://bad.net/{'es' if k % 2 else 'fr'}/{k}", "x") for k in range(60)]
-    rows += [(200 + k, f"http://fine{k}.com/a/{k}", "x") for k in range(60)] + [(300, "http://bad.net/de/7", "x")]
+    rows += [(200 + k, f"http://fine{k}.com/a/{k}", "x") for k in range(60)] + [(300, "http://bad.net/de/7", "x")]  # no label
     got = {r["page_id"]: r for r in judge(spark.createDataFrame(rows, "page_id long, url string, purity string"), URL_RULES).collect()}
     assert len(got) == len(rows)
     assert [tuple(got[k][c] for c in ("host", "path", "rule", "verdict")) for k in range(5)] == list(urls.values())
-    assert got[300]["rule"] is None and got[300]["verdict"] == "block"
+    assert got[300]["rule"] is None and got[300]["verdict"] == "allow"
+    assert {got[k]["verdict"] for k in range(100, 160)} == {"block"}
+
+
+def test_urls_share_the_verdict_of_their_template(spark):
+    rows = [(k, f"http://shop.org/p1{k}/x") for k in range(60)] + [(100, "http://shop.org/p2/x"), (101, "http://shop.org/about/x")]
+    pages = spark.createDataFrame(rows, "page_id long, url string")
+    got = {r["page_id"]: r["verdict"] for r in judge(pages, [Rule.of("block", "shop.org/p1")]).collect()}
+    assert got[100] == "block" and got[101] == "allow"
 
 
 def test_paragraph_trees_follow_ids(docs):
