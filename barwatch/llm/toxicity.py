@@ -20,9 +20,8 @@ from barwatch.llm.frequencies import bucket_of
 from barwatch.llm.words import Words, mix, slices, text_bytes, text_slices, words_of
 
 TERMS = 1 << 18
-#: The classifier is fitted on about this many labelled documents at most, of this many characters each.
+#: The classifier is fitted on about this many labelled documents at most.
 TRAINING_DOCUMENTS = 8000
-TRAINING_CHARACTERS = 1 << 16
 #: A word counts if this share of the training documents has it, and three of them.
 LEAST_SHARE = 1 / 150
 LEAST_WEIGHT = 0.3
@@ -79,48 +78,60 @@ def _log_clean(odds: np.ndarray) -> np.ndarray:
 def learn(labelled: DataFrame) -> ToxicityModel:
     """Fit on ``text`` and ``toxic`` (0 or 1); rows without either are ignored.
 
-    Of more than ``TRAINING_DOCUMENTS`` rows a hash sample is used.
+    Whole texts are read, but only the distinct known words of their distinct sentences are
+    gathered.
     """
-    known = labelled.filter("toxic is not null and text is not null")
+    rows = labelled.filter("toxic is not null and text is not null").select(F.col("toxic").cast("int"), "text")
+
+    def count(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        found = np.zeros(TERMS + 1, np.int64)  # the last one counts the texts with words
+        for batch in slices(batches):
+            words = words_of(batch.column(1))
+            seen = np.unique(words.owner() * TERMS + bucket_of(words.hashes, TERMS))
+            found[:-1] += np.bincount(seen % TERMS, minlength=TERMS)
+            found[-1] += np.count_nonzero(np.diff(words.first))
+        some = np.flatnonzero(found)
+        yield pa.RecordBatch.from_arrays([pa.array(some), pa.array(found[some])], ["term", "documents"])
+
+    counted = rows.mapInArrow(count, "term long, documents long").groupBy("term")
+    counts = counted.agg(F.sum("documents").alias("documents")).toArrow()
+    in_documents = np.zeros(TERMS + 1, np.int64)
+    in_documents[counts["term"].to_numpy()] = counts["documents"].to_numpy()
+    if not in_documents[-1]:
+        return ToxicityModel(np.zeros(TERMS, np.float32), -20.0)
+    known = in_documents[:-1] >= max(3, in_documents[-1] * LEAST_SHARE)
+    sent = labelled.sparkSession.sparkContext.broadcast(known)
 
     def read(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in slices(batches):
             texts = batch.column(1)
             words = words_of(texts)
-            terms = bucket_of(words.hashes, TERMS).astype(np.int32)
-            flags = np.zeros(len(terms), bool)
-            flags[_sentences(text_bytes(texts)[0], words)] = True
-            bounds = words.first.astype(np.int32)
-            lists = [pa.ListArray.from_arrays(bounds, pa.array(x)) for x in (terms, flags)]
-            yield pa.RecordBatch.from_arrays([batch.column(0), *lists], ["toxic", "terms", "begins"])
-
-    rows = known.select(F.col("toxic").cast("int"), F.left("text", F.lit(TRAINING_CHARACTERS)).alias("text")).mapInArrow(
-        read, "toxic int, terms array<int>, begins array<boolean>"
-    )
-    table = rows.filter("size(terms) > 0").toArrow()
+            starts = _sentences(text_bytes(texts)[0], words)
+            sentence, term, kept = _parts(bucket_of(words.hashes, TERMS), starts, words.first[:-1], sent.value)
+            inside = np.isin(sentence, kept)
+            sizes = np.bincount(sentence[inside], minlength=len(starts))[kept]
+            sentences = np.searchsorted(starts[kept], words.first)
+            bounds = np.concatenate([[0], np.cumsum(sizes)])[sentences]
+            lists = [
+                pa.ListArray.from_arrays(b.astype(np.int32), pa.array(x.astype(np.int32)))
+                for b, x in ((bounds, term[inside]), (sentences, sizes))
+            ]
+            yield pa.RecordBatch.from_arrays([batch.column(0), *lists], ["toxic", "terms", "sizes"])
+
+    table = rows.mapInArrow(read, "toxic int, terms array<int>, sizes array<int>").filter("size(sizes) > 0").toArrow()
     toxic = table["toxic"].to_numpy() > 0
-    if not len(toxic):
-        return ToxicityModel(np.zeros(TERMS, np.float32), -20.0)
-    terms = table["terms"].combine_chunks().flatten().to_numpy()
-    starts = np.flatnonzero(table["begins"].combine_chunks().flatten().to_numpy(False))
-    size = table["terms"].combine_chunks().value_lengths().to_numpy().astype(np.int64)
-    first = np.cumsum(size) - size
-    owner = np.repeat(np.arange(len(size)), size)
-    in_documents = np.bincount(np.unique(owner * TERMS + terms) % TERMS, minlength=TERMS)
-    known = in_documents >= max(3, len(toxic) * LEAST_SHARE)
-    sentence, terms, kept = _parts(terms, starts, first, known)
-    number = np.full(len(starts), -1)
-    number[kept] = np.arange(len(kept))
-    inside = number[sentence] >= 0
-    sentence, (names, terms) = number[sentence[inside]], np.unique(terms[inside], return_inverse=True)
-    first_sentence = np.searchsorted(starts[kept], first)
-    sentences = np.diff(np.append(first_sentence, len(kept)))
+    sizes = table["sizes"].combine_chunks()
+    sentences = sizes.value_lengths().to_numpy().astype(np.int64)
+    first_sentence = np.cumsum(sentences) - sentences
+    kept = int(sentences.sum())
+    sentence = np.repeat(np.arange(kept), sizes.flatten().to_numpy())
+    names, terms = np.unique(table["terms"].combine_chunks().flatten().to_numpy(), return_inverse=True)
 
     weights = np.zeros(len(names) + 1)
     weights[-1] = np.log(max(toxic.mean(), 1e-3) / max(sentences.mean(), 1))
     speed, force = np.zeros_like(weights), np.zeros_like(weights)
     for step in range(1, STEPS + 1):
-        odds = weights[-1] + np.bincount(sentence, weights[terms], len(kept))
+        odds = weights[-1] + np.bincount(sentence, weights[terms], kept)
         clean = np.add.reduceat(_log_clean(odds), first_sentence)
         pull = np.where(toxic, np.exp(clean) / np.maximum(-np.expm1(clean), 1e-9), -1.0)
         part = np.repeat(pull, sentences) / (1 + np.exp(-odds))

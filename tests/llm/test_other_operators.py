@@ -68,6 +68,16 @@ def test_toxic_sentences_are_located(spark, docs):
     assert docs.select(toxicity.score(docs, toxicity.learn(docs.limit(0).withColumn("toxic", F.lit(1))))).count() == 8
 
 
+def test_late_sentences_of_long_texts_are_learned(spark):
+    """Made-up texts whose offending sentence stands behind many clean ones."""
+    clean = "the day was long. we went home. it rained a lot. " * 1500
+    rows = [(clean + (" you zork fool." if k % 4 == 0 else f" fine {k}."), int(k % 4 == 0)) for k in range(80)]
+    model = toxicity.learn(spark.createDataFrame(rows, "text string, toxic int"))
+    asked = spark.createDataFrame([(1, "It rained. We went home."), (2, "A zork fool!")], "doc_id long, text string")
+    got = {r["doc_id"]: r["s"] for r in asked.select("doc_id", toxicity.score(asked, model).alias("s")).collect()}
+    assert got[1] < 0.3 <= got[2]
+
+
 def test_urls_follow_rules_then_templates(spark):
     urls = {
         "http://A.example.COM/en/1?x": ("a.example.com", "/en/1", "example.com/en/", "block"),
