@@ -4,7 +4,7 @@ A text is its set of five-word shingles, each weighted by how often it occurs th
 its inverse document frequency over all documents. Improved consistent weighted sampling
 draws a shingle and a quantised weight so that two texts draw the same with a probability
 equal to their weighted Jaccard similarity. Draws are banded; texts that share a band are
-compared exactly with the best connected text of that band, and those unlike it with each other.
+compared exactly with the best connected text of that band, and those unlike it with all others.
 
 Equal texts are one item from the start, so a group of copies costs one row.
 """
@@ -92,14 +92,14 @@ def similarity(a: tuple[np.ndarray, np.ndarray], b: tuple[np.ndarray, np.ndarray
 
 
 def similarities(
-    shingles: np.ndarray, weights: np.ndarray, first: np.ndarray
+    shingles: np.ndarray, weights: np.ndarray, first: np.ndarray, asked: np.ndarray
 ) -> Iterator[tuple[int, np.ndarray]]:
-    """For each text its number and its ``similarity`` to every text; all have shingles."""
+    """For each of the texts ``asked`` its number and its ``similarity`` to every text; all have shingles."""
     distinct, number = np.unique(shingles, return_inverse=True)
     weights = weights.astype(np.float64)
     total = np.add.reduceat(weights, first[:-1])
     own = np.zeros(len(distinct))
-    for at in range(len(total)):
+    for at in asked.tolist():
         mine = slice(first[at], first[at + 1])
         own[number[mine]] = weights[mine]
         both = np.add.reduceat(np.minimum(own[number], weights), first[:-1])
@@ -145,7 +145,7 @@ def near_links(docs: DataFrame) -> DataFrame:
 
     In every band a text is compared with the one that shares most bands with others: the
     original, where copies vary it. A large group of copies so costs one comparison each. All
-    texts of the band that are unlike it are compared with each other, in blocks.
+    texts of the band that are unlike it are compared with all others of the band, in blocks.
     """
     spark = docs.sparkSession
     ensure_checkpoint_dir(spark)
@@ -179,24 +179,28 @@ def near_links(docs: DataFrame) -> DataFrame:
         .filter(F.col("similarity") >= SIMILARITY)
         .checkpoint()
     )
-    unlike = led.join(to_leaders.select(F.col("a").alias("key"), "b"), ["key", "b"], "left_anti")
-    return to_leaders.union(_links_within(unlike.select("band", "key", "size").checkpoint(), texts, idf)).distinct()
+    alike = to_leaders.select(F.col("a").alias("key"), "b")
+    unlike = led.join(alike, ["key", "b"], "left_anti").select("band", "key", "size").checkpoint()
+    copies = led.join(alike, ["key", "b"], "left_semi").select("band", "key", "size")
+    return to_leaders.union(_links_within(unlike, texts, idf, copies)).distinct()
 
 
-def _links_within(open_: DataFrame, texts: DataFrame, idf) -> DataFrame:
+def _links_within(open_: DataFrame, texts: DataFrame, idf, copies: DataFrame | None = None) -> DataFrame:
     """Links between all texts that share a band in ``open_`` (``band``, ``key``, ``size``).
 
-    A band's texts are dealt into blocks, and every two blocks meet in one group of bounded
-    size. A text so travels once for each block of its band, not for each partner.
+    With ``copies``, of the same columns, also those between a text of ``open_`` and one of
+    ``copies``. A band's texts are dealt into blocks, and every two blocks meet in one group
+    of bounded size. A text so travels once for each block of its band, not for each partner.
     """
 
     def compare(table: pa.Table) -> pa.Table:
         table = table.combine_chunks()
         shingles, weights, first = weighted_shingles(table["text"].combine_chunks(), idf.value)
         block, keys = table["block"].to_numpy(), table["key"].to_numpy()
-        one_block = table["low"][0] == table["high"][0]
+        one_block = table["low"][0].as_py() == table["high"][0].as_py()
+        asked = np.flatnonzero(one_block | (block < block.max()))
         a, b, alike = [], [], []
-        for at, others in similarities(shingles, weights, first):
+        for at, others in similarities(shingles, weights, first, asked):
             partner = np.arange(len(keys)) > at if one_block else block > block[at]
             near = np.flatnonzero(partner & (others >= SIMILARITY))
             a.extend([keys[at]] * len(near))
@@ -206,12 +210,23 @@ def _links_within(open_: DataFrame, texts: DataFrame, idf) -> DataFrame:
         return pa.Table.from_arrays(columns, ["a", "b", "similarity"])
 
     share = F.greatest(F.count("*") / BLOCK_TEXTS, F.sum("size") / BLOCK_SHINGLES)
-    blocks = open_.groupBy("band").agg(F.count("*").alias("texts"), F.ceil(share).alias("blocks")).filter("texts > 1")
+    blocks = open_.groupBy("band").agg(F.count("*").alias("texts"), F.ceil(share).alias("blocks"))
     dealt = open_.join(blocks, "band").withColumn("block", F.expr("pmod(xxhash64(key), blocks)"))
-    meeting = dealt.select("band", "key", "block", F.explode(F.expr("sequence(0L, blocks - 1)")).alias("other"))
+    meeting = dealt.filter("texts > 1").select(
+        "band", "key", "block", F.explode(F.expr("sequence(0L, blocks - 1)")).alias("other")
+    )
     cells = meeting.select(
         "band", "key", "block", F.least("block", "other").alias("low"), F.greatest("block", "other").alias("high")
     )
+    if copies is not None:
+        # Blocks of copies count from -1 down. They meet those of ``open_``, not each other.
+        beside = copies.join(blocks.select("band", "blocks"), "band")
+        counts = beside.groupBy("band").agg(F.ceil(share).alias("beside"))
+        beside = beside.join(counts, "band").withColumn("block", F.expr("-1 - pmod(xxhash64(key), beside)"))
+        every = F.explode(F.expr("sequence(0L, blocks - 1)")).alias("high")
+        cells = cells.union(beside.select("band", "key", "block", F.col("block").alias("low"), every))
+        every = F.explode(F.expr("sequence(-beside, -1L)")).alias("low")
+        cells = cells.union(dealt.join(counts, "band").select("band", "key", "block", every, F.col("block").alias("high")))
     met = cells.join(texts, "key").groupBy("band", "low", "high")
     return met.applyInArrow(compare, "a string, b string, similarity double").checkpoint()
 
