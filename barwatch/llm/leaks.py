@@ -137,18 +137,26 @@ def common_subsequence(item: np.ndarray, words: np.ndarray) -> int:
 
 
 def _anchors(lists: list[np.ndarray], weights: np.ndarray) -> Anchors:
-    """A copy may lack some words, so its set has as many more than it needs.
+    """A stretch may lack some of an item's words, so a set has as many more than it needs.
 
-    An answer lacks none, so its rarest word suffices; the others are often frequent.
+    A paraphrase has all words of the answer, so the rarest of them suffices. Where that one
+    is frequent, words of the whole item serve instead.
     """
     words, sets, need = [np.zeros(0, np.uint64)], [np.zeros(0, np.int64)], []
+
+    def rarest(part: np.ndarray, share: float, most: int) -> tuple[float, int, np.ndarray]:
+        lacking = int((1 - share) * len(part) + 1e-9)
+        needed = min(most, len(part) - lacking)
+        weight = weights[bucket_of(mix(part), BUCKETS)]
+        chosen = np.argsort(-weight, kind="stable")[: lacking + needed]
+        return float(weight[chosen].min(initial=np.inf)), needed, np.unique(part[chosen])
+
     for item in lists:
-        answer = item[-ANSWER_WORDS:]
-        for part, lacking, most in ((item, int((1 - COPY) * len(item) + 1e-9), ANCHORS), (answer, 0, 1)):
-            need.append(min(most, len(part) - lacking))
-            rarest = np.argsort(-weights[bucket_of(mix(part), BUCKETS)], kind="stable")[: lacking + need[-1]]
-            words.append(np.unique(part[rarest]))
-            sets.append(np.full(len(words[-1]), len(need) - 1))
+        copy, answer = rarest(item, COPY, ANCHORS), rarest(item[-ANSWER_WORDS:], 1, 1)
+        for _, needed, own in (copy, max(answer, rarest(item, PARAPHRASE, ANCHORS), key=lambda x: x[0])):
+            need.append(needed)
+            words.append(own)
+            sets.append(np.full(len(own), len(need) - 1))
     joined = np.concatenate(words)
     order = np.argsort(joined, kind="stable")
     hint = np.zeros(BUCKETS, bool)
@@ -188,7 +196,8 @@ def _index(benchmark: pa.Table, basis: np.ndarray, weights: np.ndarray) -> Items
 def _densest(words: np.ndarray, item: np.ndarray, at: int) -> tuple[int, int, int]:
     """Where the run of twice the item's length stands that has most of its words, and how many."""
     length = min(len(words), 2 * len(item))
-    within = np.concatenate([[0], np.cumsum(np.isin(words, item))])
+    own = np.sort(item)
+    within = np.concatenate([[0], np.cumsum(own[np.minimum(np.searchsorted(own, words), len(own) - 1)] == words)])
     held = within[length:] - within[: len(within) - length]
     start = int(np.argmax(held))
     return at + start, at + start + length, int(held[start])
