@@ -8,13 +8,14 @@ articles per symbol.
 
 from __future__ import annotations
 
+import datetime as dt
 import json
 from collections.abc import Sequence
 
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
-from barwatch.functions.dates import utc_date
+from barwatch.functions.dates import utc_date, utc_midnight
 from barwatch.functions.text import first_non_empty, is_blank, strip_trailing_marks
 from barwatch.functions.timeparse import parse_publication_time
 from barwatch.settings import DEFAULT, Settings
@@ -34,10 +35,13 @@ def distinct_rows(news: DataFrame) -> DataFrame:
 def latest_fetch(news: DataFrame, settings: Settings = DEFAULT, keys: Sequence[str] = ("symbol",)) -> DataFrame:
     """Each symbol's most recent response (largest fetched_at, then fetch_id), capped.
 
+    With a run date in ``settings``, responses fetched after that UTC day are unknown.
     The choice is one aggregate per symbol; the articles are then picked with a
     semi-join on the chosen fetch ids, so a symbol with a large share of the
     articles never lands whole in one task.
     """
+    if settings.run_date is not None:
+        news = news.filter(F.col("fetched_at") < utc_midnight(F.lit(settings.run_date + dt.timedelta(days=1))))
     chosen = news.groupBy(*keys).agg(F.max(F.struct("fetched_at", "fetch_id")).alias("m")).select(
         *keys, F.col("m.fetch_id").alias("fetch_id")
     )
@@ -232,14 +236,15 @@ def member_news_sentences(members: DataFrame, summary: DataFrame) -> DataFrame:
     return m.select("symbol", F.coalesce(F.col("news_sentence"), F.lit(NO_NEWS_SENTENCE)).alias("news_sentence"))
 
 
+def dated_articles(news: DataFrame) -> DataFrame:
+    """Every distinct article with its UTC publication day; undated articles are left out."""
+    articles = with_published_ts(news.select("symbol", *ARTICLE_CONTENT_COLUMNS).distinct())
+    return articles.withColumn("pub_date", utc_date(F.col("published_ts"))).filter(F.col("pub_date").isNotNull())
+
+
 def daily_sentiment(news: DataFrame, terms: Sequence[tuple[str, int]]) -> DataFrame:
     """News volume and sentiment per symbol and UTC publication day, each article once."""
-    cols = ["symbol", *ARTICLE_CONTENT_COLUMNS]
-    articles = news.select(*cols).distinct()
-    scored = with_published_ts(with_sentiment(articles, terms))
-    dated = scored.withColumn("pub_date", utc_date(F.col("published_ts"))).filter(
-        F.col("pub_date").isNotNull()
-    )
+    dated = with_sentiment(dated_articles(news), terms)
     s = F.col("sentiment")
     return dated.groupBy("symbol", "pub_date").agg(
         F.count(F.lit(1)).alias("n_articles"),

@@ -35,7 +35,7 @@ def signals_with_news(spark: SparkSession, data_dir: str, settings: Settings = D
     return briefs.signals_with_articles(rows, news.latest_fetch(inputs.news_articles, settings))
 
 
-def _latest_news_of(inputs: Inputs, shown: DataFrame, settings: Settings) -> DataFrame:
+def latest_news_of(inputs: Inputs, shown: DataFrame, settings: Settings) -> DataFrame:
     """The latest response of the screened symbols, at most ``top_n``, and of no others."""
     symbols = F.broadcast(shown.select("symbol"))
     return news.latest_fetch(inputs.news_articles.join(symbols, "symbol", "left_semi"), settings)
@@ -45,7 +45,7 @@ def symbol_summary_briefs(spark: SparkSession, data_dir: str, settings: Settings
     """The markdown brief of each symbol on the latest day's screen."""
     inputs = Inputs(spark, data_dir)
     shown = screen.daily_screen(ranked_signals_for(inputs, settings.run_date or inputs.latest_date, settings), settings)
-    latest = _latest_news_of(inputs, shown, settings)
+    latest = latest_news_of(inputs, shown, settings)
     summary = news.news_summary(latest, inputs.lexicon_terms, settings)
     return briefs.briefs(shown, summary)
 
@@ -77,7 +77,7 @@ def fetch_as_of_day(news_rows: DataFrame, keys: DataFrame) -> DataFrame:
 def briefs_backfill(spark: SparkSession, data_dir: str, settings: Settings = DEFAULT) -> DataFrame:
     """Markdown briefs of every past day's screen, with the news known by the end of that day."""
     inputs = Inputs(spark, data_dir)
-    all_rows = signals.all_dates_signals(inputs.member_bars, settings)
+    all_rows = signals.all_dates_signals(inputs.member_bars, settings.over_all_dates())
     # At most top_n rows per day, read twice below: checkpointed so the windows run once.
     ensure_checkpoint_dir(spark)
     shown = screen.daily_screen_by_date(all_rows, settings).checkpoint(eager=True)
@@ -99,7 +99,7 @@ def export_bundles(spark: SparkSession, data_dir: str, settings: Settings = DEFA
     """The plain-text export bundle of each symbol on the latest day's screen."""
     inputs = Inputs(spark, data_dir)
     shown = screen.daily_screen(ranked_signals_for(inputs, settings.run_date or inputs.latest_date, settings), settings)
-    blocks = briefs.article_blocks(_latest_news_of(inputs, shown, settings), settings)
+    blocks = briefs.article_blocks(latest_news_of(inputs, shown, settings), settings)
     return briefs.export_bundles(shown, blocks)
 
 
@@ -111,7 +111,7 @@ def brief_files(spark: SparkSession, data_dir: str, settings: Settings = DEFAULT
     """
     inputs = Inputs(spark, data_dir)
     shown = screen.daily_screen(ranked_signals_for(inputs, settings.run_date or inputs.latest_date, settings), settings)
-    latest = _latest_news_of(inputs, shown, settings)
+    latest = latest_news_of(inputs, shown, settings)
     summary = news.news_summary(latest, inputs.lexicon_terms, settings)
     brief_rows = briefs.briefs(shown, summary)
     bundles = briefs.export_bundles(shown, briefs.article_blocks(latest, settings))

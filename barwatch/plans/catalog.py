@@ -6,7 +6,7 @@ from collections.abc import Callable
 
 from pyspark.sql import DataFrame, SparkSession
 
-from barwatch.plans import briefs, news, prices, refresh, screens, signals
+from barwatch.plans import analysis, briefs, news, prices, refresh, screens, signals, studies
 from barwatch.streaming import price_refresh, signals_stream
 
 Job = Callable[[SparkSession, str], DataFrame]
@@ -25,11 +25,13 @@ def jobs() -> dict[str, Job]:
         "brief_files": briefs.brief_files,
         "briefs_backfill": briefs.briefs_backfill,
         "bronze_prices_all_days": refresh.bronze_prices_all_days,
+        "configured_signals": studies.configured_signals,
         "cross_events": screens.cross_events,
         "daily_news_sentiment": news.daily_news_sentiment,
         "daily_screen": screens.daily_screen,
         "daily_screen_all_dates": screens.daily_screen_all_dates,
         "event_days": screens.event_days,
+        "event_study": studies.event_study,
         "export_bundles": briefs.export_bundles,
         "flag_phrases": screens.flag_phrases,
         "full_refresh": refresh.full_refresh,
@@ -37,6 +39,8 @@ def jobs() -> dict[str, Job]:
         "ingest_tally": refresh.ingest_tally,
         "latest_universe_snapshot": refresh.latest_universe_snapshot,
         "market_breadth": screens.market_breadth,
+        "market_relative_moves": studies.market_relative_moves,
+        "move_catalysts": studies.move_catalysts,
         "move_size_label": screens.move_size_label,
         "news_article_fields": news.news_article_fields,
         "news_dedup": news.news_dedup,
@@ -49,9 +53,11 @@ def jobs() -> dict[str, Job]:
         "price_history_open_ended": prices.price_history_open_ended,
         "price_ingest": refresh.price_ingest,
         "price_ingest_rejects": refresh.price_ingest_rejects,
+        "price_quality_audit": studies.price_quality_audit,
         "price_refresh_stream": price_refresh.price_refresh_stream,
         "publication_time_parse": news.publication_time_parse,
         "restatement_audit": prices.restatement_audit,
+        "run_date_analysis": analysis.run_date_analysis,
         "run_date_resolve": signals.run_date_resolve,
         "scan_top10": screens.scan_top10,
         "screen_backfill_top": screens.screen_backfill_top,

@@ -3,11 +3,20 @@
 from __future__ import annotations
 
 from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import functions as F
+from pyspark.sql.types import DateType, StructField, StructType
 
+from barwatch.functions.dates import utc_date
 from barwatch.operators import news
 from barwatch.plans.inputs import Inputs
 from barwatch.settings import DEFAULT, Settings
-from barwatch.sources.schemas import ARTICLE_CONTENT_COLUMNS
+from barwatch.sources.news_payloads import articles_from_responses
+from barwatch.sources.schemas import ARTICLE_CONTENT_COLUMNS, NEWS_ARTICLES
+from barwatch.storage import table_exists, table_location
+
+BRONZE_NEWS = "bronze_news"
+RESPONSE_KEY = ["fetch_id", "symbol", "fetched_at"]
+LANDED_NEWS = StructType([*NEWS_ARTICLES.fields, StructField("fetch_day", DateType(), True)])
 
 
 def news_latest_fetch(spark: SparkSession, data_dir: str, settings: Settings = DEFAULT) -> DataFrame:
@@ -79,3 +88,32 @@ def daily_news_sentiment(spark: SparkSession, data_dir: str) -> DataFrame:
 def news_dedup(spark: SparkSession, data_dir: str) -> DataFrame:
     """Articles repeated across fetches collapsed into one row each."""
     return news.deduplicated_articles(Inputs(spark, data_dir).news_articles)
+
+
+def land_news(spark: SparkSession, data_dir: str, responses: DataFrame) -> DataFrame:
+    """Land raw news responses in the stored news table; returns their stored articles.
+
+    ``responses`` holds ``fetch_id``, ``symbol``, ``fetched_at`` and ``body``. A response never
+    changes once fetched, so only those that the table lacks are added, to the partition of
+    their UTC day, and a rerun adds nothing. Each response is written whole by one task: after
+    an interrupted run, the next one adds just the missing ones.
+    """
+    path = table_location(spark, data_dir, BRONZE_NEWS)
+    asked = responses.dropDuplicates(RESPONSE_KEY).withColumn("fetch_day", utc_date(F.col("fetched_at")))
+    span = asked.agg(F.min("fetch_day").alias("first"), F.max("fetch_day").alias("last")).first()
+
+    def landed() -> DataFrame:
+        # The days are literals, so other partitions are not even listed.
+        stored = spark.read.schema(LANDED_NEWS).parquet(path)
+        return stored.filter(F.col("fetch_day").between(F.lit(span["first"]), F.lit(span["last"])))
+
+    missing = asked
+    if table_exists(spark, path):
+        missing = asked.join(landed().select(*RESPONSE_KEY).distinct(), RESPONSE_KEY, "left_anti")
+    # Responses of one day meet first, in tasks of even size, so that a day gets few files.
+    gathered = missing.hint("rebalance", "fetch_day")
+    articles = articles_from_responses(gathered).withColumn("fetch_day", utc_date(F.col("fetched_at")))
+    articles.write.mode("append").partitionBy("fetch_day").parquet(path)
+    if not table_exists(spark, path):
+        return spark.createDataFrame([], NEWS_ARTICLES)
+    return landed().join(asked.select(*RESPONSE_KEY), RESPONSE_KEY, "left_semi").select(*NEWS_ARTICLES.names)

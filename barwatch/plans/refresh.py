@@ -19,7 +19,7 @@ from barwatch.sources.schemas import (
     BRONZE_UNIVERSE as BRONZE_UNIVERSE_SCHEMA,
     SILVER_PRICE_COLUMNS,
 )
-from barwatch.storage import ensure_checkpoint_dir, replace_day, replace_partition, replace_table, table_location
+from barwatch.storage import ensure_checkpoint_dir, replace_day, replace_partition, replace_table, store_version, table_location
 
 BRONZE_UNIVERSE = "bronze_universe"
 BRONZE_PRICES = "bronze_prices"
@@ -168,9 +168,7 @@ def silver_price_build(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def _store_silver(spark: SparkSession, data_dir: str, rows: DataFrame, name: str) -> DataFrame:
-    path = table_location(spark, data_dir, name)
-    replace_table(rows, path)
-    stored = spark.read.parquet(path)
+    stored = store_version(rows, table_location(spark, data_dir, name))
     replace_table(stored, table_location(spark, data_dir, f"{EXPORTS}/{name}"))
     return stored
 

@@ -17,7 +17,7 @@ def _latest(inputs: Inputs, settings: Settings) -> DataFrame:
 
 
 def _all_dates(inputs: Inputs, settings: Settings) -> DataFrame:
-    return signals.all_dates_signals(inputs.member_bars, settings)
+    return signals.all_dates_signals(inputs.member_bars, settings.over_all_dates())
 
 
 def daily_screen(spark: SparkSession, data_dir: str, settings: Settings = DEFAULT) -> DataFrame:
@@ -95,10 +95,14 @@ def screened_histories(spark: SparkSession, data_dir: str, settings: Settings =
     The screen holds at most ``top_n`` symbols, so it is broadcast to the bar scan.
     """
     inputs = Inputs(spark, data_dir)
-    run_date = settings.run_date or inputs.latest_date
-    shown = screen.daily_screen(_latest(inputs, settings), settings).select("symbol")
+    return histories_of(inputs, screen.daily_screen(_latest(inputs, settings), settings), settings)
+
+
+def histories_of(inputs: Inputs, shown: DataFrame, settings: Settings) -> DataFrame:
+    """The year of clean bars up to the run date of each screened symbol."""
     # Before the landings are reconciled, so that only the screened symbols' bars are shuffled.
-    landed = prices.typed_bronze(inputs.price_bars).join(F.broadcast(shown), "symbol", "left_semi")
+    landed = prices.typed_bronze(inputs.price_bars).join(F.broadcast(shown.select("symbol")), "symbol", "left_semi")
+    run_date = settings.run_date or inputs.latest_date
     window = prices.history_window(prices.silver_prices(landed), run_date, settings.history_days)
     return window.select("symbol", "date", "close", "volume")
 

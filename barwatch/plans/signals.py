@@ -42,7 +42,7 @@ def signals_for_date(
 def signals_legacy_cross(spark: SparkSession, data_dir: str, settings: Settings = DEFAULT) -> DataFrame:
     """The latest-day scan with the previous-bar comparison nulled, so crosses never fire."""
     inputs = Inputs(spark, data_dir)
-    return ranked_signals_for(inputs, inputs.latest_date, settings, legacy_cross=True)
+    return ranked_signals_for(inputs, settings.run_date or inputs.latest_date, settings, legacy_cross=True)
 
 
 def signals_legacy_universe(spark: SparkSession, data_dir: str, settings: Settings = DEFAULT) -> DataFrame:
@@ -52,7 +52,7 @@ def signals_legacy_universe(spark: SparkSession, data_dir: str, settings: Settin
     repeated rows. One row per symbol survives, the highest score.
     """
     inputs = Inputs(spark, data_dir)
-    run_date = inputs.latest_date
+    run_date = settings.run_date or inputs.latest_date
     rows = universe.silver_universe_all_rows(inputs.universe_snapshots).select("symbol")
     # No frame reaches behind a symbol's last bars, so only these are repeated.
     bars = inputs.silver_prices.filter(F.col("date") <= F.lit(run_date))
@@ -65,16 +65,16 @@ def signals_legacy_universe(spark: SparkSession, data_dir: str, settings: Settin
 
 def signals_all_dates(spark: SparkSession, data_dir: str, settings: Settings = DEFAULT) -> DataFrame:
     """The full signal row of every clean bar of every member symbol."""
-    return signals.all_dates_signals(Inputs(spark, data_dir).member_bars, settings)
+    return signals.all_dates_signals(Inputs(spark, data_dir).member_bars, settings.over_all_dates())
 
 
 def signals_daily_append(spark: SparkSession, data_dir: str, settings: Settings = DEFAULT) -> DataFrame:
-    """Store the latest day's ranked rows as that run date's partition of the signals table.
+    """Store one day's ranked rows, by default the latest day's, as that run date's partition of the signals table.
 
     A rerun for the same date replaces exactly that partition; other dates stay.
     """
     inputs = Inputs(spark, data_dir)
-    run_date = inputs.latest_date
+    run_date = settings.run_date or inputs.latest_date
     rows = ranked_signals_for(inputs, run_date, settings)
     path = table_location(spark, data_dir, "signals")
     replace_partition(rows, path, "run_date")

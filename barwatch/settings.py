@@ -19,6 +19,13 @@ class Settings:
     # Flag thresholds: |z| of the close and relative volume.
     min_abs_ret_z: float = 2.0
     min_rvol: float = 2.0
+    # Further signals: opening gap in mean true ranges, z-scores of volume and of the news
+    # count, and the share of the day's other symbols that must rank below (or at most may).
+    min_gap_atr: float = 1.5
+    min_vol_spike_z: float = 2.0
+    min_news_z: float = 2.0
+    rs_top: float = 0.9
+    rs_bottom: float = 0.1
     # Daily screen: minimum score and number of rows shown.
     min_score: float = 2.0
     top_n: int = 50
@@ -40,5 +47,11 @@ class Settings:
     # Hash buckets used to co-locate incremental rewrites by symbol.
     symbol_buckets: int = 64
 
+    def over_all_dates(self) -> Settings:
+        """These settings, for a job that covers every trading day: a chosen one is an error."""
+        if self.run_date is not None:
+            raise ValueError("this job covers every trading day and takes no run date")
+        return self
+
 
 DEFAULT = Settings()

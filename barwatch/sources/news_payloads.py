@@ -2,8 +2,8 @@
 
 A news response body is JSON: a bare list of article objects, or an object whose
 ``items`` key holds that list; a null or unparsable body, or any other shape,
-holds no article. Articles keep their position in the response, and the
-response's limit (the vendor applies it) is enforced again on ``pos``.
+holds no article. Articles keep their position in the response, and
+all of them are read, however many the vendor sent.
 """
 
 from __future__ import annotations
@@ -11,8 +11,6 @@ from __future__ import annotations
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from barwatch.settings import DEFAULT, Settings
-
 ARTICLE_KEYS = [
     "title", "text", "url", "image", "publishedDate", "published_at", "site", "source",
 ]
@@ -26,7 +24,7 @@ def article_list(body: Column) -> Column:
     return F.coalesce(listed, enveloped, F.array().cast("array<variant>"))
 
 
-def articles_from_responses(responses: DataFrame, settings: Settings = DEFAULT) -> DataFrame:
+def articles_from_responses(responses: DataFrame) -> DataFrame:
     """One row per article of every response, in the shape of the ``news_articles`` table.
 
     ``responses`` carries ``fetch_id``, ``symbol``, ``fetched_at`` and ``body``.
@@ -34,7 +32,7 @@ def articles_from_responses(responses: DataFrame, settings: Settings = DEFAULT)
     """
     exploded = responses.select(
         "fetch_id", "symbol", "fetched_at", F.posexplode(article_list(F.col("body"))).alias("pos", "a")
-    ).filter(F.col("pos") < F.lit(settings.news_limit))
+    )
     return exploded.select(
         "fetch_id",
         "symbol",

@@ -9,7 +9,7 @@ from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.types import StructType
 
-from barwatch.storage import checkpoint_root, store_root
+from barwatch.storage import checkpoint_root, store_root, table_exists
 
 
 def file_stream(spark: SparkSession, path: str, schema: StructType, files_per_batch: int = 1000) -> DataFrame:
@@ -51,15 +51,6 @@ def stream_checkpoint(spark: SparkSession, data_dir: str, name: str) -> str:
     return f"{checkpoint_root(spark)}/barwatch/{name}/{generation}"
 
 
-def table_exists(spark: SparkSession, path: str) -> bool:
-    jvm = spark.sparkContext._jvm
-    hadoop_path = jvm.org.apache.hadoop.fs.Path(path)
-    fs = hadoop_path.getFileSystem(spark.sparkContext._jsc.hadoopConfiguration())
-    return fs.exists(jvm.org.apache.hadoop.fs.Path(path + "/_SUCCESS")) or (
-        fs.exists(hadoop_path) and len(fs.listStatus(hadoop_path)) > 0
-    )
-
-
 def replace_buckets(df: DataFrame, path: str) -> None:
     """Replace only the bucket partitions present in ``df``."""
     (

@@ -21,14 +21,13 @@ from barwatch.operators.universe import ingestion_day
 from barwatch.settings import DEFAULT, Settings
 from barwatch.sources import schemas, tables
 from barwatch.sources.payloads import REASON_NO_RESPONSE, typed_bars, validated
-from barwatch.storage import replace_table, table_location
+from barwatch.storage import replace_table, table_exists, table_location
 from barwatch.streaming.common import (
     file_stream,
     replace_buckets,
     run_available,
     stream_checkpoint,
     symbol_bucket,
-    table_exists,
 )
 
 ROOT = "stream_payloads_v2"

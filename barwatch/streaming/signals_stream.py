@@ -21,13 +21,12 @@ from pyspark.sql import functions as F
 from barwatch.operators import prices, signals, universe
 from barwatch.settings import DEFAULT, Settings
 from barwatch.sources import schemas, tables
-from barwatch.storage import table_location
+from barwatch.storage import table_exists, table_location
 from barwatch.streaming.common import (
     file_stream,
     run_available,
     stream_checkpoint,
     symbol_bucket,
-    table_exists,
 )
 
 LANDED = "stream_bars/landed"

@@ -5,7 +5,6 @@ from __future__ import annotations
 import datetime as dt
 import json
 
-from barwatch.settings import Settings
 from barwatch.sources.news_payloads import articles_from_responses
 
 T = dt.datetime(2026, 1, 9, 12)
@@ -27,7 +26,7 @@ def test_list_and_items_shapes(spark):
     assert got[0]["published_at"] is None and got[0]["site"] == "Wire"
 
 
-def test_limit_applies_to_positions(spark):
-    body = json.dumps([{"title": str(i)} for i in range(7)])
+def test_every_article_of_a_response_is_read(spark):
+    body = json.dumps([{"title": str(i)} for i in range(70)])
     df = spark.createDataFrame([(1, "AAA", T, body)], "fetch_id long, symbol string, fetched_at timestamp, body string")
-    assert articles_from_responses(df, Settings(news_limit=5)).count() == 5
+    assert articles_from_responses(df).count() == 70

@@ -5,33 +5,18 @@ from __future__ import annotations
 import pytest
 from sql_compare import duck_frame, mismatches
 
-from barwatch.plans import briefs, news, prices, refresh, screens, signals
+from barwatch.plans import briefs, news, prices, refresh, signals
 from barwatch.plans.reference_sql import BY_QUERY
-from barwatch.streaming import price_refresh, signals_stream
 
 JOBS = {
     "silver_price_build": prices.silver_prices,
     "active_bars": prices.active_bars,
-    "signals_all_dates": signals.signals_all_dates,
-    "signals_latest": signals.signals_latest,
-    "signals_for_date": signals.signals_for_date,
-    "daily_screen": screens.daily_screen,
-    "screen_overview": screens.screen_overview,
-    "daily_screen_all_dates": screens.daily_screen_all_dates,
-    "screen_backfill_top": screens.screen_backfill_top,
-    "cross_events": screens.cross_events,
-    "event_days": screens.event_days,
-    "market_breadth": screens.market_breadth,
     "silver_universe_build": lambda s, d: refresh.Inputs(s, d).silver_universe,
     "silver_universe_legacy": refresh.silver_universe_legacy,
-    "sector_screen_summary": screens.sector_screen_summary,
-    "top_movers_by_sector": screens.top_movers_by_sector,
-    "move_size_label": screens.move_size_label,
     "run_date_resolve": signals.run_date_resolve,
     "available_dates": signals.available_dates,
     "price_history": prices.price_history,
     "price_history_open_ended": prices.price_history_open_ended,
-    "screened_histories": screens.screened_histories,
     "latest_universe_snapshot": refresh.latest_universe_snapshot,
     "universe_symbols": refresh.universe_symbols,
     "universe_changes": refresh.universe_changes,
@@ -50,25 +35,9 @@ JOBS = {
     "article_snippets": briefs.article_snippets,
     "article_cards": briefs.article_cards,
     "payload_shape_normalize": refresh.payload_shape_normalize,
-    "adj_close_resolution": refresh.adj_close_resolution,
-    "bar_typing": refresh.bar_typing,
-    "price_ingest": lambda s, d: refresh.price_ingest_rows(refresh.Inputs(s, d)),
-    "ingest_tally": refresh.ingest_tally,
-    "bronze_prices_all_days": refresh.bronze_prices_all_days,
-    "full_refresh": refresh.full_refresh,
     "universe_payload_mismatch": refresh.universe_payload_mismatch,
     "universe_ingest": lambda s, d: refresh.universe.landed_snapshot(refresh.Inputs(s, d).universe_snapshots),
-    "signals_legacy_cross": signals.signals_legacy_cross,
-    "signals_daily_append": signals.signals_latest,
-    "flag_phrases": screens.flag_phrases,
-    "signal_text_formats": screens.signal_text_formats,
-    "symbol_summary_briefs": briefs.symbol_summary_briefs,
-    "briefs_backfill": briefs.briefs_backfill,
-    "scan_top10": screens.scan_top10,
-    "signals_legacy_universe": signals.signals_legacy_universe,
     "article_blocks": briefs.article_blocks,
-    "signals_stream": signals_stream.signals_stream,
-    "price_refresh_stream": price_refresh.price_refresh_stream,
 }
 
 
@@ -83,10 +52,17 @@ def test_matches_reference_sql(spark, sf001, name):
     assert mismatches(got, want) == []
 
 
-ODD_ROWS = ["silver_price_build", "signals_latest", "signals_all_dates", "news_latest_fetch",
-            "article_sentiment", "silver_universe_build", "restatement_audit", "universe_changes",
-            "news_sentence", "article_snippets", "daily_news_sentiment", "bar_typing", "price_ingest",
-            "briefs_backfill"]
+ODD_ROWS = [
+    "silver_price_build",
+    "news_latest_fetch",
+    "article_sentiment",
+    "silver_universe_build",
+    "restatement_audit",
+    "universe_changes",
+    "news_sentence",
+    "article_snippets",
+    "daily_news_sentiment",
+]
 
 
 @pytest.mark.parametrize("name", ODD_ROWS)

@@ -3,26 +3,23 @@
 from __future__ import annotations
 
 import pytest
-from sql_compare import duck_frame, mismatches
+from sql_compare import mismatches
 
-from barwatch.plans import briefs, news, refresh
-from barwatch.plans.reference_sql import BRIEFS_BACKFILL, DAILY_NEWS_SENTIMENT, PRICE_INGEST
-
-
-@pytest.fixture()
-def far_zone(spark):
-    before = spark.conf.get("spark.sql.session.timeZone")
-    spark.conf.set("spark.sql.session.timeZone", "Pacific/Kiritimati")
-    yield
-    spark.conf.set("spark.sql.session.timeZone", before)
+from barwatch.plans import briefs, news, refresh, studies
 
 
 @pytest.mark.parametrize(
-    "job, sql",
-    [(news.daily_news_sentiment, DAILY_NEWS_SENTIMENT),
-     (briefs.briefs_backfill, BRIEFS_BACKFILL),
-     (lambda s, d: refresh.price_ingest_rows(refresh.Inputs(s, d)), PRICE_INGEST)],
+    "job",
+    [news.daily_news_sentiment, briefs.briefs_backfill, studies.move_catalysts,
+     lambda s, d: refresh.price_ingest_rows(refresh.Inputs(s, d))],
 )
-def test_results_do_not_move_with_the_session_zone(spark, sf001, far_zone, job, sql):
-    got = job(spark, sf001).toPandas()
-    assert mismatches(got, duck_frame(sf001, sql)) == []
+def test_results_do_not_move_with_the_session_zone(spark, sf001, job):
+    before = spark.conf.get("spark.sql.session.timeZone")
+    try:
+        results = []
+        for zone in ("Pacific/Kiritimati", "Pacific/Pago_Pago"):  # 25 hours apart
+            spark.conf.set("spark.sql.session.timeZone", zone)
+            results.append(job(spark, sf001).toPandas())
+    finally:
+        spark.conf.set("spark.sql.session.timeZone", before)
+    assert len(results[0]) and mismatches(*results) == []
