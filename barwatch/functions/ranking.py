@@ -1,11 +1,8 @@
 """Positions over a total order without moving the rows into one partition.
 
-``row_number()`` over an unpartitioned window sorts every row in a single
-task. Here the caller supplies a coarse bucket that never decreases along the
-order (a score band, a month, a symbol prefix). Rows are hash-partitioned by
-bucket once; the same exchange feeds both the per-bucket numbering and the
-per-bucket row counts, whose running total (one row per bucket) shifts each
-bucket's numbers.
+``row_number()`` over an unpartitioned window sorts every row in a single task. Here the rows
+are dealt into ranges of the order that hold about equally many, whatever their values, and
+numbered within them; the running total of the ranges' sizes shifts these numbers.
 """
 
 from __future__ import annotations
@@ -15,55 +12,36 @@ from collections.abc import Sequence
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
+from barwatch.storage import ensure_checkpoint_dir
 
-def with_position(
-    df: DataFrame, order: Sequence[Column], bucket: Column, name: str = "position"
-) -> DataFrame:
+# monotonically_increasing_id() holds the partition above this many bits, the row below them.
+_ROW_BITS = 33
+
+
+def with_position(df: DataFrame, order: Sequence[Column], name: str = "position") -> DataFrame:
     """Add ``name``: 1, 2, ... following ``order``, which must be a total order.
 
-    ``bucket`` must be non-null and non-decreasing along ``order``.
+    The placed rows are checkpointed: their ranges come from a sample, so a second computation
+    could cut them elsewhere than the one that counted them.
     """
-    keyed = df.withColumn("_bucket", bucket).repartition("_bucket")
-    local = keyed.withColumn(
-        "_local", F.row_number().over(Window.partitionBy("_bucket").orderBy(*order))
-    )
-    # One row per bucket: the running total runs over the bucket count only.
-    offsets = (
-        keyed.groupBy("_bucket")
-        .agg(F.count(F.lit(1)).alias("_rows"))
-        .withColumn(
-            "_offset",
-            F.coalesce(
-                F.sum("_rows").over(
-                    Window.orderBy("_bucket").rowsBetween(Window.unboundedPreceding, -1)
-                ),
-                F.lit(0),
-            ),
-        )
-        .select("_bucket", "_offset")
+    ensure_checkpoint_dir(df.sparkSession)
+    ranges = df.repartitionByRange(*order).sortWithinPartitions(*order)
+    placed = ranges.withColumn("_place", F.monotonically_increasing_id()).checkpoint(eager=True)
+    part = F.shiftright("_place", _ROW_BITS)
+    before = Window.orderBy("_part").rowsBetween(Window.unboundedPreceding, -1)
+    # One row per range, so the running total and its broadcast stay small.
+    offsets = placed.groupBy(part.alias("_part")).agg(F.count(F.lit(1)).alias("_rows")).select(
+        "_part", F.coalesce(F.sum("_rows").over(before), F.lit(0)).alias("_offset")
     )
+    within = F.col("_place").bitwiseAND(F.lit((1 << _ROW_BITS) - 1)) + 1
     return (
-        local.join(F.broadcast(offsets), "_bucket")
-        .withColumn(name, (F.col("_local") + F.col("_offset")).cast("int"))
-        .drop("_bucket", "_local", "_offset")
+        placed.withColumn("_part", part)
+        .join(F.broadcast(offsets), "_part")
+        .withColumn(name, (within + F.col("_offset")).cast("int"))
+        .drop("_part", "_place", "_offset")
     )
 
 
-def score_band(score: Column, bands_per_unit: int = 256) -> Column:
-    """A bucket for descending non-negative scores."""
-    return -F.floor(F.coalesce(score, F.lit(0.0)) * F.lit(bands_per_unit)).cast("long")
-
-
-def text_prefix(text: Column, chars: int = 2) -> Column:
-    """A bucket for ascending text: its first characters (binary order is code-point order)."""
-    return F.substring(F.coalesce(text, F.lit("")), 1, chars)
-
-
-def month_band_desc(day: Column) -> Column:
-    """A bucket for descending dates: about a month per bucket."""
-    return -F.floor(F.unix_date(day) / F.lit(32)).cast("long")
-
-
 def with_group_position(
     df: DataFrame, keys: Sequence[str], order: Sequence[Column], name: str = "rank"
 ) -> DataFrame:

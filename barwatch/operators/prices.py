@@ -8,7 +8,7 @@ from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
 from barwatch.errors import EmptyInputError
-from barwatch.functions.ranking import month_band_desc, with_position
+from barwatch.functions.ranking import with_position
 from barwatch.operators.universe import ingestion_day
 from barwatch.sources.schemas import BAR_VALUE_COLUMNS, SILVER_PRICE_COLUMNS
 
@@ -18,9 +18,15 @@ LANDING_TIE_ORDER = ["volume", "close", "high", "low", "open", "adj_close"]
 
 
 def silver_prices(bronze: DataFrame) -> DataFrame:
-    """One row per (symbol, date) from the newest landing of that bar.
+    """One row per (symbol, date) from the newest landing of that bar."""
+    return newest_bars(bronze).drop("ingestion_date")
 
-    ``max`` over a struct led by the landing day picks the newest landing and
+
+def newest_bars(bronze: DataFrame) -> DataFrame:
+    """``silver_prices`` with the landing day of each bar, so that later landings can be merged in.
+
+    The newest bars of some landings, united with other landings, have the same newest bars as
+    all these landings. ``max`` over a struct led by the landing day picks the newest landing and
     then the tie order, with nulls lowest; it is a plain aggregate, so copies
     and older landings collapse map-side before the shuffle.
     """
@@ -29,7 +35,8 @@ def silver_prices(bronze: DataFrame) -> DataFrame:
             F.struct(ingestion_day(bronze).alias("landing"), *[F.col(c) for c in LANDING_TIE_ORDER])
         ).alias("b")
     )
-    return best.select("symbol", "date", *[F.col(f"b.{c}").alias(c) for c in BAR_VALUE_COLUMNS])
+    values = [F.col(f"b.{c}").alias(c) for c in BAR_VALUE_COLUMNS]
+    return best.select("symbol", "date", *values, F.col("b.landing").alias("ingestion_date"))
 
 
 def member_bars(silver: DataFrame, members: DataFrame) -> DataFrame:
@@ -48,7 +55,7 @@ def latest_bar_date(bars: DataFrame) -> dt.date:
 def trading_days(bars: DataFrame) -> DataFrame:
     """Distinct trading days, newest first, numbered from 1."""
     days = bars.select("date").filter(F.col("date").isNotNull()).distinct()
-    return with_position(days, [F.col("date").desc()], month_band_desc(F.col("date")), "position")
+    return with_position(days, [F.col("date").desc()])
 
 
 def history_window(

@@ -5,10 +5,9 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
-from barwatch.functions.ranking import score_band, top_per_group, with_position
+from barwatch.functions.ranking import top_per_group, with_position
 from barwatch.errors import EmptyInputError
 from barwatch.settings import DEFAULT, Settings
-from barwatch.storage import ensure_checkpoint_dir
 from barwatch.sources.schemas import DISPLAY_COLUMNS, RANKED_SIGNAL_COLUMNS, SIGNAL_COLUMNS
 
 SCORE_COLUMN = "interestingness_score"
@@ -26,15 +25,12 @@ def _by_score():
 def ranked(signals: DataFrame, require_rows: str | None = None) -> DataFrame:
     """Signal rows of one date with ``rank``: highest score first, ties by symbol.
 
-    The rows of one date (one per symbol) are checkpointed first: numbering
-    reads them twice, and the window plan above them should run once. With
-    ``require_rows``, an empty result raises that message.
+    With ``require_rows``, an empty result raises that message.
     """
-    ensure_checkpoint_dir(signals.sparkSession)
-    rows = signals.checkpoint(eager=True)
+    rows = with_position(signals, _by_score(), "rank")
     if require_rows is not None and rows.isEmpty():
         raise EmptyInputError(require_rows)
-    return with_position(rows, _by_score(), score_band(_score()), "rank").select(*RANKED_SIGNAL_COLUMNS)
+    return rows.select(*RANKED_SIGNAL_COLUMNS)
 
 
 def daily_screen(signals: DataFrame, settings: Settings = DEFAULT) -> DataFrame:

@@ -9,7 +9,7 @@ from pyspark.sql import functions as F
 
 from barwatch.errors import EmptyInputError
 from barwatch.functions.dates import iso_text_to_date
-from barwatch.functions.ranking import text_prefix, with_position
+from barwatch.functions.ranking import with_position
 from barwatch.sources.schemas import VENDOR_UNIVERSE_COLUMNS
 
 
@@ -57,9 +57,7 @@ def member_symbols(universe: DataFrame, day: dt.date | None = None) -> DataFrame
 
 def sorted_symbols(universe: DataFrame) -> DataFrame:
     """Distinct newest-snapshot symbols numbered in code-point order."""
-    return with_position(
-        member_symbols(universe), [F.col("symbol").asc()], text_prefix(F.col("symbol")), "position"
-    )
+    return with_position(member_symbols(universe), [F.col("symbol").asc()])
 
 
 def silver_universe(universe: DataFrame) -> DataFrame:

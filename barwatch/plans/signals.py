@@ -12,7 +12,7 @@ from barwatch.operators import prices, screen, signals, universe
 from barwatch.plans.inputs import Inputs
 from barwatch.settings import DEFAULT, Settings
 from barwatch.sources.schemas import SIGNAL_COLUMNS
-from barwatch.storage import replace_partition, table_location
+from barwatch.storage import ensure_checkpoint_dir, replace_partition, table_location
 
 # Example past day for the single-date job.
 EXAMPLE_RUN_DATE = dt.date(2025, 10, 15)
@@ -59,7 +59,9 @@ def signals_legacy_universe(spark: SparkSession, data_dir: str, settings: Settin
     recent = top_per_group(bars, ["symbol"], [F.desc("date")], settings.widest_frame, "_age").drop("_age")
     repeated = recent.join(rows, "symbol")
     scored = signals.all_dates_signals(repeated, settings).filter(F.col("run_date") == F.lit(run_date))
-    best = signals.best_row_per_symbol_date(scored)
+    # Ranking samples its input, so the windows over repeated bars are kept from running twice.
+    ensure_checkpoint_dir(spark)
+    best = signals.best_row_per_symbol_date(scored).checkpoint(eager=True)
     return screen.ranked(best, require_rows=f"no symbol has a bar on {run_date}")
 
 

@@ -63,6 +63,12 @@ def table_exists(spark: SparkSession, path: str) -> bool:
     return fs.exists(folder) and len(fs.listStatus(folder)) > 0
 
 
+def is_complete(spark: SparkSession, path: str) -> bool:
+    """Whether a table's last write ended with Spark's success mark."""
+    fs, mark = _file_system(spark, f"{path}/_SUCCESS")
+    return fs.exists(mark)
+
+
 def replace_table(df: DataFrame, path: str) -> None:
     """Replace a whole table with the rows of ``df``."""
     df.write.mode("overwrite").parquet(path)
@@ -74,7 +80,7 @@ def versions(spark: SparkSession, path: str) -> list[str]:
     if not fs.exists(folder):
         return []
     found = sorted(s.getPath().toString() for s in fs.listStatus(folder) if s.isDirectory())
-    return [v for v in found if table_exists(spark, v) and fs.exists(_file_system(spark, f"{v}/_SUCCESS")[1])]
+    return [v for v in found if is_complete(spark, v)]
 
 
 def store_version(df: DataFrame, path: str) -> DataFrame:

@@ -5,8 +5,8 @@ symbol's last response. Every micro-batch is landed (validated, body kept) as
 its own batch partition, so a replay overwrites rather than duplicates. The
 job then recomputes which response wins for each member symbol. Symbols whose
 winner changed, including every symbol superseded when a newer run starts,
-have their hash buckets rebuilt from the static bronze landings plus the
-winning responses' bars. The winner table and the rejects are rewritten after
+have their hash buckets rebuilt from the clean bars of the static landings,
+reconciled once and stored with their landing day, plus the winning responses' bars. The winner table and the rejects are rewritten after
 the buckets, so a batch interrupted at any point replays to the same tables.
 """
 
@@ -30,9 +30,9 @@ from barwatch.streaming.common import (
     symbol_bucket,
 )
 
-ROOT = "stream_payloads_v2"
+ROOT = "stream_payloads_v3"
 LOG = f"{ROOT}/responses"
-STATIC = f"{ROOT}/static_bronze"
+STATIC = f"{ROOT}/static_clean"
 SILVER = f"{ROOT}/silver"
 WINNERS = f"{ROOT}/winners"
 REJECTS = f"{ROOT}/rejects"
@@ -69,18 +69,15 @@ class _Store:
 
 
 def _prepare(spark: SparkSession, data_dir: str, store: _Store, settings: Settings) -> None:
-    """Land the static bronze bars by bucket and the silver they give, once per store."""
+    """Reconcile the static bronze landings once per store: clean bars by bucket, with their landing day."""
     if table_exists(spark, store.winners):
         return
-    bronze = prices.typed_bronze(tables.price_bars(spark, data_dir)).withColumn(
+    clean = prices.newest_bars(tables.price_bars(spark, data_dir)).withColumn(
         "bucket", symbol_bucket(F.col("symbol"), settings.symbol_buckets)
     )
-    bronze.write.mode("overwrite").partitionBy("bucket").parquet(store.static)
+    clean.write.mode("overwrite").partitionBy("bucket").parquet(store.static)
     static = spark.read.schema(STATIC_SCHEMA).parquet(store.static)
-    silver = prices.silver_prices(static).withColumn(
-        "bucket", symbol_bucket(F.col("symbol"), settings.symbol_buckets)
-    )
-    silver.write.mode("overwrite").partitionBy("bucket").parquet(store.silver)
+    static.drop("ingestion_date").write.mode("overwrite").partitionBy("bucket").parquet(store.silver)
     # Written last: its presence marks the preparation as complete.
     replace_table(spark.createDataFrame([], WINNER_SCHEMA), store.winners)
 
@@ -197,7 +194,7 @@ def price_refresh_stream(spark: SparkSession, data_dir: str, settings: Settings
         stream.writeStream.foreachBatch(
             lambda batch, batch_id: apply_responses(spark, store, members, batch, batch_id, settings)
         ),
-        stream_checkpoint(spark, data_dir, "price_refresh_stream"),
+        stream_checkpoint(spark, data_dir, "price_refresh_clean"),
     )
     stored = spark.read.schema(SILVER_SCHEMA).parquet(store.silver)
     return stored.filter(F.col("symbol").isNotNull()).select(*schemas.SILVER_PRICE_COLUMNS)

@@ -105,3 +105,28 @@ def test_superseded_response_bars_leave_the_silver_table(spark, scratch_dir):
         assert price_refresh.price_refresh_stream(spark, data).count() == 0
     finally:
         spark.conf.unset("barwatch.store.dir")
+
+
+def test_a_batch_cut_short_while_replacing_bars_replays(spark, scratch_dir):
+    import datetime as dt
+
+    from builders import bars
+
+    from barwatch.settings import DEFAULT
+
+    clean, staged = (os.path.join(scratch_dir, t) for t in ("clean", "staged"))
+    day = dt.date(2025, 1, 6)
+
+    def merge(rows, batch, landing):
+        signals_stream.merge_bars(spark, clean, staged, bars(spark, rows, landing), batch, DEFAULT)
+        return {(r["date"], r["close"]) for r in spark.read.parquet(clean).collect()}
+
+    old = ("AAA", day.replace(year=2024), 1, 1, 1, 1, 1)
+    assert merge([old, ("AAA", day, 1, 1, 1, 5, 1)], 0, "2025-01-10") == {(old[1], 1.0), (day, 5.0)}
+    assert merge([("AAA", day, 1, 1, 1, 7, 1)], 1, "2025-01-12") == {(old[1], 1.0), (day, 7.0)}
+    # As if the run had ended after the old partition was gone and before the new one was there.
+    spark.read.parquet(clean).filter(F.col("year") == 2024).write.partitionBy("bucket", "year").parquet(clean + "_left")
+    clean += "_left"
+    assert merge([("AAA", day, 1, 1, 1, 7, 1)], 1, "2025-01-12") == {(old[1], 1.0), (day, 7.0)}
+    # An older landing that arrives late does not win.
+    assert merge([("AAA", day, 1, 1, 1, 9, 1)], 2, "2025-01-11") == {(old[1], 1.0), (day, 7.0)}
