@@ -8,7 +8,19 @@ from pathlib import Path
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from barwatch.llm import languages, leaks, licenses, near_copies, packing, paragraph_trees, passages, shards, toxicity
+from barwatch.llm import (
+    languages,
+    leaks,
+    licenses,
+    near_copies,
+    packing,
+    paragraph_trees,
+    passages,
+    repeated_lines,
+    shards,
+    toxicity,
+    whitening,
+)
 from barwatch.llm.url_templates import Rule, judge
 
 
@@ -90,3 +102,14 @@ def licenses_of_documents(spark: SparkSession, data_dir: str) -> DataFrame:
 def judged_urls(spark: SparkSession, data_dir: str) -> DataFrame:
     """Every page's verdict, by ``URL_RULES`` or by its path's template."""
     return judge(_table(spark, data_dir, "pages"), URL_RULES)
+
+
+def whitened_embeddings(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Every vector's first 16 whitened components."""
+    return whitening.whitened(_table(spark, data_dir, "embeddings"), 16)
+
+
+def documents_without_common_lines(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Every document without the lines that ten documents or more share."""
+    cut = repeated_lines.without_repeated_lines(_table(spark, data_dir, "documents"), 10, keep_first=False)
+    return cut.select("doc_id", "n_lines", "n_dropped", F.sha2("text", 256).alias("kept_sha256"))
