@@ -9,6 +9,7 @@ from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from barwatch.llm import (
+    collocations,
     languages,
     leaks,
     licenses,
@@ -113,3 +114,8 @@ def documents_without_common_lines(spark: SparkSession, data_dir: str) -> DataFr
     """Every document without the lines that ten documents or more share."""
     cut = repeated_lines.without_repeated_lines(_table(spark, data_dir, "documents"), 10, keep_first=False)
     return cut.select("doc_id", "n_lines", "n_dropped", F.sha2("text", 256).alias("kept_sha256"))
+
+
+def phrases_of_documents(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Every language's 2000 strongest phrases of two to four words."""
+    return collocations.collocations(_table(spark, data_dir, "documents"))

@@ -25,8 +25,16 @@ IS_WORD = (
     | ((_BYTES >= 0x41) & (_BYTES <= 0x5A))
     | ((_BYTES >= 0x61) & (_BYTES <= 0x7A))
 )
-_CODES = np.random.Generator(np.random.PCG64(11)).integers(1, 2**63, 256).astype(np.uint64)[_LOWER]
-_CODES[~IS_WORD] = 0
+
+
+def codes_of(is_word: np.ndarray) -> np.ndarray:
+    """A number for every byte that can be part of a word, and 0 for the others; A-Z count as a-z."""
+    codes = np.random.Generator(np.random.PCG64(11)).integers(1, 2**63, 256).astype(np.uint64)[_LOWER]
+    codes[~is_word] = 0
+    return codes
+
+
+_CODES = codes_of(IS_WORD)
 _BASE = 0x9E3779B97F4A7C15
 _INVERSE = pow(_BASE, -1, 2**64)
 _powers: dict[int, np.ndarray] = {}
@@ -73,14 +81,14 @@ def text_bytes(texts: pa.Array) -> tuple[np.ndarray, np.ndarray]:
     return np.frombuffer(data, np.uint8)[bounds[0] : bounds[-1]], bounds - bounds[0]
 
 
-def words_of(texts: pa.Array) -> Words:
-    """All words of all texts, in order."""
+def words_of(texts: pa.Array, table: np.ndarray = _CODES) -> Words:
+    """All words of all texts, in order; ``table`` (see ``codes_of``) says what a word consists of."""
     data, bounds = text_bytes(texts)
     hashes, starts, ends = [np.zeros(0, np.uint64)], [np.zeros(0, np.int64)], [np.zeros(0, np.int64)]
     at = 0
     while at < len(data):
-        end = _break_behind(data, min(len(data), at + _SEGMENT))
-        codes = _CODES[data[at:end]]
+        end = _break_behind(data, min(len(data), at + _SEGMENT), table)
+        codes = table[data[at:end]]
         inside = np.zeros(len(codes) + 2, bool)
         np.not_equal(codes, 0, out=inside[1:-1])
         edges = np.flatnonzero(inside[1:] != inside[:-1])
@@ -100,10 +108,10 @@ def words_of(texts: pa.Array) -> Words:
     return Words(np.concatenate(hashes), begun, np.concatenate(ends), np.searchsorted(begun, bounds))
 
 
-def _break_behind(data: np.ndarray, end: int) -> int:
+def _break_behind(data: np.ndarray, end: int, table: np.ndarray) -> int:
     """The first place from ``end`` on that is not within a word."""
-    while end < len(data) and IS_WORD[data[end - 1]]:
-        gaps = np.flatnonzero(~IS_WORD[data[end : end + 256]])
+    while end < len(data) and table[data[end - 1]]:
+        gaps = np.flatnonzero(table[data[end : end + 256]] == 0)
         end = end + int(gaps[0]) + 1 if len(gaps) else min(len(data), end + 256)
     return end
 
