@@ -22,7 +22,7 @@ from barwatch.llm.frequencies import bucket_of, document_weights
 from barwatch.llm.words import Words, hash_of, slices, words_of
 
 #: Phrases that name a licence wherever they stand.
-NAMES = {"mit": "the mit license", "apache-2": "apache license version 2", "cc-by-nc": "cc by nc"}
+NAMES = {"mit": "under the mit license", "apache-2": "apache license version 2", "cc-by-nc": "cc by nc"}
 
 #: Notices of common licences: label, wording, and phrases of which one must be there.
 NOTICES = [

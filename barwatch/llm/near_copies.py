@@ -158,11 +158,13 @@ def near_links(docs: DataFrame) -> DataFrame:
     texts = texts_of(docs, reach.select("key")).checkpoint()
 
     def compare(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        for batch in slices(batches, "text_a"):
-            sides = [weighted_shingles(batch.column(c), idf.value) for c in (2, 3)]
+        # Rows with one leader come together, so its text is read once for all of them.
+        for batch in slices(batches, "text_a", "text_b"):
+            leaders = batch.column(3).dictionary_encode()
+            sides = [weighted_shingles(texts, idf.value) for texts in (batch.column(2), leaders.dictionary)]
             alike = [
-                similarity(*((s[first[i] : first[i + 1]], w[first[i] : first[i + 1]]) for s, w, first in sides))
-                for i in range(batch.num_rows)
+                similarity(*((s[first[i] : first[i + 1]], w[first[i] : first[i + 1]]) for i, (s, w, first) in zip(row, sides)))
+                for row in enumerate(leaders.indices.to_pylist())
             ]
             yield pa.RecordBatch.from_arrays(
                 [batch.column(0), batch.column(1), pa.array(alike, pa.float64())], ["a", "b", "similarity"]

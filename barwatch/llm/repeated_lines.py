@@ -41,27 +41,27 @@ class _Seen:
     A hash sets two bits of one word. All operations take arrays of distinct hashes.
     """
 
-    def __init__(self) -> None:
-        self.once = np.zeros(FILTER_WORDS, np.uint64)
-        self.twice = np.zeros(FILTER_WORDS, np.uint64)
+    def __init__(self, size: int) -> None:
+        self.once = np.zeros(size, np.uint64)
+        self.twice = np.zeros(size, np.uint64)
 
     def add(self, hashes: np.ndarray, again: np.ndarray) -> None:
         """Note hashes; those for which ``again`` holds occur more than once among the new ones."""
-        word, bits = place_of(hashes)
+        word, bits = place_of(hashes, len(self.once))
         again = again | has(self.once, hashes)
         np.bitwise_or.at(self.twice, word[again], bits[again])
         np.bitwise_or.at(self.once, word, bits)
 
 
-def place_of(hashes: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
-    """The filter word of each hash and its two bits there."""
+def place_of(hashes: np.ndarray, size: int) -> tuple[np.ndarray, np.ndarray]:
+    """The word of each hash in a filter of ``size`` words, and its two bits there."""
     one = np.uint64(1)
     bits = (one << (hashes & np.uint64(63))) | (one << ((hashes >> np.uint64(6)) & np.uint64(63)))
-    return (hashes >> np.uint64(12)) % np.uint64(FILTER_WORDS), bits
+    return (hashes >> np.uint64(12)) % np.uint64(size), bits
 
 
 def has(known: np.ndarray, hashes: np.ndarray) -> np.ndarray:
-    word, bits = place_of(hashes)
+    word, bits = place_of(hashes, len(known))
     return known[word] & bits == bits
 
 
@@ -87,16 +87,16 @@ def _first_in_text(text: np.ndarray, keys: np.ndarray) -> np.ndarray:
     return first
 
 
-def _seen_twice(docs: DataFrame) -> Broadcast:
+def _seen_twice(docs: DataFrame, size: int) -> Broadcast:
     """The filter of all line keys that more than one document has, and of few others."""
 
     def note(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        seen = _Seen()
+        seen = _Seen(size)
         for batch in slices(batches):
             text, _, keys = _lines(batch.column(0))
             found, times = np.unique(keys[_first_in_text(text, keys), 0], return_counts=True)
             seen.add(found, times > 1)
-        for part in range(0, FILTER_WORDS, PART_WORDS):
+        for part in range(0, size, PART_WORDS):
             both = [f[part : part + PART_WORDS] for f in (seen.once, seen.twice)]
             if both[0].any():
                 packed = [pa.array([pa.compress(f.tobytes(), "zstd", asbytes=True)]) for f in both]
@@ -107,7 +107,7 @@ def _seen_twice(docs: DataFrame) -> Broadcast:
         for batch in batches:
             for row in batch.to_pylist():
                 once, twice = (
-                    np.frombuffer(pa.decompress(row[f], PART_WORDS * 8, "zstd", asbytes=True), np.uint64)
+                    np.frombuffer(pa.decompress(row[f], min(PART_WORDS, size) * 8, "zstd", asbytes=True), np.uint64)
                     for f in ("once", "twice")
                 )
                 if row["part"] in parts:
@@ -119,19 +119,19 @@ def _seen_twice(docs: DataFrame) -> Broadcast:
 
     noted = docs.select("text").mapInArrow(note, "part long, once binary, twice binary")
     merged = noted.repartition("part").mapInArrow(merge, "part long, twice binary")
-    known = np.zeros(FILTER_WORDS, np.uint64)
+    known = np.zeros(size, np.uint64)
     for row in merged.toArrow().to_pylist():  # the parts of one filter of fixed size
         known[row["part"] : row["part"] + PART_WORDS] = np.frombuffer(row["twice"], np.uint64)
     return docs.sparkSession.sparkContext.broadcast(known)
 
 
-def _suspects(docs: DataFrame) -> DataFrame:
+def _suspects(docs: DataFrame, filter_words: int) -> DataFrame:
     """(``doc_id``, ``body``, ``line``, ``key``, ``opens``) of every line that may be repeated.
 
     ``body`` is the text's hash, which tells rows with one id apart; ``opens`` marks the first
     line of a text with its key.
     """
-    known = _seen_twice(docs)
+    known = _seen_twice(docs, filter_words)
 
     def find(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in slices(batches):
@@ -154,14 +154,17 @@ def _suspects(docs: DataFrame) -> DataFrame:
     return rows.mapInArrow(find, f"doc_id {kind}, body long, line int, key binary, opens boolean")
 
 
-def without_repeated_lines(docs: DataFrame, least_documents: int = 2, keep_first: bool = True) -> DataFrame:
+def without_repeated_lines(
+    docs: DataFrame, least_documents: int = 2, keep_first: bool = True, filter_words: int = FILTER_WORDS
+) -> DataFrame:
     """(``doc_id``, ``text``, ``n_lines``, ``n_dropped``): every row without its repeated lines.
 
     A line is repeated if ``least_documents`` rows have its key. With ``keep_first`` it stays at
-    its first place, by smallest id and then line number, else it goes everywhere.
+    its first place, by smallest id and then line number, else it goes everywhere. Smaller filters
+    (a power of two of words) let more lines through to the shuffle, with the same result.
     """
     ensure_checkpoint_dir(docs.sparkSession)
-    suspects = _suspects(docs).checkpoint(eager=True)
+    suspects = _suspects(docs, filter_words).checkpoint(eager=True)
     place = F.struct("doc_id", "line", "body")
     counted = suspects.groupBy("key").agg(F.count_if("opens").alias("documents"), F.min(place).alias("first"))
     repeated = counted.filter(F.col("documents") >= least_documents).select(

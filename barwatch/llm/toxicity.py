@@ -1,6 +1,7 @@
 """Toxic sentences, learned from labels of whole documents.
 
-Every sentence has a probability of being toxic, a logistic function of its words. A
+Every sentence has a probability of being toxic, a logistic function of its words and of how
+they begin: a stem tells what an inflected word means, though each of its forms is rare. A
 document is toxic if one of its sentences is: its probability is the noisy-or of theirs.
 Only documents are labelled, yet the fit shifts the blame to the sentences whose words set
 toxic documents apart, so these can be located afterwards.
@@ -17,9 +18,11 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from barwatch.llm.frequencies import bucket_of
-from barwatch.llm.words import Words, mix, slices, text_bytes, text_slices, words_of
+from barwatch.llm.words import CODES, Words, mix, slices, text_bytes, text_slices, words_of
 
-TERMS = 1 << 18
+TERMS = 1 << 20
+#: A word counts whole and by its first letters (bytes), as many as these.
+STEMS = (3, 4, 5, 6)
 #: The classifier is fitted on about this many labelled documents at most.
 TRAINING_DOCUMENTS = 8000
 #: A word counts if this share of the training documents has it, and three of them.
@@ -28,7 +31,7 @@ LEAST_WEIGHT = 0.3
 STEPS = 120
 RATE = 0.1
 #: Each word must pull at least this much, per document, to have a weight.
-LEAST_PULL = 1e-3
+LEAST_PULL = 2e-4
 
 _ENDS = np.zeros(256, bool)
 _ENDS[[ord(c) for c in ".!?\n"]] = True
@@ -50,6 +53,20 @@ def _sentences(data: np.ndarray, words: Words) -> np.ndarray:
     return np.flatnonzero(new)
 
 
+def _terms(data: np.ndarray, words: Words) -> np.ndarray:
+    """The buckets of each word and of its stems, one row a word; a short word stands for its longer stems."""
+    out = np.repeat(bucket_of(words.hashes, TERMS)[:, None], 1 + len(STEMS), axis=1)
+    size = words.ends - words.starts
+    begun = np.zeros(len(size), np.uint64)
+    for at in range(max(STEMS)):
+        letters = CODES[data[np.minimum(words.starts + at, max(len(data) - 1, 0))]] if len(data) else begun
+        begun = begun * np.uint64(0x9E3779B97F4A7C15) + letters
+        if at + 1 in STEMS:
+            longer = size > at + 1
+            out[longer, 1 + STEMS.index(at + 1)] = bucket_of(mix(begun[longer] + np.uint64(at)), TERMS)
+    return out
+
+
 def _parts(
     terms: np.ndarray, starts: np.ndarray, first: np.ndarray, known: np.ndarray
 ) -> tuple[np.ndarray, np.ndarray, np.ndarray]:
@@ -58,8 +75,8 @@ def _parts(
     Sentences are equal if they have the same known terms, so repeating a sentence, or
     adding sentences of unknown words, does not change a text's probability.
     """
-    at = np.flatnonzero(known[terms])
-    pairs = np.unique((np.searchsorted(starts, at, side="right") - 1) * TERMS + terms[at])
+    at, kind = np.nonzero(known[terms])
+    pairs = np.unique((np.searchsorted(starts, at, side="right") - 1) * TERMS + terms[at, kind])
     sentence, term = pairs // TERMS, pairs % TERMS
     opens = np.flatnonzero(np.diff(sentence, prepend=-1))
     keys = np.zeros(len(starts), np.uint64)
@@ -87,7 +104,8 @@ def learn(labelled: DataFrame) -> ToxicityModel:
         found = np.zeros(TERMS + 1, np.int64)  # the last one counts the texts with words
         for batch in slices(batches):
             words = words_of(batch.column(1))
-            seen = np.unique(words.owner() * TERMS + bucket_of(words.hashes, TERMS))
+            terms = _terms(text_bytes(batch.column(1))[0], words)
+            seen = np.unique(words.owner()[:, None] * TERMS + terms)
             found[:-1] += np.bincount(seen % TERMS, minlength=TERMS)
             found[-1] += np.count_nonzero(np.diff(words.first))
         some = np.flatnonzero(found)
@@ -106,8 +124,9 @@ def learn(labelled: DataFrame) -> ToxicityModel:
         for batch in slices(batches):
             texts = batch.column(1)
             words = words_of(texts)
-            starts = _sentences(text_bytes(texts)[0], words)
-            sentence, term, kept = _parts(bucket_of(words.hashes, TERMS), starts, words.first[:-1], sent.value)
+            data = text_bytes(texts)[0]
+            starts = _sentences(data, words)
+            sentence, term, kept = _parts(_terms(data, words), starts, words.first[:-1], sent.value)
             inside = np.isin(sentence, kept)
             sizes = np.bincount(sentence[inside], minlength=len(starts))[kept]
             sentences = np.searchsorted(starts[kept], words.first)
@@ -156,8 +175,9 @@ class Sentences(NamedTuple):
 
 def judge(texts: pa.Array, model: ToxicityModel) -> Sentences:
     words = words_of(texts)
-    starts = _sentences(text_bytes(texts)[0], words)
-    sentence, term, kept = _parts(bucket_of(words.hashes, TERMS), starts, words.first[:-1], model.weights != 0)
+    data = text_bytes(texts)[0]
+    starts = _sentences(data, words)
+    sentence, term, kept = _parts(_terms(data, words), starts, words.first[:-1], model.weights != 0)
     odds = model.bias + np.bincount(sentence, model.weights[term], len(starts))
     return Sentences(odds, starts, kept, words)
 

@@ -12,6 +12,7 @@ from typing import NamedTuple
 
 import numpy as np
 import pyarrow as pa
+import pyarrow.compute as pc
 
 #: Texts are handled in slices of about this many bytes, which bounds the temporary arrays.
 SLICE_BYTES = 1 << 19
@@ -34,7 +35,7 @@ def codes_of(is_word: np.ndarray) -> np.ndarray:
     return codes
 
 
-_CODES = codes_of(IS_WORD)
+CODES = codes_of(IS_WORD)
 _BASE = 0x9E3779B97F4A7C15
 _INVERSE = pow(_BASE, -1, 2**64)
 _powers: dict[int, np.ndarray] = {}
@@ -81,7 +82,7 @@ def text_bytes(texts: pa.Array) -> tuple[np.ndarray, np.ndarray]:
     return np.frombuffer(data, np.uint8)[bounds[0] : bounds[-1]], bounds - bounds[0]
 
 
-def words_of(texts: pa.Array, table: np.ndarray = _CODES) -> Words:
+def words_of(texts: pa.Array, table: np.ndarray = CODES) -> Words:
     """All words of all texts, in order; ``table`` (see ``codes_of``) says what a word consists of."""
     data, bounds = text_bytes(texts)
     hashes, starts, ends = [np.zeros(0, np.uint64)], [np.zeros(0, np.int64)], [np.zeros(0, np.int64)]
@@ -142,20 +143,29 @@ def shingles_of(words: Words, size: int) -> tuple[np.ndarray, np.ndarray]:
     return mix(total), first
 
 
-def _cuts(texts: pa.Array) -> Iterator[tuple[int, int]]:
-    bounds = text_bytes(texts)[1]
-    at = 0
-    while at < len(texts):
+def _cuts(*columns: pa.Array) -> Iterator[tuple[int, int]]:
+    """Where to cut: each slice has about ``SLICE_BYTES``, not counting texts of later columns that
+    equal the one in the row before."""
+    bounds = text_bytes(columns[0])[1]
+    for texts in columns[1:]:
+        sizes = np.diff(text_bytes(texts)[1])
+        sizes[1:][pc.equal(texts[1:], texts[:-1]).fill_null(False).to_numpy(zero_copy_only=False)] = 0
+        bounds = bounds + np.concatenate([[0], np.cumsum(sizes)])
+    at, rows = 0, len(columns[0])
+    while at < rows:
         end = int(np.searchsorted(bounds, bounds[at] + SLICE_BYTES, side="right")) - 1
-        end = min(max(end, at + 1), len(texts))
+        end = min(max(end, at + 1), rows)
         yield at, end - at
         at = end
 
 
-def slices(batches: Iterator[pa.RecordBatch], column: str = "text") -> Iterator[pa.RecordBatch]:
-    """Cut record batches so that the texts of one slice hold about ``SLICE_BYTES`` (one text at least)."""
+def slices(batches: Iterator[pa.RecordBatch], column: str = "text", *more: str) -> Iterator[pa.RecordBatch]:
+    """Cut record batches so that the texts of one slice hold about ``SLICE_BYTES`` (one row at least).
+
+    With more columns, all their texts count; runs of equal texts in a later column count once.
+    """
     for batch in batches:
-        for at, length in _cuts(batch.column(batch.schema.get_field_index(column))):
+        for at, length in _cuts(*(batch.column(batch.schema.get_field_index(c)) for c in (column, *more))):
             yield batch.slice(at, length)
 
 

@@ -115,11 +115,11 @@ def test_paragraph_trees_follow_ids(docs):
 
 
 def test_licences(spark, docs):
-    texts = ["x The MIT License, the mit license", "Licensed under the Apache License, Version 2.0.", "apache version", None,
+    texts = ["Under the MIT License, not the mit license; under\nthe mit license", "Licensed under the Apache License, Version 2.0.", "apache version", None,
              "This work is licensed under the GNU General Public License, version 3."]
     asked = spark.createDataFrame(list(enumerate(texts)), "doc_id long, text string")
     got = [tuple(r)[2:7] for r in licenses.scan(asked).orderBy("doc_id").collect()]
-    assert got == [(2, 1, 4, "mit", "mit"), (1, 3, 3, "apache-2", "apache-2"), (0, None, None, "", ""),
+    assert got == [(2, 0, 8, "mit", "mit"), (1, 3, 3, "apache-2", "apache-2"), (0, None, None, "", ""),
                    (0, None, None, "", ""), (0, None, None, "", "gpl-3")]
     assert licenses.scan(docs).count() == docs.count() and licenses.scan(docs.limit(0)).count() == 0
 
