@@ -28,6 +28,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from barwatch.functions.ranking import top_per_group
+from barwatch.llm.tables import PARTS, in_parts, summed
 from barwatch.llm.tries import Trie, trie_of
 from barwatch.llm.words import Words, codes_of, mix, slices, text_bytes, words_of
 from barwatch.storage import ensure_checkpoint_dir
@@ -40,6 +41,8 @@ _CODES = codes_of(~_ENDS_PIECE & ~np.isin(_BYTES, list(b" \t")))
 _LOWER = np.where((_BYTES >= 65) & (_BYTES <= 90), _BYTES + 32, _BYTES).astype(np.uint8)
 #: Keys that a task gathers before it adds up equal ones.
 GATHERED = 1 << 22
+#: Counts that travel together when the tasks' counts are summed.
+COUNTS_PER_PART = 1 << 14
 
 
 class Vocabulary(NamedTuple):
@@ -102,7 +105,7 @@ def _spelled(data: np.ndarray, words: Words, chosen: np.ndarray) -> pa.Array:
 
 
 def _numbered(texts: DataFrame, known: Vocabulary) -> DataFrame:
-    """(``lang``, ``words``, ``runs``): per language and part of the texts, how many words it has, and the runs.
+    """Per language and part of the texts, how many ``words`` it has, and packed ``runs`` of some ``numbers``.
 
     A run is two or more frequent words in a row within a piece, as their numbers; a 0 follows.
     """
@@ -133,13 +136,24 @@ def _numbered(texts: DataFrame, known: Vocabulary) -> DataFrame:
             spoken, which = np.unique(np.array(langs, object).astype(str), return_inverse=True)
             words_by_lang = np.bincount(which, total, len(spoken)).astype(np.int64)
             # The numbers tell the languages apart, so the runs need not be split by them.
-            packed = [np.append(kept, np.int32(0)).tobytes()] + [b""] * (len(spoken) - 1)
-            yield pa.RecordBatch.from_arrays(
-                [pa.array(spoken.tolist()), pa.array(words_by_lang), pa.array(packed, pa.binary())], ["lang", "words", "runs"]
-            )
+            whole = np.append(kept, np.int32(0))
+            packed = [pa.compress(whole.tobytes(), "zstd", asbytes=True)] + [None] * (len(spoken) - 1)
+            numbers = [len(whole)] + [0] * (len(spoken) - 1)
+            columns = [pa.array(spoken.tolist()), pa.array(words_by_lang), pa.array(numbers), pa.array(packed, pa.binary())]
+            yield pa.RecordBatch.from_arrays(columns, ["lang", "words", "numbers", "runs"])
 
     ensure_checkpoint_dir(texts.sparkSession)
-    return texts.mapInArrow(number, "lang string, words long, runs binary").checkpoint(eager=True)
+    return texts.mapInArrow(number, "lang string, words long, numbers long, runs binary").checkpoint(eager=True)
+
+
+def _runs(numbered: DataFrame) -> DataFrame:
+    return numbered.filter("numbers > 1").select("numbers", "runs")
+
+
+def _unpacked(batch: pa.RecordBatch) -> Iterator[np.ndarray]:
+    """The runs of a batch of ``_runs``."""
+    for row in batch.to_pylist():
+        yield np.frombuffer(pa.decompress(row["runs"], row["numbers"] * 4, "zstd", asbytes=True), np.int32)
 
 
 def _frequent(numbered: DataFrame, keys_of: Callable[[np.ndarray], tuple[np.ndarray, np.ndarray]], least: int) -> np.ndarray:
@@ -156,8 +170,8 @@ def _frequent(numbered: DataFrame, keys_of: Callable[[np.ndarray], tuple[np.ndar
                 yield pa.RecordBatch.from_arrays([pa.array(c) for c in columns], ["size", "key", "times"])
 
         for batch in batches:
-            for runs in batch.column(0).to_pylist():
-                for size, keys in keys_of(np.frombuffer(runs, np.int32)):
+            for runs in _unpacked(batch):
+                for size, keys in keys_of(runs):
                     waiting.setdefault(size, []).append(keys)
                     gathered += len(keys)
                 if gathered > GATHERED:
@@ -165,7 +179,7 @@ def _frequent(numbered: DataFrame, keys_of: Callable[[np.ndarray], tuple[np.ndar
                     waiting, gathered = {}, 0
         yield from summed()
 
-    counted = numbered.select("runs").filter("length(runs) > 4").mapInArrow(count, "size int, key long, times long")
+    counted = _runs(numbered).mapInArrow(count, "size int, key long, times long")
     table = counted.groupBy("size", "key").agg(F.sum("times").alias("times")).filter(F.col("times") >= least).toArrow()
     return np.stack([table["size"].to_numpy().astype(np.int64), table["key"].to_numpy()], axis=1)
 
@@ -207,8 +221,7 @@ def _counts(numbered: DataFrame, phrases: Phrases) -> np.ndarray:
         trie = sent.value
         reached = np.zeros(len(trie.first), np.int64)
         for batch in batches:
-            for packed in batch.column(0).to_pylist():
-                runs = np.frombuffer(packed, np.int32)
+            for runs in _unpacked(batch):
                 at, state = np.arange(len(runs) - 1), runs[:-1]
                 for level in range(1, LONGEST):
                     state = trie.step(state, runs[at + level])
@@ -217,14 +230,10 @@ def _counts(numbered: DataFrame, phrases: Phrases) -> np.ndarray:
                     np.add.at(reached, state, 1)
                     inner = at + level + 1 < len(runs)
                     at, state = at[inner], state[inner]
-        some = np.flatnonzero(reached)
-        yield pa.RecordBatch.from_arrays([pa.array(some), pa.array(reached[some])], ["state", "times"])
-
-    counted = numbered.select("runs").filter("length(runs) > 4").mapInArrow(count, "state long, times long")
-    table = counted.groupBy("state").agg(F.sum("times").alias("times")).toArrow()
-    reached = np.zeros(len(phrases.trie.first), np.int64)
-    reached[table["state"].to_numpy()] = table["times"].to_numpy()
-    return reached
+        yield from in_parts(reached, COUNTS_PER_PART)
+
+    counted = _runs(numbered).mapInArrow(count, PARTS)
+    return summed(counted, np.zeros(len(phrases.trie.first), np.int64), COUNTS_PER_PART)
 
 
 def _scored(phrases: Phrases, reached: np.ndarray, least: int, scale: int, covered: int) -> dict[str, np.ndarray]:
