@@ -22,6 +22,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from barwatch.llm.eigenpairs import leading
+from barwatch.llm.tables import PARTS, in_parts, summed
 from barwatch.storage import ensure_checkpoint_dir
 
 STEPS_PER_UNIT = 64
@@ -29,6 +30,8 @@ STEPS_PER_UNIT = 64
 SHIFT = 1_000_000
 #: Vectors that one packed row holds at most.
 BLOCK = 4096
+#: Numbers that travel together when the tasks' tables are summed.
+NUMBERS_PER_PART = 512
 #: A variance below this share of the largest is rounding, not a direction.
 LEAST_VARIANCE = 1e-12
 
@@ -76,9 +79,12 @@ def _distinct_blocks(usable: DataFrame) -> DataFrame:
 
     def keys(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in batches:
-            x = _rounded(batch.column(0))
-            packed = np.ascontiguousarray(x).view(f"V{x.shape[1] * 8}").ravel() if x.size else []
-            yield pa.RecordBatch.from_arrays([pa.array([k.tobytes() for k in packed], pa.binary())], ["x"])
+            if not len(batch):
+                continue
+            x = np.ascontiguousarray(_rounded(batch.column(0)))
+            width = pa.binary(x.shape[1] * x.itemsize)
+            packed = pa.Array.from_buffers(width, len(x), [None, pa.py_buffer(x)])
+            yield pa.RecordBatch.from_arrays([packed.cast(pa.binary())], ["x"])
 
     def pack(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in batches:
@@ -97,10 +103,8 @@ def _distinct_blocks(usable: DataFrame) -> DataFrame:
 def _summed(blocks: DataFrame, table_of) -> np.ndarray:
     """The sum of ``table_of(x)``, a flat array of one length, over the vectors x of all blocks.
 
-    Each task adds up its own; the tasks' tables then meet entry by entry.
+    Each task adds up its own; the tasks' tables then meet part by part.
     """
-    whole = table_of(None).dtype == np.int64
-    kind = "long" if whole else "double"
 
     def add(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         total = table_of(None)
@@ -108,12 +112,9 @@ def _summed(blocks: DataFrame, table_of) -> np.ndarray:
             for row in batch.to_pylist():
                 steps = np.frombuffer(row["steps"], row["kind"]).reshape(row["vectors"], -1)
                 total = total + table_of(steps.astype(np.int64) + SHIFT)
-        yield pa.RecordBatch.from_arrays([pa.array(np.arange(len(total))), pa.array(total)], ["place", "value"])
+        yield from in_parts(total, NUMBERS_PER_PART)
 
-    added = blocks.mapInArrow(add, f"place long, value {kind}").groupBy("place").agg(F.sum("value").alias("value")).toArrow()
-    out = table_of(None)
-    out[added["place"].to_numpy()] = added["value"].to_numpy()
-    return out
+    return summed(blocks.mapInArrow(add, PARTS), table_of(None), NUMBERS_PER_PART)
 
 
 def _spread(x: np.ndarray, count: int, sums: np.ndarray) -> np.ndarray:
