@@ -6,7 +6,9 @@ is written as a table and read again as the next one's input.
 
 from __future__ import annotations
 
+import functools
 import uuid
+from collections.abc import Callable
 
 from pyspark.sql import DataFrame, SparkSession
 
@@ -14,6 +16,9 @@ from barwatch.llm import languages, leaks, near_copies, packing, passages
 from barwatch.llm.queries import tokenizer_json
 from barwatch.storage import checkpoint_root
 
+Stage = Callable[[SparkSession, DataFrame, str], DataFrame]
+BATCH_BYTES = 4 << 20
+
 
 def readable_language(spark: SparkSession, docs: DataFrame, data_dir: str) -> DataFrame:
     """Keep documents that are mainly in one known language."""
@@ -40,12 +45,27 @@ def packed(spark: SparkSession, docs: DataFrame, data_dir: str) -> DataFrame:
     return packing.pack(docs, tokenizer_json(), with_ids=True)
 
 
+def in_small_batches(stage: Stage) -> Stage:
+    """The stage with smaller Arrow batches, a setting that the session keeps.
+
+    Every core holds several batches of texts at a time, outside the executor's heap; the
+    default size suits tables of numbers.
+    """
+
+    @functools.wraps(stage)
+    def run_stage(spark: SparkSession, docs: DataFrame, data_dir: str) -> DataFrame:
+        spark.conf.set("spark.sql.execution.arrow.maxBytesPerBatch", BATCH_BYTES)
+        return stage(spark, docs, data_dir)
+
+    return run_stage
+
+
 STAGES = [
-    ("language", readable_language),
-    ("near copies", one_near_copy),
-    ("repeated passages", repeats_cut),
-    ("benchmark leaks", benchmark_free),
-    ("packing", packed),
+    ("language", in_small_batches(readable_language)),
+    ("near copies", in_small_batches(one_near_copy)),
+    ("repeated passages", in_small_batches(repeats_cut)),
+    ("benchmark leaks", in_small_batches(benchmark_free)),
+    ("packing", in_small_batches(packed)),
 ]
 
 
