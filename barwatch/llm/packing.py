@@ -10,6 +10,7 @@ one partly filled sequence at most.
 
 from __future__ import annotations
 
+import itertools
 import zlib
 from collections.abc import Iterator
 from typing import NamedTuple
@@ -24,6 +25,8 @@ from barwatch.llm.tokens import byte_encoding, encode_parts
 SEQUENCE_TOKENS = 2048
 END_OF_TEXT = 1
 GROUP_DOCUMENTS = 1024
+#: Ids in whole sequences that a task holds before it hands them on.
+HELD_TOKENS = 1 << 19
 _SEQUENCES_PER_GROUP = 1 << 40
 
 PIECES = (
@@ -54,9 +57,10 @@ class RoomTree:
 
 
 class Piece(NamedTuple):
-    """A run of one document's ids: where it starts there, and its ids."""
+    """A run of one document's ids: the document and its number of ids, where the run starts, and its ids."""
 
-    doc: int
+    doc_id: int | None
+    doc_tokens: int
     start: int
     ids: np.ndarray
 
@@ -85,11 +89,11 @@ def fill_gaps(sequences: list[list[Piece]], room: int) -> list[list[Piece]]:
         else:
             piece = donor.pop()
             given = min(gap, len(piece.ids))
-            sequences[to].append(Piece(piece.doc, piece.start, piece.ids[:given]))
+            sequences[to].append(piece._replace(ids=piece.ids[:given]))
             used[to] += given
             used[order[last]] -= given
             if given < len(piece.ids):
-                donor.append(Piece(piece.doc, piece.start + given, piece.ids[given:]))
+                donor.append(piece._replace(start=piece.start + given, ids=piece.ids[given:]))
     return [s for s in sequences if s]
 
 
@@ -107,28 +111,19 @@ def pack(
     ``end_id``, so a null or empty text is one id. Rows are packed as they come: repeated
     rows and null ids are packed too. ``ids_crc32`` is the checksum of the piece's ids as
     little-endian 32-bit numbers; ``with_ids`` adds the ids themselves. Other columns of
-    ``docs`` are ignored; an empty table gives no piece.
+    ``docs`` are ignored; an empty table gives no piece. A task holds one document, its
+    group's last parts, each shorter than a sequence, and ``HELD_TOKENS`` ids at most.
     """
     groups = max(1, -(-docs.count() // group_documents))
     vocabulary = docs.sparkSession.sparkContext.broadcast(tokenizer_json)
 
-    def pack_group(group: int, documents: list[tuple[int, np.ndarray]]) -> pa.RecordBatch:
-        sequences, rests = [], []
-        totals = [len(ids) for _, ids in documents]
-        for k, (_, ids) in enumerate(documents):
-            whole = len(ids) - len(ids) % sequence_tokens
-            sequences += [[Piece(k, at, ids[at : at + sequence_tokens])] for at in range(0, whole, sequence_tokens)]
-            if whole < len(ids):
-                rests.append(Piece(k, whole, ids[whole:]))
-        sequences += fill_gaps(first_fit_decreasing(rests, sequence_tokens), sequence_tokens)
+    def as_batch(sequences: list[list[Piece]], first: int) -> pa.RecordBatch:
+        """The sequences' pieces; the sequences are numbered from ``first`` on."""
         rows = []
-        for number, sequence in enumerate(sequences):
+        for number, sequence in enumerate(sequences, first):
             offset = 0
             for p in sequence:
-                rows.append(
-                    (documents[p.doc][0], p.start, len(p.ids), zlib.crc32(p.ids), totals[p.doc],
-                     group * _SEQUENCES_PER_GROUP + number, offset)
-                )
+                rows.append((p.doc_id, p.start, len(p.ids), zlib.crc32(p.ids), p.doc_tokens, number, offset))
                 offset += len(p.ids)
         columns = [pa.array(c, pa.int64()) for c in zip(*rows, strict=True)]
         names = [c.split()[0] for c in PIECES.split(", ")]
@@ -139,19 +134,31 @@ def pack(
             names.append("ids")
         return pa.RecordBatch.from_arrays(columns, names)
 
+    def pack_group(group: int, documents: Iterator[tuple[int | None, np.ndarray]]) -> Iterator[pa.RecordBatch]:
+        number, whole, rests = group * _SEQUENCES_PER_GROUP, [], []
+        for doc_id, ids in documents:
+            cut = len(ids) - len(ids) % sequence_tokens
+            for at in range(0, cut, sequence_tokens):
+                whole.append([Piece(doc_id, len(ids), at, ids[at : at + sequence_tokens])])
+                if len(whole) * sequence_tokens >= HELD_TOKENS:
+                    yield as_batch(whole, number)
+                    number, whole = number + len(whole), []
+            if cut < len(ids):
+                # A copy, as a view would keep the whole document.
+                rests.append(Piece(doc_id, len(ids), cut, ids[cut:].copy()))
+        sequences = whole + fill_gaps(first_fit_decreasing(rests, sequence_tokens), sequence_tokens)
+        if sequences:
+            yield as_batch(sequences, number)
+
     def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        encoding, current, documents = byte_encoding(vocabulary.value), None, []
-        end = np.array([end_id], np.uint32)
-        for batch in batches:
-            for group, doc_id, text in zip(*(c for c in batch.columns), strict=True):
-                if group.as_py() != current and documents:
-                    yield pack_group(current, documents)
-                    documents = []
-                current = group.as_py()
-                ids = np.concatenate([*encode_parts(encoding, text.as_py() or ""), end])
-                documents.append((doc_id.as_py(), ids.astype("<u4", copy=False)))
-        if documents:
-            yield pack_group(current, documents)
+        encoding, end = byte_encoding(vocabulary.value), np.array([end_id], np.uint32)
+        rows = (row for batch in batches for row in zip(*batch.columns, strict=True))
+        for group, members in itertools.groupby(rows, key=lambda row: row[0].as_py()):
+            documents = (
+                (doc_id.as_py(), np.concatenate([*encode_parts(encoding, text.as_py() or ""), end]).astype("<u4", copy=False))
+                for _, doc_id, text in members
+            )
+            yield from pack_group(group, documents)
 
     dealt = docs.select(
         F.pmod(F.xxhash64(F.lit("packing"), "doc_id"), F.lit(groups)).alias("group"),

@@ -11,7 +11,7 @@ from __future__ import annotations
 
 from typing import NamedTuple
 
-from pyspark.sql import DataFrame, Window
+from pyspark.sql import DataFrame, Row, Window
 from pyspark.sql import functions as F
 
 ROW_BYTES = 16
@@ -20,6 +20,8 @@ BUNDLES = 4096
 LARGE_PART = 1 / 64
 #: A group that outgrows a shard is divided into pieces of about this part of a shard.
 PIECE_PART = 1 / 16
+#: An item with this many times the rows of an average bundle is numbered in parts.
+CROWDED = 8
 
 
 class Node(NamedTuple):
@@ -91,12 +93,32 @@ def even_bins(sizes: list[int], count: int) -> list[int]:
     return bins
 
 
+def _in_parts(keyed: DataFrame, items: list[Row]) -> tuple[DataFrame, list[tuple[int, int, int, int]]]:
+    """``keyed`` with the ``part`` of its item that numbers a row, and the rows of every part.
+
+    An item may have few bytes but very many rows, such as empty texts. Parts keep any one
+    task from numbering them all; there are at most ``BUNDLES`` more of them than items.
+    """
+    rows_per_part = sum(r["rows"] for r in items) // BUNDLES + 1
+    crowded = [(r["item"], r["piece"], r["rows"] // rows_per_part) for r in items if r["rows"] >= CROWDED * rows_per_part]
+    whole = {(r["item"], r["piece"]): r["rows"] for r in items}
+    if not crowded:
+        return keyed.withColumn("part", F.lit(0).cast("long")), [(*key, 0, rows) for key, rows in whole.items()]
+    parts = keyed.sparkSession.createDataFrame(crowded, "item long, piece long, parts long")
+    part = F.pmod(F.xxhash64("doc_id", F.lit("part")), "parts")
+    keyed = keyed.join(F.broadcast(parts), ["item", "piece"], "left")
+    counted = keyed.filter("parts is not null").groupBy("item", "piece", part.alias("part")).count().collect()
+    for item, piece, _ in crowded:
+        del whole[item, piece]
+    counts = [(*key, 0, rows) for key, rows in whole.items()] + sorted(tuple(r) for r in counted)
+    return keyed.withColumn("part", F.coalesce(part, F.lit(0))).drop("parts"), counts
+
+
 def deal(docs: DataFrame, shards: int) -> DataFrame:
     """Every row's shard, below ``shards``, and its slot there, counted from 0 without gaps.
 
     ``size`` is the text's UTF-8 bytes plus ``ROW_BYTES``, so null and empty texts count
-    too, as equal texts. Repeated rows each have a slot; rows without id come first among
-    equal texts. Other columns are ignored; an empty table gives no rows.
+    too, as equal texts. Repeated rows and rows without id each have a slot. Other columns are ignored; an empty table gives no rows.
     """
     spark = docs.sparkSession
     sized = docs.select(
@@ -120,13 +142,16 @@ def deal(docs: DataFrame, shards: int) -> DataFrame:
     )
     items = keyed.groupBy("item", "piece").agg(F.sum("size").alias("bytes"), F.count("*").alias("rows"))
     listed = sorted(items.collect())
+    bins = dict(zip([(r["item"], r["piece"]) for r in listed], even_bins([r["bytes"] for r in listed], shards), strict=True))
+    keyed, counts = _in_parts(keyed, listed)
     placed, filled = [], [0] * shards
-    for row, shard in zip(listed, even_bins([r["bytes"] for r in listed], shards), strict=True):
-        placed.append((row["item"], row["piece"], shard, filled[shard]))
-        filled[shard] += row["rows"]
-    places = spark.createDataFrame(placed, "item long, piece long, shard int, before long")
-    order = Window.partitionBy("item", "piece").orderBy("doc_id", "text_crc32", "size")
+    for item, piece, part, rows in counts:
+        shard = bins[item, piece]
+        placed.append((item, piece, part, shard, filled[shard]))
+        filled[shard] += rows
+    places = spark.createDataFrame(placed, "item long, piece long, part long, shard int, before long")
+    order = Window.partitionBy("item", "piece", "part").orderBy("doc_id", "text_crc32", "size")
     numbered = keyed.withColumn("number", F.row_number().over(order) - 1)
-    return numbered.join(F.broadcast(places), ["item", "piece"]).select(
+    return numbered.join(F.broadcast(places), ["item", "piece", "part"]).select(
         "doc_id", "size", "text_crc32", "shard", (F.col("before") + F.col("number")).alias("slot")
     )
