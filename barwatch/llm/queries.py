@@ -22,7 +22,7 @@ from barwatch.llm import (
     toxicity,
     whitening,
 )
-from barwatch.llm.url_templates import Rule, judge
+from barwatch.llm.url_templates import Rule, has_prose, judge
 
 
 URL_RULES = [
@@ -101,8 +101,8 @@ def licenses_of_documents(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def judged_urls(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Every page's verdict, by ``URL_RULES`` or by its path's template."""
-    return judge(_table(spark, data_dir, "pages"), URL_RULES)
+    """Every page's verdict, by ``URL_RULES`` or by what the pages of its path's template hold."""
+    return judge(_table(spark, data_dir, "pages"), URL_RULES, has_prose(F.col("html")))
 
 
 def whitened_embeddings(spark: SparkSession, data_dir: str) -> DataFrame:

@@ -10,7 +10,7 @@ from pyspark.sql import functions as F
 
 from barwatch.llm import languages, leaks, licenses, paragraph_trees, shards, toxicity
 from barwatch.llm.queries import URL_RULES
-from barwatch.llm.url_templates import Rule, judge
+from barwatch.llm.url_templates import Rule, has_prose, judge
 
 LONG = "alpha beta gamma delta. " * 5000
 
@@ -103,6 +103,30 @@ def test_urls_share_the_verdict_of_their_template(spark):
     assert got[100] == "block" and got[101] == "allow"
 
 
+def test_pages_with_hidden_content_are_judged_by_their_template(spark):
+    prose = "<nav>a b c</nav><p>" + "it rained all day " * 10 + "</p>"
+    rows = []
+    for k in range(240):
+        author, title = f"author{'abcdefghij'[k % 10]}{'klmnop'[k // 10 % 6]}", "tuv"[k // 2 % 3]
+        kind, html = ("tags", "<p>none</p>") if k % 2 else ("posts", prose)
+        rows.append((k, f"http://blog.org/{kind}/{author}/{title}", html if k % 5 else None, kind == "posts"))
+    rows += [(500, "http://alone.org/x", None, True), (501, "http://deep.org" + "/y" * 50, prose, True), (502, None, None, True)]
+    pages = spark.createDataFrame(rows, "page_id long, url string, html string, good boolean")
+    got = {r["page_id"]: r for r in judge(pages, URL_RULES, has_prose(F.col("html"))).collect()}
+    assert len(got) == len(rows)
+    assert all((got[k]["verdict"] == "allow") == good for k, _, _, good in rows)
+    # All authors are one branch: every page of a kind and title has the same purity.
+    assert len({got[k]["purity"] for k in range(1, 240, 6)}) == 1
+    assert judge(pages.limit(0), URL_RULES).count() == 0
+
+
+def test_one_good_page_beside_blocked_branches_stays(spark):
+    rows = [(k, f"http://bad.net/{'es' if k % 2 else 'fr'}/{k}", "") for k in range(60)] + [(99, "http://bad.net/de/7", "w " * 50)]
+    pages = spark.createDataFrame(rows, "page_id long, url string, html string")
+    got = {r["page_id"]: r["verdict"] for r in judge(pages, URL_RULES, has_prose(F.col("html"))).collect()}
+    assert got.pop(99) == "allow" and set(got.values()) == {"block"}
+
+
 def test_paragraph_trees_follow_ids(docs):
     rows = {r["doc_id"]: r for r in paragraph_trees.edited_by_next(docs.filter("doc_id < 5")).collect()}
     assert set(rows) == {1, 2, 3, 4} and rows[2]["fingerprint"] == rows[3]["fingerprint"] != rows[4]["fingerprint"]
