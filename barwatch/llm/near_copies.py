@@ -18,7 +18,7 @@ import pyarrow as pa
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from barwatch.llm.classes import linked_classes
+from barwatch.llm.classes import connecting_links, linked_classes
 from barwatch.llm.filters import filter_of, may_pass
 from barwatch.llm.frequencies import bucket_of, document_weights
 from barwatch.llm.words import mix, shingles_of, slices, words_of
@@ -31,7 +31,7 @@ DRAWS_PER_BAND = 3
 #: Shingles are counted by hash, so the frequency table keeps its size on any corpus.
 BUCKETS = 1 << 18
 #: Texts of a band are compared in blocks of about so many texts or shingles, whichever is less.
-BLOCK_TEXTS = 64
+BLOCK_TEXTS = 256
 BLOCK_SHINGLES = 1 << 19
 
 _random = np.random.Generator(np.random.PCG64(5))
@@ -141,11 +141,12 @@ def texts_of(docs: DataFrame, keys: DataFrame) -> DataFrame:
 
 
 def near_links(docs: DataFrame) -> DataFrame:
-    """Links (``a``, ``b``) between distinct texts whose similarity is at least ``SIMILARITY``.
+    """Links (``a``, ``b``) that connect all distinct texts whose similarity is at least ``SIMILARITY``.
 
     In every band a text is compared with the one that shares most bands with others: the
     original, where copies vary it. A large group of copies so costs one comparison each. All
-    texts of the band that are unlike it are compared with all others of the band, in blocks.
+    texts of the band that are unlike it are compared with all others of the band, in blocks. Many of those can be alike, so of the
+    links within blocks only enough are kept to connect the same texts.
     """
     spark = docs.sparkSession
     ensure_checkpoint_dir(spark)
@@ -184,7 +185,8 @@ def near_links(docs: DataFrame) -> DataFrame:
     alike = to_leaders.select(F.col("a").alias("key"), "b")
     unlike = led.join(alike, ["key", "b"], "left_anti").select("band", "key", "size").checkpoint()
     copies = led.join(alike, ["key", "b"], "left_semi").select("band", "key", "size")
-    return to_leaders.union(_links_within(unlike, texts, idf, copies)).distinct()
+    within = connecting_links(_links_within(unlike, texts, idf, copies))
+    return to_leaders.select("a", "b").union(within).distinct().checkpoint()
 
 
 def _links_within(open_: DataFrame, texts: DataFrame, idf, copies: DataFrame | None = None) -> DataFrame:
@@ -230,7 +232,7 @@ def _links_within(open_: DataFrame, texts: DataFrame, idf, copies: DataFrame | N
         every = F.explode(F.expr("sequence(-beside, -1L)")).alias("low")
         cells = cells.union(dealt.join(counts, "band").select("band", "key", "block", every, F.col("block").alias("high")))
     met = cells.join(texts, "key").groupBy("band", "low", "high")
-    return met.applyInArrow(compare, "a string, b string, similarity double").checkpoint()
+    return met.applyInArrow(compare, "a string, b string, similarity double")
 
 
 def near_copy_classes(docs: DataFrame) -> DataFrame:
