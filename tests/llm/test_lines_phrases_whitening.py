@@ -113,6 +113,22 @@ def test_phrases_equal_a_plain_loop(spark):
     assert collocations.collocations(docs, 10**6).count() == 0
 
 
+def test_phrases_are_not_collected(spark, monkeypatch):
+    """With 8 words there are 64 pairs but 4,600 longer phrases: these stay distributed."""
+    pick, collected = random.Random(2), []
+    docs = spark.createDataFrame([(" ".join(pick.choices("abcdefgh", k=500)), "en") for _ in range(60)], "text string, lang string")
+    collect = type(docs).toArrow
+
+    def counted(df):
+        table = collect(df)
+        collected.append(table.num_rows)
+        return table
+
+    monkeypatch.setattr(type(docs), "toArrow", counted)
+    assert collocations.collocations(docs, 2).count() == 2000
+    assert max(collected) <= 64
+
+
 def test_a_trie_knows_its_sequences_and_no_others():
     pick = np.random.default_rng(1)
     pairs = np.unique(np.minimum(pick.pareto(0.6, (4000, 2)).astype(int) + 1, 900), axis=0)
