@@ -41,7 +41,9 @@ def summed(parts: DataFrame, like: np.ndarray, length: int) -> np.ndarray:
             yield pa.RecordBatch.from_arrays([pa.array([at]), pa.array([total.tobytes()])], ["part", "numbers"])
 
     out = np.zeros(size, kind)
-    for row in parts.repartition("part").mapInArrow(add, PARTS).toArrow().to_pylist():
+    # No more tasks than there are parts, however finely shuffles are cut.
+    met = parts.repartition("part").coalesce(max(1, -(-size // length)))
+    for row in met.mapInArrow(add, PARTS).toArrow().to_pylist():
         part = np.frombuffer(row["numbers"], kind)
         out[row["part"] : row["part"] + len(part)] = part
     return out

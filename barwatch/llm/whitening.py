@@ -30,6 +30,8 @@ STEPS_PER_UNIT = 64
 SHIFT = 1_000_000
 #: Vectors that one packed row holds at most.
 BLOCK = 4096
+#: Packed bytes that a task reads in one pass, at least.
+TASK_BYTES = 4 << 20
 #: Numbers that travel together when the tasks' tables are summed.
 NUMBERS_PER_PART = 512
 #: A variance below this share of the largest is rounding, not a direction.
@@ -74,7 +76,8 @@ def _distinct_blocks(usable: DataFrame) -> DataFrame:
     """Every distinct rounded vector once, many to a row, in the narrowest integers that hold them.
 
     Copies are dropped within each task before they are shuffled. The blocks are checkpointed:
-    all later passes read them instead of the embeddings.
+    all later passes read them instead of the embeddings. There are many passes, so their tasks
+    follow the blocks' size, not the number of shuffle partitions.
     """
 
     def keys(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
@@ -97,7 +100,9 @@ def _distinct_blocks(usable: DataFrame) -> DataFrame:
 
     distinct = usable.select("embedding").mapInArrow(keys, "x binary").dropDuplicates()
     ensure_checkpoint_dir(usable.sparkSession)
-    return distinct.mapInArrow(pack, "vectors long, kind string, steps binary").checkpoint(eager=True)
+    blocks = distinct.mapInArrow(pack, "vectors long, kind string, steps binary").checkpoint(eager=True)
+    size = blocks.agg(F.sum(F.length("steps"))).first()[0] or 0
+    return blocks.coalesce(size // TASK_BYTES + 1)
 
 
 def _summed(blocks: DataFrame, table_of) -> np.ndarray:

@@ -167,6 +167,18 @@ def test_whitening_equals_a_full_decomposition(spark):
     assert np.allclose(shares, values[::-1][:8] / values.sum()) and got["identity_error"].max() < 1e-12
 
 
+def test_whitening_passes_need_few_tasks(spark):
+    """Hundreds of shuffle partitions do not make as many tasks of every pass over little data."""
+    rows = [(k, [float(k % 7), float(k % 11), k / 5]) for k in range(500)]
+    table = spark.createDataFrame(rows, "vec_id long, embedding array<double>").repartition(9)
+    spark.conf.set("spark.sql.adaptive.coalescePartitions.enabled", "false")
+    try:
+        blocks = whitening._distinct_blocks(table)
+        assert blocks.rdd.getNumPartitions() == 1 and blocks.toPandas()["vectors"].sum() == 500
+    finally:
+        spark.conf.unset("spark.sql.adaptive.coalescePartitions.enabled")
+
+
 def test_whitening_of_few_vectors(spark):
     rows = [(1, [1.0, 2.0, 0.0]), (2, [1.0, 2.0, 0.0]), (3, [4.0, 2.0, 0.0])]
     table = spark.createDataFrame(rows, "vec_id long, embedding array<float>")
