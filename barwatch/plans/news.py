@@ -116,4 +116,9 @@ def land_news(spark: SparkSession, data_dir: str, responses: DataFrame) -> DataF
     articles.write.mode("append").partitionBy("fetch_day").parquet(path)
     if not table_exists(spark, path):
         return spark.createDataFrame([], NEWS_ARTICLES)
-    return landed().join(asked.select(*RESPONSE_KEY), RESPONSE_KEY, "left_semi").select(*NEWS_ARTICLES.names)
+    keys = asked.select(*RESPONSE_KEY)
+    stored = landed()
+    # Mostly all of these days' responses were asked for; the keys alone tell, and the texts need no shuffle.
+    if not stored.select(*RESPONSE_KEY).distinct().join(keys, RESPONSE_KEY, "left_anti").isEmpty():
+        stored = stored.join(keys, RESPONSE_KEY, "left_semi")
+    return stored.select(*NEWS_ARTICLES.names)
