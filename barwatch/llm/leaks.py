@@ -41,20 +41,35 @@ def _terms(words: Words) -> np.ndarray:
     return bucket_of(shingles_of(words, 1)[0], BUCKETS)
 
 
-def latent_basis(passages: DataFrame, weights: np.ndarray, rank: int = RANK) -> np.ndarray:
-    """For every word bucket its weighted place in the ``rank`` leading directions of the passages.
+def _terms_in(passages: DataFrame) -> np.ndarray:
+    """For every word bucket its row in tables of the buckets that the passages use, from 1; 0 for the others."""
+
+    def terms(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        for batch in slices(batches):
+            yield pa.RecordBatch.from_arrays([pa.array(np.unique(_terms(words_of(batch.column(0)))))], ["term"])
+
+    used = np.sort(passages.select("text").mapInArrow(terms, "term long").distinct().toArrow()["term"].to_numpy())
+    rows = np.zeros(BUCKETS, np.int32)
+    rows[used] = np.arange(1, len(used) + 1)
+    return rows
+
+
+def latent_basis(passages: DataFrame, weights: np.ndarray, row_of: np.ndarray, rank: int = RANK) -> np.ndarray:
+    """For every row of ``row_of`` its weighted place in the ``rank`` leading directions of the passages.
 
     A range finder with one power step: each task multiplies its rows of the TF-IDF matrix
-    A by the test matrix and back, so only sums of A'(A X) leave it.
+    A by the test matrix and back, so only sums of A'(A X) leave it. Words that no passage has
+    share row 0, which is 0, so the tasks' tables are as large as the passages' vocabulary.
     """
     spark = passages.sparkSession
     width = rank + 8
+    used = np.flatnonzero(row_of)
 
     def multiply(test: np.ndarray) -> np.ndarray:
-        sent = spark.sparkContext.broadcast(test)
+        sent = spark.sparkContext.broadcast(_with_empty_row(test[used]))
 
         def partial(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-            total = np.zeros((BUCKETS, width), np.float32)
+            total = np.zeros((len(used) + 1, width), np.float32)
             for batch in slices(batches):
                 words = words_of(batch.column(0))
                 terms = _terms(words)
@@ -62,7 +77,8 @@ def latent_basis(passages: DataFrame, weights: np.ndarray, rank: int = RANK) ->
                     own, times = np.unique(terms[a:b], return_counts=True)
                     weight = (times * weights[own]).astype(np.float32)
                     weight /= np.linalg.norm(weight) or 1
-                    total[own] += np.outer(weight, weight @ sent.value[own])
+                    at = row_of[own]
+                    total[at] += np.outer(weight, weight @ sent.value[at])
             some = np.flatnonzero(total.any(axis=1))
             lists = pa.ListArray.from_arrays(np.arange(0, len(some) * width + 1, width, dtype=np.int32), total[some].ravel())
             yield pa.RecordBatch.from_arrays([pa.array(some), lists], ["term", "row"])
@@ -79,7 +95,7 @@ def latent_basis(passages: DataFrame, weights: np.ndarray, rank: int = RANK) ->
         table = parts.groupBy(F.expr("term div 1024")).applyInArrow(add, "term long, row array<float>").toArrow()
         out = np.zeros((BUCKETS, width), np.float32)
         if table.num_rows:
-            out[table["term"].to_numpy()] = table["row"].combine_chunks().flatten().to_numpy().reshape(-1, width)
+            out[used[table["term"].to_numpy() - 1]] = table["row"].combine_chunks().flatten().to_numpy().reshape(-1, width)
         return out
 
     start = np.random.Generator(np.random.PCG64(3)).standard_normal((BUCKETS, width)).astype(np.float32)
@@ -88,7 +104,11 @@ def latent_basis(passages: DataFrame, weights: np.ndarray, rank: int = RANK) ->
     values, turn = np.linalg.eigh((gram + gram.T) / 2)
     kept = values[::-1][:rank] > 1e-6 * max(values[-1], 1e-12)
     basis = basis @ turn[:, ::-1][:, :rank][:, kept]
-    return (basis * weights[:, None]).astype(np.float32)
+    return _with_empty_row((basis * weights[:, None]).astype(np.float32)[used])
+
+
+def _with_empty_row(table: np.ndarray) -> np.ndarray:
+    return np.vstack([np.zeros_like(table, shape=(1, table.shape[1])), table])
 
 
 class Anchors(NamedTuple):
@@ -107,13 +127,15 @@ class Anchors(NamedTuple):
 class Items(NamedTuple):
     """Benchmark items: ids, word hashes, and unit vectors in the latent space of ``basis``.
 
-    ``weights`` are those of the word buckets, which ``basis`` includes.
+    ``weights`` are those of the word buckets, which ``basis`` includes; ``row_of`` says which of
+    its rows is a bucket's.
     """
 
     ids: list[int]
     words: list[np.ndarray]
     vectors: np.ndarray
     basis: np.ndarray
+    row_of: np.ndarray
     weights: np.ndarray
     anchors: Anchors
 
@@ -182,14 +204,14 @@ def _anchored(words: Words, terms: np.ndarray, items: Items) -> tuple[np.ndarray
     return at[(inside + last)[together] // 2], group[inside][together] // 2
 
 
-def _index(benchmark: pa.Table, basis: np.ndarray, weights: np.ndarray) -> Items:
+def _index(benchmark: pa.Table, basis: np.ndarray, row_of: np.ndarray, weights: np.ndarray) -> Items:
     texts = benchmark["text"].combine_chunks()
     words = words_of(texts)
     terms = _terms(words)
     lists = [words.hashes[a:b] for a, b in zip(words.first[:-1], words.first[1:], strict=True)]
-    vectors = [basis[terms[a:b]].sum(axis=0) for a, b in zip(words.first[:-1], words.first[1:], strict=True)]
+    vectors = [basis[row_of[terms[a:b]]].sum(axis=0) for a, b in zip(words.first[:-1], words.first[1:], strict=True)]
     return Items(
-        benchmark["item_id"].to_pylist(), lists, _unit(np.array(vectors)), basis, weights, _anchors(lists, weights)
+        benchmark["item_id"].to_pylist(), lists, _unit(np.array(vectors)), basis, row_of, weights, _anchors(lists, weights)
     )
 
 
@@ -219,7 +241,7 @@ def leaks_in(texts: pa.Array, items: Items) -> list[tuple[int, int, int, int, fl
     for a in range(0, len(begins), 256):
         b = min(a + 256, len(begins))
         end = begins[b] if b < len(begins) else len(terms)
-        parts[a:b] = np.add.reduceat(items.basis[terms[begins[a] : end]], begins[a:b] - begins[a], axis=0)
+        parts[a:b] = np.add.reduceat(items.basis[items.row_of[terms[begins[a] : end]]], begins[a:b] - begins[a], axis=0)
     squares = np.add.reduceat(items.weights[terms].astype(np.float64) ** 2, begins)
     follows = np.append(owner[1:] == owner[:-1], False)
     behind = np.flatnonzero(follows) + 1
@@ -265,9 +287,10 @@ def _passes(docs: DataFrame, benchmark: DataFrame) -> Iterator[Items]:
     if passes:
         # Squared, so that the words any two texts share say little.
         weights = document_weights(docs, 1, BUCKETS) ** 2
-        basis = latent_basis(named, weights)
+        row_of = _terms_in(named)
+        basis = latent_basis(named, weights, row_of)
     for k in range(passes):
-        yield _index(named.filter(F.pmod(F.xxhash64("item_id", "text"), F.lit(passes)) == k).toArrow(), basis, weights)
+        yield _index(named.filter(F.pmod(F.xxhash64("item_id", "text"), F.lit(passes)) == k).toArrow(), basis, row_of, weights)
 
 
 def leaked_items(docs: DataFrame, benchmark: DataFrame) -> DataFrame:

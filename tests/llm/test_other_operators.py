@@ -170,6 +170,14 @@ def test_leaks(spark, docs):
     assert leaks.leaked_items(docs, benchmark).count() == 0
 
 
+def test_leak_tables_are_as_large_as_the_benchmark(spark):
+    docs = spark.createDataFrame([(k, f"word{k} and more") for k in range(500)], "doc_id long, text string")
+    benchmark = spark.createDataFrame([(7, "what lies under the bridge")], "item_id long, text string")
+    (items,) = leaks._passes(docs, benchmark)
+    assert len(items.basis) == 6  # its five words, and one row for all others
+    assert leaks.leaked_items(docs, spark.createDataFrame([(8, "...")], benchmark.schema)).count() == 0
+
+
 def test_no_item_of_a_large_benchmark_is_lost(spark):
     """Made-up items, far more than the latent space has directions, each planted word for word."""
     pick = random.Random(4)
