@@ -59,14 +59,16 @@ def latent_basis(passages: DataFrame, weights: np.ndarray, row_of: np.ndarray, r
 
     A range finder with one power step: each task multiplies its rows of the TF-IDF matrix
     A by the test matrix and back, so only sums of A'(A X) leave it. Words that no passage has
-    share row 0, which is 0, so the tasks' tables are as large as the passages' vocabulary.
+    share row 0, which is 0, so the tables of the tasks and of the driver are as large as the
+    passages' vocabulary.
     """
     spark = passages.sparkSession
     width = rank + 8
     used = np.flatnonzero(row_of)
+    size = max(len(used), width)
 
     def multiply(test: np.ndarray) -> np.ndarray:
-        sent = spark.sparkContext.broadcast(_with_empty_row(test[used]))
+        sent = spark.sparkContext.broadcast(_with_empty_row(test[: len(used)]))
 
         def partial(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
             total = np.zeros((len(used) + 1, width), np.float32)
@@ -93,18 +95,22 @@ def latent_basis(passages: DataFrame, weights: np.ndarray, row_of: np.ndarray, r
 
         parts = passages.select("text").mapInArrow(partial, "term long, row array<float>")
         table = parts.groupBy(F.expr("term div 1024")).applyInArrow(add, "term long, row array<float>").toArrow()
-        out = np.zeros((BUCKETS, width), np.float32)
+        out = np.zeros((size, width), np.float32)
         if table.num_rows:
-            out[used[table["term"].to_numpy() - 1]] = table["row"].combine_chunks().flatten().to_numpy().reshape(-1, width)
+            out[table["term"].to_numpy() - 1] = table["row"].combine_chunks().flatten().to_numpy().reshape(-1, width)
         return out
 
-    start = np.random.Generator(np.random.PCG64(3)).standard_normal((BUCKETS, width)).astype(np.float32)
+    # Drawn for every bucket, a part at a time, so that a word's row does not depend on the others.
+    random, part = np.random.Generator(np.random.PCG64(3)), 1024
+    start = np.concatenate(
+        [random.standard_normal((part, width)).astype(np.float32)[row_of[at : at + part] > 0] for at in range(0, BUCKETS, part)]
+    )
     basis = np.linalg.qr(multiply(start))[0]
     gram = basis.T @ multiply(basis)
     values, turn = np.linalg.eigh((gram + gram.T) / 2)
     kept = values[::-1][:rank] > 1e-6 * max(values[-1], 1e-12)
     basis = basis @ turn[:, ::-1][:, :rank][:, kept]
-    return _with_empty_row((basis * weights[:, None]).astype(np.float32)[used])
+    return _with_empty_row((basis[: len(used)] * weights[used, None]).astype(np.float32))
 
 
 def _with_empty_row(table: np.ndarray) -> np.ndarray:

@@ -4,7 +4,9 @@ from __future__ import annotations
 
 import datetime as dt
 import random
+import tracemalloc
 
+import numpy as np
 import pytest
 from pyspark.sql import functions as F
 
@@ -187,3 +189,16 @@ def test_no_item_of_a_large_benchmark_is_lost(spark):
     docs, benchmark = spark.createDataFrame(texts, "doc_id long, text string"), spark.createDataFrame(items, "item_id long, text string")
     found = {(r["doc_id"], r["item_id"]) for r in leaks.leaked_items(docs, benchmark).collect()}
     assert found == {(k, k) for k, _ in items}
+
+
+def test_tables_of_a_small_benchmark_are_small(spark):
+    passages = spark.createDataFrame([("one two three four",), ("three four five",), ("...",)], "text string")
+    row_of = leaks._terms_in(passages)
+    weights = np.ones(leaks.BUCKETS, np.float32)
+    tracemalloc.start()
+    basis = leaks.latent_basis(passages, weights, row_of)
+    most = tracemalloc.get_traced_memory()[1]
+    tracemalloc.stop()
+    assert basis.shape == (6, 2)
+    assert most < 8 << 20
+    assert np.allclose(basis.T @ basis, np.eye(2), atol=1e-5)
