@@ -1,15 +1,17 @@
 """Passages that repeat across documents, found by compact windows.
 
-A text is its sequence of five-word shingles. Under one hash function, all subsequences
-whose smallest hash stands at place c, that begin from l on and end by r, form one compact
-window (l, c, r): a node of the Cartesian tree over the hashes. Long enough subsequences
-need about two windows for each such length, so a text gives few. Windows of two texts
-with the same smallest hash hold all pairs of passages that share it. Where windows of
-several hash functions overlap in both texts, the passages are compared word by word.
-
-A hash value leads to one document only, which may have no more than the phrase. So runs as
-long as a passage whose phrases recur are looked up whole as well: those lead to a document
-that has the passage.
+A text is its sequence of five-word shingles. Two passages that are alike have few edits, so
+the longer of the stretches beside an edit is the same in both and has a least length. Each
+text's runs of some shingles are hashed; all subsequences whose smallest hash stands at place
+c, that begin from l on and end by r, form one compact window (l, c, r): a node of the
+Cartesian tree over the hashes. The centres c of windows as long as that least stretch are few,
+and equal stretches have one in common.
+
+A centre's hash leads to the first document that has it, and the two are compared word by
+word. That document may have no more than the phrase. So where no passage was found around a
+centre, its surroundings are compared with those of all earlier documents that have the phrase.
+Where a passage ends, runs that reach beyond it are looked up whole, as another document may
+have more of it.
 """
 
 from __future__ import annotations
@@ -29,8 +31,11 @@ from barwatch.storage import ensure_checkpoint_dir
 SHINGLE_WORDS = 5
 PASSAGE_WORDS = 50
 SIMILARITY = 0.8
-HASHES = 4
-_FACTORS = np.random.Generator(np.random.PCG64(7)).integers(1, 2**63, HASHES).astype(np.uint64) | np.uint64(1)
+#: A centre is a run of so many shingles, or fewer for very short passages.
+CENTRE = 6
+#: Surroundings are compared in blocks of so many.
+BLOCK = 1024
+_FACTOR = np.random.Generator(np.random.PCG64(7)).integers(1, 2**63, dtype=np.uint64) | np.uint64(1)
 
 SPANS = (
     "doc_id long, first_word int, last_word int, first_byte long, last_byte long, "
@@ -49,7 +54,7 @@ def _sliding(x: np.ndarray, width: int, pick: np.ufunc) -> np.ndarray:
 
 def _runs_of(x: np.ndarray, width: int) -> np.ndarray:
     """A hash of every run of ``width`` values."""
-    return _sliding(x, width, lambda a, b: mix(a * _FACTORS[0] + b))
+    return _sliding(x, width, lambda a, b: mix(a * _FACTOR + b))
 
 
 def compact_windows(hashes: np.ndarray, width: int) -> tuple[np.ndarray, np.ndarray, np.ndarray]:
@@ -78,80 +83,128 @@ def compact_windows(hashes: np.ndarray, width: int) -> tuple[np.ndarray, np.ndar
     return l[kept], places[kept], r[kept]
 
 
-def _windows(docs: DataFrame, width: int, known: Broadcast | None = None) -> DataFrame:
-    """A row for each compact window; with ``known``, a filter, only those whose value may be in it."""
+def _centres(docs: DataFrame, width: int, known: Broadcast | None = None, around: int = 0) -> DataFrame:
+    """(``value``, ``doc_id``, ``place``): centres of which all equal stretches that passages of ``width`` need have one.
+
+    With ``known``, a filter, only those whose value may be in it. With ``around``, also the
+    shingles up to so many places away (``near``, as 32-bit hashes) and the centre's place there.
+    """
+    stretch = max(1, (width - SHINGLE_WORDS + 1) // 2)
+    run = min(CENTRE, stretch)
 
     def cut(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in slices(batches):
             shingles, first = shingles_of(words_of(batch.column(1)), SHINGLE_WORDS)
+            if len(shingles) < run:
+                continue
             owner = np.repeat(np.arange(len(first) - 1), np.diff(first))
-            begins = first[:-1] + np.arange(1, len(first))
-            spaced = np.zeros(len(shingles) + len(first), np.uint64)
-            at = np.arange(len(shingles)) + owner + 1
-            ids = batch.column(0)
-            for k in range(HASHES):
-                spaced[at] = mix(shingles * _FACTORS[k]) | np.uint64(1)
-                l, c, r = compact_windows(spaced, width)
-                if known is not None:
-                    kept = passing(spaced[c], known)
-                    l, c, r = l[kept], c[kept], r[kept]
-                text = np.searchsorted(begins, c, side="right") - 1
-                columns = [pa.array(spaced[c].view(np.int64)), ids.take(pa.array(text))]
-                columns += [pa.array((x - begins[text]).astype(np.int32)) for x in (l, c, r)]
-                columns.append(pa.array(np.full(len(c), k, np.int8)))
-                yield pa.RecordBatch.from_arrays(columns, ["value", "doc_id", "l", "c", "r", "k"])
-
-    return docs.select("doc_id", "text").mapInArrow(cut, "value long, doc_id long, l int, c int, r int, k byte")
-
-
-def _whole_runs(docs: DataFrame, width: int, known: Broadcast, wanted: Broadcast | None = None) -> DataFrame:
-    """(``value``, ``doc_id``) of all runs of ``width`` shingles whose smallest hashes may all be in ``known``.
-
-    With ``wanted``, a filter, only those whose own value may be in it.
-    """
+            values = mix(_runs_of(shingles, run)) | np.uint64(1)
+            values[owner[: len(values)] != owner[run - 1 :]] = 0
+            places = compact_windows(values, stretch - run + 1)[1]
+            # Of one phrase said over and over, the first place is enough.
+            places = places[np.diff(places, prepend=-2) * (values[places] == values[places - 1]) != 1]
+            if known is not None:
+                places = places[passing(values[places], known)]
+            text = owner[places]
+            columns = [pa.array(values[places].view(np.int64)), batch.column(0).take(pa.array(text))]
+            columns.append(pa.array((places - first[text]).astype(np.int32)))
+            if around:
+                begins, ends = np.maximum(places - around, first[text]), np.minimum(places + run + around, first[text + 1])
+                bounds = np.concatenate([[0], np.cumsum(ends - begins)])
+                at = np.arange(bounds[-1]) + np.repeat(begins - bounds[:-1], ends - begins)
+                near = pa.array(shingles.view(np.int64)[at].astype(np.int32))
+                columns += [pa.ListArray.from_arrays(pa.array(bounds.astype(np.int32)), near), pa.array((places - begins).astype(np.int32))]
+            yield pa.RecordBatch.from_arrays(columns, names)
+
+    schema = "value long, doc_id long, place int" + (", near array<int>, centre int" if around else "")
+    names = [c.split()[0] for c in schema.split(", ")]
+    return docs.select("doc_id", "text").mapInArrow(cut, schema)
+
+
+def _whole_runs(docs: DataFrame, width: int, wanted: Broadcast) -> DataFrame:
+    """(``value``, ``doc_id``) of all runs of ``width`` shingles whose hash may be in ``wanted``, a filter."""
 
     def cut(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in slices(batches):
             shingles, first = shingles_of(words_of(batch.column(1)), SHINGLE_WORDS)
             if len(shingles) < width:
                 continue
-            begins = np.arange(len(shingles) - width + 1)
-            text = np.searchsorted(first, begins, side="right") - 1
-            kept = begins + width <= first[text + 1]
-            for k in range(HASHES):
-                kept &= passing(_sliding(mix(shingles * _FACTORS[k]) | np.uint64(1), width, np.minimum), known)
             values = _runs_of(shingles, width)
-            if wanted is not None:
-                kept &= passing(values, wanted)
-            yield pa.RecordBatch.from_arrays([pa.array(values[kept].view(np.int64)), batch.column(0).take(pa.array(text[kept]))], ["value", "doc_id"])
+            begins = np.flatnonzero(passing(values, wanted))
+            text = np.searchsorted(first, begins, side="right") - 1
+            within = begins + width <= first[text + 1]
+            columns = [pa.array(values[begins[within]].view(np.int64)), batch.column(0).take(pa.array(text[within]))]
+            yield pa.RecordBatch.from_arrays(columns, ["value", "doc_id"])
 
     return docs.select("doc_id", "text").mapInArrow(cut, "value long, doc_id long")
 
 
 def _sources(rows: DataFrame) -> DataFrame:
-    """(``value``, ``source_id``): the first document of each value that several have."""
-    ends = rows.groupBy("value").agg(F.min("doc_id").alias("source_id"), F.max("doc_id").alias("last"))
-    return ends.filter("last > source_id").select("value", "source_id").checkpoint()
+    """(``value``, ``source_id``, ``places``): the first document of each value that several have, and how often it occurs."""
+    ends = rows.groupBy("value").agg(
+        F.min("doc_id").alias("source_id"), F.max("doc_id").alias("last"), F.count("*").alias("places")
+    )
+    return ends.filter("last > source_id").drop("last").checkpoint()
 
 
-def _candidates(docs: DataFrame, width: int) -> DataFrame:
-    """(``doc_id``, ``source_id``) where a whole run or overlapping windows of two hash functions lead to the source.
+def _alike_around(docs: DataFrame, width: int, open_: DataFrame) -> DataFrame:
+    """(``doc_id``, ``source_id``): for each centre in ``open_`` the first document with a passage alike around it.
 
-    Each value leads to the first document that has it, so a passage in very many documents
-    gives a row for each, not for each pair.
+    Every centre meets all others of its value, in blocks, so a group's size is bounded.
     """
-    first = _sources(_windows(docs, width))
-    known = filter_of(first)
-    runs = _sources(_whole_runs(docs, width, known))
-    met = _windows(docs, width, known).join(first, "value").filter("doc_id != source_id")
-    lists = met.groupBy("doc_id", "source_id").agg(F.array_sort(F.collect_set(F.struct("c", "k", "l", "r"))).alias("w"))
-    near = lists.filter("size(w) > 1").filter(
-        "exists(sequence(0, size(w) - 2), i -> w[i].k != w[i + 1].k"
-        " and greatest(w[i].l, w[i + 1].l) <= w[i].c and w[i + 1].c <= least(w[i].r, w[i + 1].r)"
-        f" and least(w[i].r, w[i + 1].r) - greatest(w[i].l, w[i + 1].l) >= {width - 1})"
-    ).select("doc_id", "source_id")
-    exact = _whole_runs(docs, width, known, filter_of(runs)).join(runs, "value").filter("doc_id != source_id").select("doc_id", "source_id")
-    return near.union(exact).distinct()
+    values = open_.select("value").distinct()
+    reach = width + 2 * SHINGLE_WORDS
+    members = _centres(docs, width, filter_of(values), reach).join(values, "value").checkpoint()
+    asked = members.join(open_.select("value", "doc_id", "place").distinct(), ["value", "doc_id", "place"], "left_semi")
+    least = int(SIMILARITY * width)
+
+    def compare(table: pa.Table) -> pa.Table:
+        table = table.combine_chunks().sort_by("doc_id")
+        near = table["near"].combine_chunks()
+        shingles, first = near.flatten().to_numpy().view(np.uint32).astype(np.uint64), near.offsets.to_numpy()
+        first = first - first[0]
+        ids, centre, place = (table[c].to_numpy() for c in ("doc_id", "centre", "place"))
+        is_asked = table["asked"].to_numpy()
+        distinct, number = np.unique(shingles, return_inverse=True)
+        owner = np.repeat(np.arange(len(ids)), np.diff(first))
+        held, times = np.unique(number * len(ids) + owner, return_counts=True)
+        of, holder = np.divmod(held, len(ids))
+        bounds = np.searchsorted(of, np.arange(len(distinct) + 1))
+        most, frequency = np.maximum.reduceat(times, bounds[:-1]), np.diff(bounds)
+        found = []
+        for i in np.flatnonzero(is_asked).tolist():
+            mine = slice(first[i], first[i + 1])
+            own = np.unique(number[mine])
+            own = own[np.argsort(-frequency[own], kind="stable")]
+            # The commonest are too few to make a passage, so a partner has one of the others too.
+            rare = own[np.cumsum(most[own]) >= least]
+            rare = rare[frequency[rare] > 1]
+            near_by = [holder[bounds[n] : bounds[n + 1]] for n in rare.tolist()]
+            others = np.unique(np.concatenate(near_by)) if near_by else holder[:0]
+            for j in others[(ids[others] < ids[i]) & ~is_asked[others]].tolist():
+                if np.isin(shingles[first[j] : first[j + 1]], shingles[mine]).sum() < least:
+                    continue
+                shared = shared_passages(shingles[mine], shingles[first[j] : first[j + 1]], width)
+                if any(start <= centre[i] < end for start, end, *_ in shared):
+                    found.append((int(ids[i]), int(place[i]), int(ids[j])))
+                    break
+        columns = zip(*found, strict=True) if found else ([], [], [])
+        return pa.Table.from_arrays([pa.array(c, t) for c, t in zip(columns, (pa.int64(), pa.int32(), pa.int64()))], ["doc_id", "place", "source_id"])
+
+    counts = members.groupBy("value").agg(F.ceil(F.count("*") / BLOCK).alias("blocks"))
+    counts = counts.join(asked.groupBy("value").agg(F.ceil(F.count("*") / BLOCK).alias("asking")), "value").checkpoint()
+    own, other = "pmod(xxhash64(doc_id, place), {0})", "explode(sequence(0L, {0} - 1))"
+    columns = ["value", "doc_id", "place", "near", "centre"]
+    sides = [
+        side.join(counts, "value").select(*columns, F.lit(asks).alias("asked"), F.expr(block).alias("block"), F.expr(asking).alias("asking"))
+        for side, asks, block, asking in (
+            (members, False, own.format("blocks"), other.format("asking")),
+            (asked, True, other.format("blocks"), own.format("asking")),
+        )
+    ]
+    met = sides[0].union(sides[1]).groupBy("value", "block", "asking")
+    found = met.applyInArrow(compare, "doc_id long, place int, source_id long")
+    return found.groupBy("doc_id", "place").agg(F.min("source_id").alias("source_id")).select("doc_id", "source_id").distinct()
 
 
 def _alike(a: np.ndarray, b: np.ndarray) -> float:
@@ -232,23 +285,19 @@ def shared_passages(a: np.ndarray, b: np.ndarray, shortest: int) -> list[tuple[i
     return [x for x in out if x[1] - x[0] >= shortest]
 
 
-def repeated_passages(docs: DataFrame, passage_words: int = PASSAGE_WORDS) -> DataFrame:
-    """Passages of ``passage_words`` words or more that an earlier document has too.
+def _beyond(own: np.ndarray, start: int, end: int, width: int) -> list[int]:
+    """Hashes of runs of ``width`` that reach 1, 2, 4 ... shingles beyond a passage, on both sides."""
+    steps = [1 << k for k in range(width.bit_length()) if 1 << k < width]
+    begins = [start - k for k in steps if start >= k] + [end + k - width for k in steps if end + k <= len(own)]
+    return [int(_runs_of(own[at : at + width], width).view(np.int64)[0]) for at in begins]
 
-    One row per passage and source: its words (counted from 0, both ends included) and
-    bytes in ``doc_id``, and the words in ``source_id``, the smaller id. A source's own text
-    gives no row unless a still earlier document has it. Rows without id and repetitions
-    within one document give no rows, nor do null, empty and shorter texts. Rows that repeat
-    an id are one document's parts. Other columns are ignored.
-    """
-    ensure_checkpoint_dir(docs.sparkSession)
-    shortest = passage_words - SHINGLE_WORDS + 1
-    named = docs.filter("doc_id is not null").select(F.col("doc_id").cast("long"), "text")
-    pairs = _candidates(named, shortest).checkpoint()
+
+def _passages(docs: DataFrame, pairs: DataFrame, width: int) -> DataFrame:
+    """The passages that each ``doc_id`` of ``pairs`` shares with its ``source_id``, and what is ``_beyond`` them."""
 
     def texts(side: str) -> DataFrame:
         wanted = filter_of(pairs.select(F.xxhash64(side).alias("value")))
-        return named.filter(may_pass(F.xxhash64("doc_id"), wanted))
+        return docs.filter(may_pass(F.xxhash64("doc_id"), wanted))
 
     def compare(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         # Rows with one source come together, so its text is read once for all of them.
@@ -264,26 +313,62 @@ def repeated_passages(docs: DataFrame, passage_words: int = PASSAGE_WORDS) -> Da
             for i, (doc, source) in enumerate(zip(batch.column(0).to_pylist(), batch.column(1).to_pylist(), strict=True)):
                 s = of_source[i]
                 own, other = a[a_first[i] : a_first[i + 1]], b[b_first[s] : b_first[s + 1]]
-                for start, end, s_start, s_end, likeness in shared_passages(own, other, shortest) if len(other) else ():
+                for start, end, s_start, s_end, likeness in shared_passages(own, other, width) if len(other) else ():
                     last = end + SHINGLE_WORDS - 2
                     first_byte, last_byte = _bytes(words, i, start, last, int(bounds[i]))
                     rows.append(
-                        (doc, start, last, first_byte, last_byte, source, s_start, s_end + SHINGLE_WORDS - 2, likeness)
+                        (doc, start, last, first_byte, last_byte, source, s_start, s_end + SHINGLE_WORDS - 2, likeness, _beyond(own, start, end, width))
                     )
             if rows:
                 yield pa.RecordBatch.from_pylist([dict(zip(names, r, strict=True)) for r in rows], arrow)
 
-    names = [c.split()[0] for c in SPANS.split(", ")]
-    types = {"long": pa.int64(), "int": pa.int32(), "double": pa.float64()}
-    arrow = pa.schema([(c.split()[0], types[c.split()[1]]) for c in SPANS.split(", ")])
+    schema = SPANS + ", beyond array<long>"
+    names = [c.split()[0] for c in schema.split(", ")]
+    types = {"long": pa.int64(), "int": pa.int32(), "double": pa.float64(), "array<long>": pa.list_(pa.int64())}
+    arrow = pa.schema([(c.split()[0], types[c.split()[1]]) for c in schema.split(", ")])
     return (
         pairs.join(texts("doc_id"), "doc_id")
         .join(texts("source_id").toDF("source_id", "source"), "source_id")
         .select("doc_id", "source_id", "text", "source")
-        .mapInArrow(compare, SPANS)
+        .mapInArrow(compare, schema)
+        .checkpoint()
     )
 
 
+def repeated_passages(docs: DataFrame, passage_words: int = PASSAGE_WORDS) -> DataFrame:
+    """Passages of ``passage_words`` words or more that an earlier document has too.
+
+    One row per passage and source: its words (counted from 0, both ends included) and
+    bytes in ``doc_id``, and the words in ``source_id``, the smaller id. A source's own text
+    gives no row unless a still earlier document has it. Rows without id and repetitions
+    within one document give no rows, nor do null, empty and shorter texts. Rows that repeat
+    an id are one document's parts. Other columns are ignored.
+    """
+    ensure_checkpoint_dir(docs.sparkSession)
+    width = passage_words - SHINGLE_WORDS + 1
+    named = docs.filter("doc_id is not null").select(F.col("doc_id").cast("long"), "text")
+    first = _sources(_centres(named, width))
+    met = _centres(named, width, filter_of(first)).join(first, "value").filter("doc_id != source_id").checkpoint()
+    pairs = met.select("doc_id", "source_id").distinct().checkpoint()
+    found = _passages(named, pairs, width)
+
+    covered = found.select(F.col("doc_id").alias("id"), "first_word", "last_word")
+    inside = F.expr("doc_id = id and place between first_word and last_word")
+    open_ = met.filter("places > 2").join(covered, inside, "left_anti").checkpoint()
+    more = _alike_around(named, width, open_).join(pairs, ["doc_id", "source_id"], "left_anti").checkpoint()
+    pairs, newest = pairs.union(more), found.union(_passages(named, more, width))
+    found = newest
+    while True:
+        ends = newest.select("doc_id", F.explode("beyond").alias("value")).distinct().checkpoint()
+        runs = _sources(_whole_runs(named, width, filter_of(ends)))
+        more = ends.join(runs, "value").filter("doc_id != source_id").select("doc_id", "source_id").distinct()
+        more = more.join(pairs, ["doc_id", "source_id"], "left_anti").checkpoint()
+        if more.isEmpty():
+            return found.drop("beyond")
+        newest = _passages(named, more, width)
+        pairs, found = pairs.union(more), found.union(newest)
+
+
 def _bytes(words: Words, text: int, first: int, last: int, begins: int) -> tuple[int, int]:
     at = int(words.first[text])
     return int(words.starts[at + first]) - begins, int(words.ends[at + last]) - begins

@@ -112,6 +112,16 @@ def test_a_passage_is_found_behind_documents_that_have_its_phrases(spark):
     assert rows == {(200 + k, 100 + k, 70, 129) for k in range(30)}
 
 
+def test_an_edited_passage_is_found_behind_documents_that_have_its_phrases(spark):
+    """Earlier texts hold both halves, far apart; the later two differ in the word between them."""
+    passages = [_text(600 + k, 61) for k in range(12)]
+    texts = [(k, " ".join(p[:30] + _text(700 + k, 90) + p[31:] + _text(800 + k, 40))) for k, p in enumerate(passages)]
+    for base in (100, 200):
+        texts += [(base + k, " ".join(_text(9 * base + k, 70) + p[:30] + [f"new{base}"] + p[31:] + _text(11 * base + k, 30))) for k, p in enumerate(passages)]
+    rows = {(r["doc_id"], r["source_id"], r["first_word"], r["last_word"]) for r in repeated_passages(_frame(spark, texts)).collect()}
+    assert rows == {(200 + k, 100 + k, 70, 130) for k in range(12)}
+
+
 def test_a_passage_is_found_though_its_phrase_stands_earlier_in_the_source():
     passage, ids = _text(1, 60), {}
     source = _text(2, 40) + passage[28:33] + _text(3, 200) + passage + _text(4, 30)
