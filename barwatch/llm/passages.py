@@ -10,6 +10,7 @@ and equal stretches have one in common.
 A centre's hash leads to the first document that has it, and the two are compared word by
 word. That document may have no more than the phrase. So where no passage was found around a
 centre, its surroundings are compared with those of all earlier documents that have the phrase.
+If very many places have the phrase, only those meet that have a longer run in common there.
 Where a passage ends, runs that reach beyond it are looked up whole, as another document may
 have more of it.
 """
@@ -83,44 +84,100 @@ def compact_windows(hashes: np.ndarray, width: int) -> tuple[np.ndarray, np.ndar
     return l[kept], places[kept], r[kept]
 
 
-def _centres(docs: DataFrame, width: int, known: Broadcast | None = None, around: int = 0) -> DataFrame:
+def _stretch(width: int) -> tuple[int, int]:
+    """The least length of an equal stretch in passages of ``width``, and that of a centre."""
+    stretch = max(1, (width - SHINGLE_WORDS + 1) // 2)
+    return stretch, min(CENTRE, stretch)
+
+
+def _centres_in(texts: pa.Array, width: int) -> tuple[np.ndarray, np.ndarray, np.ndarray, np.ndarray]:
+    """The texts' shingles, where those of each text begin, the places of all centres, and their hashes."""
+    stretch, run = _stretch(width)
+    shingles, first = shingles_of(words_of(texts), SHINGLE_WORDS)
+    if len(shingles) < run:
+        return shingles, first, np.zeros(0, np.int64), np.zeros(0, np.uint64)
+    owner = np.repeat(np.arange(len(first) - 1), np.diff(first))
+    values = mix(_runs_of(shingles, run)) | np.uint64(1)
+    values[owner[: len(values)] != owner[run - 1 :]] = 0
+    places = compact_windows(values, stretch - run + 1)[1]
+    # Of one phrase said over and over, the first place is enough.
+    places = places[np.diff(places, prepend=-2) * (values[places] == values[places - 1]) != 1]
+    return shingles, first, places, values[places]
+
+
+def _longer_runs(shingles: np.ndarray, first: np.ndarray, places: np.ndarray, width: int) -> tuple[np.ndarray, np.ndarray]:
+    """Hashes of two runs for each centre: one reaches further back, one further on; 0 where the text ends before.
+
+    An equal stretch with its centre anywhere holds one of the two.
+    """
+    stretch, run = _stretch(width)
+    more = (stretch - run + 1) // 2
+    text = np.searchsorted(first, places, side="right") - 1
+    hashes = []
+    for side, begins in enumerate((places - more, places)):
+        total = np.full(len(places), side, np.uint64)
+        for k in range(run + more):
+            total = total * _FACTOR + shingles[np.clip(begins + k, 0, len(shingles) - 1)]
+        within = (begins >= first[text]) & (begins + run + more <= first[text + 1])
+        hashes.append(np.where(within, mix(total) | np.uint64(1), np.uint64(0)))
+    return hashes[0], hashes[1]
+
+
+def _centres(docs: DataFrame, width: int, known: Broadcast | None = None) -> DataFrame:
     """(``value``, ``doc_id``, ``place``): centres of which all equal stretches that passages of ``width`` need have one.
 
-    With ``known``, a filter, only those whose value may be in it. With ``around``, also the
-    shingles up to so many places away (``near``, as 32-bit hashes) and the centre's place there.
+    With ``known``, a filter, only those whose value may be in it, and their longer runs ``back`` and ``on``.
     """
-    stretch = max(1, (width - SHINGLE_WORDS + 1) // 2)
-    run = min(CENTRE, stretch)
 
     def cut(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in slices(batches):
-            shingles, first = shingles_of(words_of(batch.column(1)), SHINGLE_WORDS)
-            if len(shingles) < run:
-                continue
-            owner = np.repeat(np.arange(len(first) - 1), np.diff(first))
-            values = mix(_runs_of(shingles, run)) | np.uint64(1)
-            values[owner[: len(values)] != owner[run - 1 :]] = 0
-            places = compact_windows(values, stretch - run + 1)[1]
-            # Of one phrase said over and over, the first place is enough.
-            places = places[np.diff(places, prepend=-2) * (values[places] == values[places - 1]) != 1]
+            shingles, first, places, values = _centres_in(batch.column(1), width)
             if known is not None:
-                places = places[passing(values[places], known)]
-            text = owner[places]
-            columns = [pa.array(values[places].view(np.int64)), batch.column(0).take(pa.array(text))]
+                kept = passing(values, known)
+                places, values = places[kept], values[kept]
+            if not len(places):
+                continue
+            text = np.searchsorted(first, places, side="right") - 1
+            columns = [pa.array(values.view(np.int64)), batch.column(0).take(pa.array(text))]
             columns.append(pa.array((places - first[text]).astype(np.int32)))
-            if around:
-                begins, ends = np.maximum(places - around, first[text]), np.minimum(places + run + around, first[text + 1])
-                bounds = np.concatenate([[0], np.cumsum(ends - begins)])
-                at = np.arange(bounds[-1]) + np.repeat(begins - bounds[:-1], ends - begins)
-                near = pa.array(shingles.view(np.int64)[at].astype(np.int32))
-                columns += [pa.ListArray.from_arrays(pa.array(bounds.astype(np.int32)), near), pa.array((places - begins).astype(np.int32))]
+            if known is not None:
+                columns += [pa.array(x.view(np.int64)) for x in _longer_runs(shingles, first, places, width)]
             yield pa.RecordBatch.from_arrays(columns, names)
 
-    schema = "value long, doc_id long, place int" + (", near array<int>, centre int" if around else "")
+    schema = "value long, doc_id long, place int" + (", back long, on long" if known is not None else "")
     names = [c.split()[0] for c in schema.split(", ")]
     return docs.select("doc_id", "text").mapInArrow(cut, schema)
 
 
+def _surroundings(docs: DataFrame, width: int, known: Broadcast) -> DataFrame:
+    """Centres and their longer runs whose hash (``value``) may be in ``known``, a filter, with the shingles around.
+
+    ``near`` has them as 32-bit hashes, ``centre`` is the centre's place there.
+    """
+    run, around = _stretch(width)[1], width + 2 * SHINGLE_WORDS
+
+    def cut(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        for batch in slices(batches):
+            shingles, first, centres, phrases = _centres_in(batch.column(1), width)
+            if not len(centres):
+                continue
+            short = shingles.view(np.int64).astype(np.int32)
+            for values in (phrases, *_longer_runs(shingles, first, centres, width)):
+                kept = (values > 0) & passing(values, known)
+                places = centres[kept]
+                text = np.searchsorted(first, places, side="right") - 1
+                begins, ends = np.maximum(places - around, first[text]), np.minimum(places + run + around, first[text + 1])
+                bounds = np.concatenate([[0], np.cumsum(ends - begins)])
+                at = np.arange(bounds[-1]) + np.repeat(begins - bounds[:-1], ends - begins)
+                columns = [pa.array(values[kept].view(np.int64)), batch.column(0).take(pa.array(text))]
+                columns.append(pa.array((places - first[text]).astype(np.int32)))
+                columns.append(pa.ListArray.from_arrays(pa.array(bounds.astype(np.int32)), pa.array(short[at])))
+                columns.append(pa.array((places - begins).astype(np.int32)))
+                yield pa.RecordBatch.from_arrays(columns, ["value", "doc_id", "place", "near", "centre"])
+
+    return docs.select("doc_id", "text").mapInArrow(cut, "value long, doc_id long, place int, near array<int>, centre int")
+
+
 def _whole_runs(docs: DataFrame, width: int, wanted: Broadcast) -> DataFrame:
     """(``value``, ``doc_id``) of all runs of ``width`` shingles whose hash may be in ``wanted``, a filter."""
 
@@ -147,15 +204,41 @@ def _sources(rows: DataFrame) -> DataFrame:
     return ends.filter("last > source_id").drop("last").checkpoint()
 
 
+def _steps(shingles: np.ndarray) -> np.ndarray:
+    """Where a shingle differs from the one before."""
+    return np.concatenate([[True], shingles[1:] != shingles[:-1]])
+
+
+def _may_share(own: np.ndarray, lowest: np.ndarray, highest: np.ndarray, repeats: np.ndarray, centre: int, width: int) -> np.ndarray:
+    """Which rows may have a passage of ``width`` or more shingles alike around ``centre``.
+
+    A row says where the text's ``own`` shingles stand in another one first and last, or -1, and
+    how many ``repeats`` that one has. Places count a shingle said several times in a row once. With n in common, stretches of a and b distinct shingles are alike if
+    n >= SIMILARITY * (a + b - n), so n >= SIMILARITY * a too. Each is a difference of two sums,
+    one for each end.
+    """
+    has, at = lowest >= 0, np.arange(lowest.shape[1])
+    last = at[max(centre, width - 1) :]
+    steps, new = _steps(own), np.zeros(len(own), bool)
+    new[np.unique(own, return_index=True)[1]] = True
+    common, distinct = np.cumsum(has & steps, axis=1), np.cumsum(new)
+    may = np.ones(len(has), bool)
+    for weight, first, end, spare in ((1 + SIMILARITY, highest, lowest + 1, repeats[:, None]), (1, 0, 0, 0)):
+        sums = weight * common - SIMILARITY * distinct
+        begins = np.where(has, sums - SIMILARITY * first - weight, np.inf)[:, : centre + 1]
+        ends = np.where(has, sums - SIMILARITY * end - SIMILARITY, -np.inf)
+        least = np.minimum.accumulate(begins, axis=1)[:, np.minimum(last - width + 1, centre)]
+        may &= (ends[:, last] >= least - SIMILARITY * spare - 1e-6).any(axis=1)
+    return may
+
+
 def _alike_around(docs: DataFrame, width: int, open_: DataFrame) -> DataFrame:
     """(``doc_id``, ``source_id``): for each centre in ``open_`` the first document with a passage alike around it.
 
-    Every centre meets all others of its value, in blocks, so a group's size is bounded.
+    A centre meets the others of the same ``value``, in blocks, so a group's size is bounded.
     """
-    values = open_.select("value").distinct()
-    reach = width + 2 * SHINGLE_WORDS
-    members = _centres(docs, width, filter_of(values), reach).join(values, "value").checkpoint()
-    asked = members.join(open_.select("value", "doc_id", "place").distinct(), ["value", "doc_id", "place"], "left_semi")
+    members = _surroundings(docs, width, filter_of(open_)).join(open_.select("value").distinct(), "value").checkpoint()
+    asked = members.join(open_, ["value", "doc_id", "place"], "left_semi")
     least = int(SIMILARITY * width)
 
     def compare(table: pa.Table) -> pa.Table:
@@ -165,34 +248,43 @@ def _alike_around(docs: DataFrame, width: int, open_: DataFrame) -> DataFrame:
         first = first - first[0]
         ids, centre, place = (table[c].to_numpy() for c in ("doc_id", "centre", "place"))
         is_asked = table["asked"].to_numpy()
-        distinct, number = np.unique(shingles, return_inverse=True)
-        owner = np.repeat(np.arange(len(ids)), np.diff(first))
-        held, times = np.unique(number * len(ids) + owner, return_counts=True)
-        of, holder = np.divmod(held, len(ids))
-        bounds = np.searchsorted(of, np.arange(len(distinct) + 1))
-        most, frequency = np.maximum.reduceat(times, bounds[:-1]), np.diff(bounds)
+        others, sizes = np.flatnonzero(~is_asked), np.diff(first)
+        # Where each shingle stands in the others, by shingle and then by document.
+        row, values = np.repeat(np.arange(len(others)), sizes[others]), shingles[np.repeat(~is_asked, sizes)]
+        spot = np.cumsum(_steps(values))
+        order = np.argsort(values, kind="stable")
+        row, values, spot = row[order], values[order], spot[order].astype(np.int32)
+        again = (values[1:] == values[:-1]) & (row[1:] == row[:-1]) & (spot[1:] != spot[:-1])
+        repeats = np.bincount(row[1:][again], minlength=len(others))
         found = []
         for i in np.flatnonzero(is_asked).tolist():
-            mine = slice(first[i], first[i + 1])
-            own = np.unique(number[mine])
-            own = own[np.argsort(-frequency[own], kind="stable")]
-            # The commonest are too few to make a passage, so a partner has one of the others too.
-            rare = own[np.cumsum(most[own]) >= least]
-            rare = rare[frequency[rare] > 1]
-            near_by = [holder[bounds[n] : bounds[n + 1]] for n in rare.tolist()]
-            others = np.unique(np.concatenate(near_by)) if near_by else holder[:0]
-            for j in others[(ids[others] < ids[i]) & ~is_asked[others]].tolist():
-                if np.isin(shingles[first[j] : first[j + 1]], shingles[mine]).sum() < least:
-                    continue
-                shared = shared_passages(shingles[mine], shingles[first[j] : first[j + 1]], width)
+            earlier = int(np.searchsorted(ids[others], ids[i]))
+            if not earlier:
+                continue
+            own = shingles[first[i] : first[i + 1]]
+            begins = np.searchsorted(values, own)
+            times = np.searchsorted(values, own, side="right") - begins
+            at = np.arange(times.sum()) + np.repeat(begins - np.cumsum(times) + times, times)
+            at, shingle = at[row[at] < earlier], np.repeat(np.arange(len(own)), times)[row[at] < earlier]
+            highest = np.full((earlier, len(own)), -1, np.int32)
+            highest[row[at], shingle] = spot[at]
+            partners = np.flatnonzero((highest >= 0).sum(axis=1) >= least)
+            if not len(partners):
+                continue
+            lowest = highest.copy()
+            lowest[row[at[::-1]], shingle[::-1]] = spot[at[::-1]]
+            partners = partners[_may_share(own, lowest[partners], highest[partners], repeats[partners], int(centre[i]), width)]
+            for j in others[partners].tolist():
+                shared = shared_passages(own, shingles[first[j] : first[j + 1]], width)
                 if any(start <= centre[i] < end for start, end, *_ in shared):
                     found.append((int(ids[i]), int(place[i]), int(ids[j])))
                     break
         columns = zip(*found, strict=True) if found else ([], [], [])
         return pa.Table.from_arrays([pa.array(c, t) for c, t in zip(columns, (pa.int64(), pa.int32(), pa.int64()))], ["doc_id", "place", "source_id"])
 
-    counts = members.groupBy("value").agg(F.ceil(F.count("*") / BLOCK).alias("blocks"))
-    counts = counts.join(asked.groupBy("value").agg(F.ceil(F.count("*") / BLOCK).alias("asking")), "value").checkpoint()
+    counts = members.groupBy("value").agg(F.ceil(F.count("*") / BLOCK).alias("blocks"), F.min("doc_id").alias("first"))
+    asking = asked.groupBy("value").agg(F.ceil(F.count("*") / BLOCK).alias("asking"), F.max("doc_id").alias("last"))
+    counts = counts.join(asking, "value").filter("first < last").select("value", "blocks", "asking").checkpoint()
     own, other = "pmod(xxhash64(doc_id, place), {0})", "explode(sequence(0L, {0} - 1))"
     columns = ["value", "doc_id", "place", "near", "centre"]
     sides = [
@@ -256,11 +348,13 @@ def shared_passages(a: np.ndarray, b: np.ndarray, shortest: int) -> list[tuple[i
     stand. What lies between them follows, and runs are joined across edits while the joined
     passages stay alike.
     """
-    runs = _diagonals(a, b, shortest, shortest - 1)
     found, place = _first_places(a, b)
     if not len(found):
         return []
-    for start, end, at, _ in _diagonals(a, b, 2 * SHINGLE_WORDS, 0):
+    # Where no shingle is said twice, its only place is the right one, and common ones need no search.
+    plain = len(np.unique(a)) == len(a) and len(np.unique(b)) == len(b)
+    runs = [] if plain else _diagonals(a, b, shortest, shortest - 1)
+    for start, end, at, _ in () if plain else _diagonals(a, b, 2 * SHINGLE_WORDS, 0):
         place[start:end] = np.arange(at, at + end - start)
     free = np.ones(len(a), bool)
     for start, end, _, _ in runs:
@@ -268,20 +362,29 @@ def shared_passages(a: np.ndarray, b: np.ndarray, shortest: int) -> list[tuple[i
     found = found[free[found]]
     if len(found):
         step = np.diff(place[found])
-        breaks = np.flatnonzero((np.diff(found) > 1) | (step < 0) | (step > 1)) + 1
-        runs += [(int(r[0]), int(r[-1]) + 1, int(place[r].min()), int(place[r].max()) + 1) for r in np.split(found, breaks)]
+        breaks = np.flatnonzero((np.diff(found) > 1) | (step < 0) | (step > 1))
+        begins, ends = found[np.concatenate([[0], breaks + 1])], found[np.append(breaks, len(found) - 1)]
+        # Within a run, places never fall.
+        runs += zip(begins.tolist(), (ends + 1).tolist(), place[begins].tolist(), (place[ends] + 1).tolist(), strict=True)
         runs.sort()
+    common = 0
     out: list[tuple[int, int, int, int, float]] = []
     for run in runs:
         if out and run[0] - out[-1][1] <= 2 * SHINGLE_WORDS:
             last = out[-1]
             joined = (last[0], run[1], min(last[2], run[2]), max(last[3], run[3]))
             if joined[3] - joined[2] <= 2 * (joined[1] - joined[0]):
-                likeness = _alike(a[joined[0] : joined[1]], b[joined[2] : joined[3]])
+                if plain:
+                    both = common + run[1] - run[0]
+                    likeness = both / (joined[1] - joined[0] + joined[3] - joined[2] - both)
+                else:
+                    likeness = _alike(a[joined[0] : joined[1]], b[joined[2] : joined[3]])
                 if likeness >= SIMILARITY:
                     out[-1] = (*joined, likeness)
+                    common += run[1] - run[0]
                     continue
         out.append((*run, 1.0))
+        common = run[1] - run[0]
     return [x for x in out if x[1] - x[0] >= shortest]
 
 
@@ -354,7 +457,10 @@ def repeated_passages(docs: DataFrame, passage_words: int = PASSAGE_WORDS) -> Da
 
     covered = found.select(F.col("doc_id").alias("id"), "first_word", "last_word")
     inside = F.expr("doc_id = id and place between first_word and last_word")
-    open_ = met.filter("places > 2").join(covered, inside, "left_anti").checkpoint()
+    open_ = met.filter("places > 2").join(covered, inside, "left_anti")
+    # Of a phrase that very many places have, only those meet that have more than the phrase in common.
+    asks = F.when(F.col("places") > BLOCK, F.array("back", "on")).otherwise(F.array("value"))
+    open_ = open_.select(F.explode(asks).alias("value"), "doc_id", "place").filter("value != 0").distinct().checkpoint()
     more = _alike_around(named, width, open_).join(pairs, ["doc_id", "source_id"], "left_anti").checkpoint()
     pairs, newest = pairs.union(more), found.union(_passages(named, more, width))
     found = newest

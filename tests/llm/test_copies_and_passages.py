@@ -9,7 +9,7 @@ import pyarrow as pa
 import pytest
 from pyspark.sql import functions as F
 
-from barwatch.llm import near_copies
+from barwatch.llm import near_copies, passages
 from barwatch.llm.classes import connecting_links, linked_classes
 from barwatch.llm.near_copies import near_copy_classes, one_of_each
 from barwatch.llm.passages import compact_windows, repeated_passages, shared_passages, without_repeats
@@ -122,6 +122,23 @@ def test_an_edited_passage_is_found_behind_documents_that_have_its_phrases(spark
     assert rows == {(200 + k, 100 + k, 70, 130) for k in range(12)}
 
 
+def test_only_surroundings_that_may_be_alike_are_compared(spark, monkeypatch):
+    """A common line stands in unrelated texts; two of them share a passage with an edit around it."""
+    line, passage = _text(900, 14), _text(901, 60)
+    texts = [(k, " ".join(_text(1000 + k, 60) + line + _text(2000 + k, 60))) for k in range(40)]
+    texts += [(k, " ".join(_text(3000 + k, 70) + passage[:10] + line + passage[10:34] + [f"new{k}"] + passage[35:] + _text(4000 + k, 70))) for k in (50, 60)]
+    monkeypatch.setattr(passages, "BLOCK", 8)
+    rows = {(r["doc_id"], r["source_id"], r["first_word"], r["last_word"]) for r in repeated_passages(_frame(spark, texts)).collect()}
+    assert rows == {(60, 50, 70, 143)}
+    width = 46
+    own = np.arange(1, 119, dtype=np.uint64)
+    unlike = np.where((own >= 50) & (own < 60), own.astype(np.int32), -1)
+    alike = np.where((own < 70) | (own >= 75), own.astype(np.int32), -1)
+    dense = np.where(own % 15 < 10, own.astype(np.int32), -1)
+    places = np.array([unlike, alike, dense], np.int32)
+    assert passages._may_share(own, places, places, np.zeros(3, np.int64), 55, width).tolist() == [False, True, False]
+
+
 def test_a_passage_is_found_though_its_phrase_stands_earlier_in_the_source():
     passage, ids = _text(1, 60), {}
     source = _text(2, 40) + passage[28:33] + _text(3, 200) + passage + _text(4, 30)
